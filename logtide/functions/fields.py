@@ -19,8 +19,10 @@ USER_ID_SHAPE = r"^[A-Za-z0-9]{40}"
 URL_SHAPE = r"^https?://[A-Za-z0-9]{40}/[A-Za-z0-9]{40}"
 IP_ITEM_SHAPE = r"\A[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
-# The text of a line's date and time, read as one wall-clock time.
+# The text of a line's date and time, read as one wall-clock time; nothing
+# may follow the seconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EXACT_TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Order in which a line's reject reason is decided; the first that applies wins.
 REJECT_REASONS = (
@@ -95,9 +97,10 @@ def event_timestamp(date: Column, time: Column, zone: str = "UTC") -> Column:
     session time zone.  Anything after the seconds, hour 24, second 60,
     February 30 and year 0000 all give null.
     """
-    text = F.concat_ws(" ", date, time, F.lit(zone))
-    ts = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT + " VV"))
-    return F.when(date.startswith("0000"), F.lit(None).cast("bigint")).otherwise(F.unix_seconds(ts))
+    wall = F.concat_ws(" ", date, time)
+    exact = wall.rlike(EXACT_TIMESTAMP_SHAPE) & ~date.startswith("0000")
+    ts = F.try_to_timestamp(F.concat_ws(" ", wall, F.lit(zone)), F.lit(TIMESTAMP_FORMAT + " VV"))
+    return F.when(exact, F.unix_seconds(ts))
 
 
 def effective_ip(ip: Column) -> Column:
