@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import url_domain
 from logtide.operators.metrics import device_pcts
+from logtide.session import materialize
 from logtide.sources.events import SENTINEL
 
 # Routes of the metric API and the metric each one answers.
@@ -74,36 +75,68 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def _segments(ok: DataFrame) -> DataFrame:
-    """Disjoint segments ``[seg_start, seg_end]`` cut at every request bound; they cover all time."""
-    cuts = ok.select(F.col("start").alias("b")).unionByName(ok.select((F.col("end") + 1).alias("b")))
+    """Disjoint, numbered segments ``[seg_start, seg_end]`` cut at every request bound.
+
+    They cover all of time: segment 1 starts at the smallest long.  The cut
+    points come from the request log (two per request at most), so they are
+    numbered in one ordered task.
+    """
+    cuts = ok.select(F.col("start").alias("b")).unionByName(ok.select(F.try_add(F.col("end"), F.lit(1)).alias("b")))
     cuts = cuts.where(F.col("b").isNotNull()).unionByName(ok.sparkSession.range(1).select(F.lit(LONG_MIN).alias("b")))
     cuts = cuts.distinct()
-    # One row per distinct bound of the request log: small, ordered in one task.
-    nxt = F.lead("b").over(Window.orderBy("b"))
+    order = Window.orderBy("b")
     return cuts.select(
-        F.col("b").alias("seg_start"), F.coalesce(nxt - 1, F.lit(LONG_MAX)).alias("seg_end")
+        F.row_number().over(order).cast("bigint").alias("seg_id"),
+        F.col("b").alias("seg_start"),
+        F.coalesce(F.lead("b").over(order) - 1, F.lit(LONG_MAX)).alias("seg_end"),
+        F.count("*").over(Window.partitionBy()).alias("n_seg"),
     )
 
 
+def _coverage(ok: DataFrame, seg: DataFrame) -> DataFrame:
+    """``request_id, metric, seg_id`` for every segment inside a request's range.
+
+    A request's bounds are cut points, so its first segment starts at
+    ``start`` and its last one ends at ``end``: both are found with
+    equi-joins, and the run between them is generated.
+    """
+    first = seg.select(F.col("seg_start").alias("start"), F.col("seg_id").alias("lo_id"))
+    after = seg.select((F.col("seg_start")).alias("_after"), (F.col("seg_id") - 1).alias("hi_id"))
+    total = seg.where(F.col("seg_id") == 1).select(F.col("seg_id").alias("_one"), "n_seg")
+    r = ok.withColumn("_after", F.try_add(F.col("end"), F.lit(1))).withColumn("_one", F.lit(1).cast("bigint"))
+    r = r.join(F.broadcast(first), "start", "left").join(F.broadcast(after), "_after", "left")
+    r = r.join(F.broadcast(total), "_one", "inner")
+    lo = F.coalesce(F.col("lo_id"), F.lit(1).cast("bigint"))
+    hi = F.coalesce(F.col("hi_id"), F.col("n_seg"))
+    return r.select("request_id", "metric", F.explode(F.sequence(lo, hi)).alias("seg_id"))
+
+
 def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per label and request: ``request_id, status, label, value``."""
+    """One row per label and request: ``request_id, status, label, value``.
+
+    The per-request aggregate is written once to a table in the session's
+    checkpoint folder, and every kind of answer reads it.
+    """
     req = parse_requests(requests)
     ok = req.where(F.col("status") == "ok")
-    seg = _segments(ok)
+    seg = materialize(_segments(ok), "request-segments")
 
     # Bucket every segment over the days it spans, clamped to the finite cut
     # points so that the two open-ended segments take a single bucket each.
-    finite = seg.where((F.col("seg_start") > F.lit(LONG_MIN))).agg(
-        F.min("seg_start").alias("lo"), F.max("seg_start").alias("hi")
+    stats = seg.agg(
+        F.min(F.when(F.col("seg_id") > 1, F.col("seg_start"))).alias("lo"),
+        F.max(F.col("seg_start")).alias("hi"),
+        F.count("*").alias("n"),
     ).first()
-    lo_b = (finite["lo"] // BUCKET_SECONDS) if finite and finite["lo"] is not None else 0
-    hi_b = (finite["hi"] // BUCKET_SECONDS) if finite and finite["hi"] is not None else 0
+    lo_b = stats["lo"] // BUCKET_SECONDS if stats["lo"] is not None else 0
+    hi_b = stats["hi"] // BUCKET_SECONDS if stats["lo"] is not None else 0
+    # Each segment adds one bucket row, plus one per day boundary it spans.
+    small = stats["n"] + (hi_b - lo_b + 1) <= SEGMENT_BROADCAST_MAX
 
     def bucket(c: Column) -> Column:
         return F.least(F.greatest(F.floor(c / F.lit(BUCKET_SECONDS)), F.lit(lo_b)), F.lit(hi_b)).cast("bigint")
 
     seg_b = seg.withColumn("bucket", F.explode(F.sequence(bucket(F.col("seg_start")), bucket(F.col("seg_end")))))
-    small = seg_b.count() <= SEGMENT_BROADCAST_MAX
     ev = events.where(F.col("timestamp").isNotNull()).select(
         "timestamp",
         "user_id",
@@ -114,13 +147,13 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
     right = F.broadcast(seg_b) if small else seg_b
     cond = (bucket(ev["timestamp"]) == right["bucket"]) & ev["timestamp"].between(right["seg_start"], right["seg_end"])
-    placed = ev.join(right, cond, "inner").drop("bucket", "seg_end")
+    placed = ev.join(right, cond, "inner").select("seg_id", "user_id", "domain", "browser_family", "os_family", "mobile")
 
     keys = [F.col(c) for c in ("user_id", "domain", "browser_family", "os_family")]
     per_seg = placed.groupingSets(
-        [[F.col("seg_start"), k] for k in keys] + [[F.col("seg_start")]], F.col("seg_start"), *keys
+        [[F.col("seg_id"), k] for k in keys] + [[F.col("seg_id")]], F.col("seg_id"), *keys
     ).agg(
-        F.grouping_id(F.col("seg_start"), *keys).alias("gid"),
+        F.grouping_id(F.col("seg_id"), *keys).alias("gid"),
         F.count("*").alias("n"),
         F.count_if(F.col("mobile")).alias("n_mobile"),
         F.count_if(~F.col("mobile")).alias("n_not_mobile"),
@@ -130,7 +163,7 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(15), F.lit("all"),
     )
     per_seg = per_seg.select(
-        "seg_start",
+        "seg_id",
         gid_kind[F.col("gid")].alias("kind"),
         F.coalesce("user_id", "domain", "browser_family", "os_family").alias("key"),
         "n",
@@ -141,16 +174,13 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     per_seg = per_seg.where((F.col("kind") == "all") | F.col("key").isNotNull())
 
     kind_map = F.create_map(*[x for kv in METRIC_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    seg_starts = seg.select("seg_start")
-    covers = ok.join(
-        F.broadcast(seg_starts) if small else seg_starts,
-        (F.col("start").isNull() | (F.col("seg_start") >= F.col("start")))
-        & (F.col("end").isNull() | (F.col("seg_start") <= F.col("end"))),
-        "inner",
-    ).select("request_id", "metric", kind_map[F.col("metric")].alias("kind"), "seg_start")
-    joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_start", "kind"], "inner")
-    per_key = joined.groupBy("request_id", "metric", "key").agg(
-        F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile")
+    covers = _coverage(ok, seg).withColumn("kind", kind_map[F.col("metric")])
+    joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_id", "kind"], "inner")
+    per_key = materialize(
+        joined.groupBy("request_id", "metric", "key").agg(
+            F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile")
+        ),
+        "request-keys",
     )
 
     counts = per_key.where(F.col("metric").isin("users_distinct", "users_seen_once", "domains_distinct", "domains_seen_once"))

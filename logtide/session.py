@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,3 +37,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder no other run uses, ``<checkpoint root>/<name>-<random id>``."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new work folder and read it back.
+
+    This cuts the lineage: later steps, and tasks retried after a lost
+    executor, read the written table instead of recomputing its inputs.
+    Unlike ``DataFrame.checkpoint`` it computes the input only once.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -16,11 +16,33 @@ TABLES = (
     "agent_rules",
 )
 
+# Tables whose rows are parsed one by one: text lines and JSON documents.
+PARSED_TABLES = ("access_lines", "event_json")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    Parsing text is CPU-bound per row, so a table stored as one or two
+    Parquet row groups would otherwise be parsed by one or two tasks.  A
+    large table already has far more splits than cores and is returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan.
+
+    The tables parsed row by row are spread over the cluster's cores when
+    they arrive in fewer splits.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
