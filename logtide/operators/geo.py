@@ -14,6 +14,7 @@ never needs a per-line de-duplication shuffle.
 from __future__ import annotations
 
 import heapq
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -117,7 +118,60 @@ def _sweep_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def geo_segments(geo: DataFrame) -> DataFrame:
+def _clipped(geo: DataFrame) -> DataFrame:
+    """Ranges that cover at least one IPv4 address, clipped to IPv4; ``prio`` keeps the original start."""
+    return geo.where(F.col("ip_end") >= F.col("ip_start")).select(
+        F.greatest("ip_start", F.lit(0)).alias("seg_start"),
+        F.least("ip_end", F.lit(IP_MAX)).alias("seg_end"),
+        F.col("ip_start").alias("prio"),
+        *LOCATION_COLUMNS,
+    ).where(F.col("seg_start") <= F.col("seg_end"))
+
+
+@dataclass(frozen=True)
+class GeoProfile:
+    """What the lookup needs to know about a range table before planning the join."""
+
+    has_overlap: bool
+    bucket_rows: int
+
+
+def geo_profile(geo: DataFrame) -> GeoProfile:
+    """Whether any two ranges share an address, and the row count of the bucketed table, in one job.
+
+    Sorted by start, ranges overlap somewhere exactly when two neighbours
+    overlap.  Neighbours are compared inside each /16 bucket of the start
+    (windows of at most 65536 rows) and across bucket edges over a summary
+    with one row per bucket.  The bucket-row count is summed, not exploded.
+    """
+    ranges = _clipped(geo).select("seg_start", "seg_end").withColumn(
+        "bucket", F.shiftright("seg_start", BUCKET_BITS)
+    )
+    w = Window.partitionBy("bucket").orderBy("seg_start", "seg_end")
+    local = ranges.select(
+        "bucket",
+        "seg_start",
+        "seg_end",
+        F.coalesce(F.lead("seg_start").over(w) <= F.col("seg_end"), F.lit(False)).alias("ov"),
+        (F.shiftright("seg_end", BUCKET_BITS) - F.col("bucket") + 1).alias("nb"),
+    )
+    per_bucket = local.groupBy("bucket").agg(
+        F.bool_or("ov").alias("ov"),
+        F.min("seg_start").alias("first_start"),
+        F.max_by("seg_end", "seg_start").alias("last_end"),
+        F.sum("nb").alias("nb"),
+    )
+    # One row per bucket of a range start: at most 65536 rows, ordered in one task.
+    edge = F.lead("first_start").over(Window.orderBy("bucket")) <= F.col("last_end")
+    row = (
+        per_bucket.select("ov", "nb", F.coalesce(edge, F.lit(False)).alias("edge"))
+        .agg(F.bool_or(F.col("ov") | F.col("edge")).alias("overlap"), F.sum("nb").alias("nb"))
+        .first()
+    )
+    return GeoProfile(has_overlap=bool(row["overlap"]), bucket_rows=int(row["nb"] or 0))
+
+
+def geo_segments(geo: DataFrame, profile: GeoProfile | None = None) -> DataFrame:
     """Disjoint address segments, each with the location of the range that wins there.
 
     Inverted ranges cover nothing and ends are clipped to IPv4.  Without
@@ -125,14 +179,10 @@ def geo_segments(geo: DataFrame) -> DataFrame:
     are exploded to the /16 buckets they touch and each bucket is swept on
     its own, so no task sees more than the ranges of one bucket.
     """
-    clipped = geo.where(F.col("ip_end") >= F.col("ip_start")).select(
-        F.greatest("ip_start", F.lit(0)).alias("seg_start"),
-        F.least("ip_end", F.lit(IP_MAX)).alias("seg_end"),
-        F.col("ip_start").alias("prio"),
-        *LOCATION_COLUMNS,
-    ).where(F.col("seg_start") <= F.col("seg_end"))
-    has_overlap = geo_ranges_validation(geo).where(F.col("problem") == "overlap").limit(1).count() > 0
-    if not has_overlap:
+    if profile is None:
+        profile = geo_profile(geo)
+    clipped = _clipped(geo)
+    if not profile.has_overlap:
         return clipped.drop("prio")
     exploded = clipped.withColumn(
         "bucket", F.explode(F.sequence(F.shiftright("seg_start", BUCKET_BITS), F.shiftright("seg_end", BUCKET_BITS)))
@@ -175,9 +225,12 @@ def enrich_geo(
     bucket and joined back on the address, where adaptive execution splits
     hot addresses.  Rows never multiply: segments are disjoint.
     """
-    seg = bucketed_segments(geo_segments(geo)).select("bucket", "seg_start", "seg_end", *LOCATION_COLUMNS)
+    profile = geo_profile(geo)
+    seg = bucketed_segments(geo_segments(geo, profile)).select("bucket", "seg_start", "seg_end", *LOCATION_COLUMNS)
+    # Swept segments are finer than the ranges, so their bucket rows are counted.
+    n_rows = seg.count() if profile.has_overlap else profile.bucket_rows
     ip = F.col(ip_col)
-    if seg.count() <= broadcast_max_rows:
+    if n_rows <= broadcast_max_rows:
         located = _locate(rows, ip, seg, broadcast=True)
         return located.withColumn("found", F.col("seg_start").isNotNull()).drop("bucket", "seg_start", "seg_end")
     addresses = rows.select(ip.alias("_addr")).where(F.col("_addr").isNotNull()).distinct()

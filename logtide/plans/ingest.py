@@ -17,11 +17,15 @@ One run is one Spark plan over all of its files:
    restarted run never duplicates events.
 5. **Record**, only after the write has committed, one ledger row per
    selected file and the new state (mark and name lists).
+
+Rejected lines stay in the run's stage table with their reason and text
+(``read_quarantine``).
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -31,9 +35,10 @@ from pyspark.sql import functions as F
 from logtide.functions import path_partitions
 from logtide.operators.agents import AgentRules, load_rules
 from logtide.operators.events import enrich_lines, event_json_column
-from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
+from logtide.operators.files import DEFAULT_LISTING_BROADCAST_MAX, file_line_stats, file_statuses
 from logtide.operators.validate import parse_lines
 from logtide.plans.state import STATE_COLUMNS, current_run
+from logtide.session import materialize
 from logtide.sources.events import parse_event_lines
 from logtide.sources.landing import list_source_files, with_file_facts
 
@@ -83,13 +88,9 @@ class IngestStore:
     def state(self) -> str:
         return os.path.join(self.root, "state")
 
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
     def stage(self, run_id: int) -> str:
-        """A staging folder of its own for every attempt of a run."""
-        return os.path.join(self.root, "stage", f"run={run_id}-{uuid.uuid4().hex[:8]}")
+        """A staging folder of its own for every attempt of a run (or micro-batch), ordered by time."""
+        return os.path.join(self.root, "stage", f"run={run_id}", f"attempt={time.time_ns()}-{uuid.uuid4().hex[:6]}")
 
 
 @dataclass(frozen=True)
@@ -187,18 +188,6 @@ def publish(events: DataFrame, events_dir: str) -> None:
     )
 
 
-def write_quarantine(rejected: DataFrame, quarantine_dir: str) -> None:
-    """Keep rejected lines in their own table, one folder per source file, replaced on replay."""
-    parts = path_partitions(F.col("source_file"))
-    (
-        rejected.select("*", *[parts[c].alias(c) for c in PARTITION_COLUMNS])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(quarantine_dir)
-    )
-
-
 def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) -> DataFrame:
     """Read published events back, with ``source_file`` restored from the listing.
 
@@ -292,26 +281,29 @@ def run_ingest(
     mark = head["m"] if head else None
     run_id = int(last_run) + 1
 
-    small = listing_is_small(inputs.listing)
     selected = select_files(inputs.listing, state, mode, mark)
     if stop_after_files is not None:
         cut = selected.orderBy("path").limit(stop_after_files).select("path")
         selected = selected.join(cut, "path", "left_semi")
-    paths = selected.select(F.col("path").alias("source_file"))
-    if selected.limit(1).count() == 0:
+    # Per-file tables below have one row per selected file at most; they are
+    # broadcast unless the listing itself is too large to send to every task.
+    sizes = list_source_files(inputs.listing).agg(F.count("*").alias("n")).first()
+    small = sizes["n"] <= DEFAULT_LISTING_BROADCAST_MAX
+    files = selected.select(F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at"))
+    files = materialize(files, "selected") if not small else files
+    n_selected = files.count()
+    if n_selected == 0:
         return IngestRun(run_id=run_id, selected=0, ledger=None)
 
     rules: AgentRules = load_rules(inputs.rules)
+    paths = files.select("source_file")
     sel_lines = inputs.lines.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
     stage_dir = store.stage(run_id)
-    stage_lines(sel_lines, zone).write.mode("overwrite").parquet(stage_dir)
+    stage_lines(sel_lines, zone).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
 
-    files = selected.select(
-        F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at")
-    )
-    stats = file_line_stats(staged)
-    counts = files.join(stats, "source_file", "left").select(
+    # The ledger is aggregated from three narrow columns of the stage.
+    counts = files.join(file_line_stats(staged), "source_file", "left").select(
         "source_file",
         "modified_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_valid", "n_poison")],
@@ -319,29 +311,30 @@ def run_ingest(
     ledger_rows = file_statuses(counts).withColumn(
         "final_status", F.col("strict_status" if strict else "status")
     ).select(F.lit(run_id).cast("bigint").alias("run_id"), *LEDGER_COLUMNS[1:])
-    ledger_stage = os.path.join(stage_dir, "_files")
-    ledger_rows.write.mode("overwrite").parquet(ledger_stage)
-    ledger_rows = spark.read.parquet(ledger_stage)
 
     failed = ledger_rows.where(F.col("final_status") == "failed").select("source_file")
-    valid = staged.where(F.col("reason").isNull())
-    events = enrich_lines(valid, inputs.geo, rules)
-    kept = events.join(F.broadcast(failed) if small else failed, "source_file", "left_anti")
-    publish(kept, store.events)
-    write_quarantine(
-        staged.where(F.col("reason").isNotNull()).select(
-            "source_file", "line_no", "reason", F.col("rejected_value").alias("value")
-        ),
-        store.quarantine,
-    )
+    events = enrich_lines(staged.where(F.col("reason").isNull()), inputs.geo, rules)
+    publish(events.join(F.broadcast(failed) if small else failed, "source_file", "left_anti"), store.events)
 
     if stop_after_files is not None:
         raise IngestStopped(f"run {run_id} stopped after writing {stop_after_files} files")
 
     ledger_rows.write.mode("append").parquet(store.ledger)
-    new_state = _new_state(state, ledger_rows, inputs.listing, run_id, mark)
-    new_state.write.mode("append").parquet(store.state)
-    return IngestRun(run_id=run_id, selected=ledger_rows.count(), ledger=ledger_rows)
+    written = spark.read.parquet(store.ledger).where(F.col("run_id") == run_id)
+    _new_state(state, written, inputs.listing, run_id, mark).write.mode("append").parquet(store.state)
+    return IngestRun(run_id=run_id, selected=n_selected, ledger=written)
+
+
+def read_quarantine(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """Rejected lines with their reason, from the latest staged attempt of each source file."""
+    staged = spark.read.schema(
+        "source_file string, line_no bigint, reason string, rejected_value string, run bigint, attempt string"
+    ).parquet(os.path.join(store.root, "stage"))
+    latest = staged.groupBy("source_file").agg(F.max(F.struct("run", "attempt")).alias("_last"))
+    keep = staged.join(latest, "source_file").where(F.struct("run", "attempt") == F.col("_last"))
+    return keep.where(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", "reason", F.col("rejected_value").alias("value")
+    )
 
 
 def latest_ledger(spark: SparkSession, store: IngestStore) -> DataFrame:

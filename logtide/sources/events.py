@@ -89,9 +89,22 @@ def scan_events_json(event_json: DataFrame, strip_quotes: bool = False) -> DataF
     return parse_event_lines(lines)
 
 
-def read_event_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read JSON-lines event files (plain or gzip) as ``file_name, value``."""
-    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_name"), "value")
+def read_event_files(
+    spark: SparkSession, paths: list[str] | str, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Read JSON-lines event files (plain or gzip) as ``file_name, value``.
+
+    With both ``start`` and ``end`` given, files are pruned by their name
+    stamp as ``prune_by_stamp`` defines it.  The test is on file metadata
+    only, so Spark drops the excluded files while listing and never opens
+    them; note that in-range events in a file stamped out of range are then
+    missed (``stamp_pruning_loss`` measures how many).
+    """
+    df = spark.read.text(paths)
+    if start is not None and end is not None:
+        stamp = file_stamp(F.col("_metadata.file_name"))
+        df = df.where(stamp.isNull() | stamp.between(start - 1, end + 1))
+    return df.select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def file_stamp(file_name: Column) -> Column:

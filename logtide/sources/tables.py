@@ -16,26 +16,32 @@ TABLES = (
     "agent_rules",
 )
 
-# Tables whose rows are parsed one by one: text lines and JSON documents.
-PARSED_TABLES = ("access_lines", "event_json")
+# Tables whose rows are parsed one by one (text lines and JSON documents).
+# Raw lines are kept together by source file, because the ingest writes one
+# output per source file; events are spread evenly, which keeps the scan
+# pruned to the columns a job reads.
+PARSED_TABLES = {"access_lines": "source_file", "event_json": None}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, file_column: str | None = None) -> DataFrame:
     """Spread a table that arrives in fewer splits than the cluster has cores.
 
     Parsing text is CPU-bound per row, so a table stored as one or two
-    Parquet row groups would otherwise be parsed by one or two tasks.  A
-    large table already has far more splits than cores and is returned
-    unchanged, so this never adds a shuffle at scale.
+    Parquet row groups would otherwise be parsed by one or two tasks.  With
+    ``file_column`` rows are spread by their file, so the lines of one file
+    stay in one task and per-file outputs stay one file each; without it they
+    are dealt out evenly.  A large table already has far more
+    splits than cores and is returned unchanged, so this never adds a
+    shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, file_column) if file_column else df.repartition(cores)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,4 +51,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     they arrive in fewer splits.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if name in PARSED_TABLES else df
+    return spread(df, PARSED_TABLES[name]) if name in PARSED_TABLES else df

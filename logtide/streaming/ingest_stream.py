@@ -2,9 +2,11 @@
 
 A file source hands each landing file to one micro-batch whole, so a batch
 decides the status of its own files.  The batch handler is idempotent: the
-staged lines, the published folders and the batch's ledger rows are all
-written with replace semantics keyed by batch or by source file, so a batch
-that is replayed after a failure leaves the same result.  Files that never
+published folders and the batch's ledger rows are written with replace
+semantics keyed by source file and by batch, and each attempt stages its
+lines in a folder of its own (the latest attempt wins when rejected lines
+are read back), so a batch that is replayed after a failure leaves the same
+result.  Files that never
 produce a line (empty gzip objects) never reach a batch; after the run the
 ledger is reconciled against the listing to record them as failed.
 """
@@ -12,7 +14,6 @@ ledger is reconciled against the listing to record them as failed.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from logtide.operators.agents import load_rules
 from logtide.operators.events import enrich_lines
 from logtide.operators.files import file_line_stats, file_statuses
-from logtide.plans.ingest import IngestStore, publish, stage_lines, write_quarantine
+from logtide.plans.ingest import IngestStore, publish, stage_lines
 from logtide.sources.landing import list_source_files
 from logtide.streaming.runner import progress_dir, run_available_now
 
@@ -43,20 +44,14 @@ def run_ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.join(F.broadcast(gz.select("source_file")), "source_file", "left_semi")
-        stage_dir = os.path.join(store.root, "stage", f"batch={batch_id}-{uuid.uuid4().hex[:8]}")
-        stage_lines(lines, zone).write.mode("overwrite").parquet(stage_dir)
+        stage_dir = store.stage(batch_id)
+        stage_lines(lines, zone).write.parquet(stage_dir)
         staged = spark.read.parquet(stage_dir)
         stats = file_line_stats(staged).join(F.broadcast(gz), "source_file", "left")
         ledger = file_statuses(stats).withColumn("final_status", F.col("status"))
         failed = ledger.where(F.col("final_status") == "failed").select("source_file")
         events = enrich_lines(staged.where(F.col("reason").isNull()), geo, agent_rules)
         publish(events.join(F.broadcast(failed), "source_file", "left_anti"), store.events)
-        write_quarantine(
-            staged.where(F.col("reason").isNotNull()).select(
-                "source_file", "line_no", "reason", F.col("rejected_value").alias("value")
-            ),
-            store.quarantine,
-        )
         ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             os.path.join(batch_ledger, f"batch={batch_id}")
         )

@@ -149,3 +149,19 @@ def test_event_record_from_literal_lines(spark):
     assert rows[1]["country"] is None  # even when an earlier one would match
     assert rows[2]["latitude"] is None
     assert rows[0]["browser_family"] == "Chrome" and rows[0]["os_family"] == "Windows 7"
+
+
+def test_geo_profile_finds_overlaps_across_bucket_edges(spark):
+    def profile(rows):
+        return geo.geo_profile(spark.createDataFrame([(s, e, None, None, None, None) for s, e in rows], GEO_SCHEMA))
+
+    clean = profile([(0, 10), (11, 70000), (70001, 70001), (200000, 200010)])
+    assert not clean.has_overlap
+    assert clean.bucket_rows == 1 + 2 + 1 + 1
+    # A long range from bucket 0 reaches into the range that starts in bucket 2.
+    assert profile([(0, 140000), (131072, 131100)]).has_overlap
+    # Nested: the inner range starts after a range that does not touch it.
+    assert profile([(0, 100), (10, 20), (30, 40)]).has_overlap
+    # Equal starts after clipping to IPv4.
+    assert profile([(-5, 3), (-2, 1)]).has_overlap
+    assert not profile([(5, 3), (4, 6)]).has_overlap

@@ -15,7 +15,15 @@ import pytest
 from builders import LISTING_SCHEMA, STATE_SCHEMA, geo_df, h, line, rules_df
 from pyspark.sql import functions as F
 
-from logtide.plans.ingest import IngestInputs, IngestStopped, IngestStore, latest_ledger, read_published, run_ingest
+from logtide.plans.ingest import (
+    IngestInputs,
+    IngestStopped,
+    IngestStore,
+    latest_ledger,
+    read_published,
+    read_quarantine,
+    run_ingest,
+)
 from logtide.plans.state import current_run
 from logtide.session import new_work_dir
 from logtide.sources.landing import read_gzip_lines, read_landing_listing
@@ -57,6 +65,10 @@ def landing(spark, extra_lines=(), extra_files=()):
     )
 
 
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
 def published_counts(spark, store, listing):
     rows = read_published(spark, store.events, listing).groupBy("source_file").count().collect()
     return {r["source_file"]: r["count"] for r in rows}
@@ -135,6 +147,8 @@ def test_restart_after_stop_equals_one_run(spark, stop_after):
     assert {k: v["final_status"] for k, v in ledger(spark, store).items()} == {
         k: v["final_status"] for k, v in ledger(spark, clean).items()
     }
+    # Rejected lines are kept once, from the attempt that completed.
+    assert _rows(read_quarantine(spark, store)) == _rows(read_quarantine(spark, clean))
 
 
 def test_retry_clears_a_name_that_now_succeeds(spark):

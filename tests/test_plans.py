@@ -17,9 +17,10 @@ def test_enrichment_runs_without_python_or_nested_loops(spark, sf001):
 
 
 def test_event_side_is_not_shuffled_by_enrichment(spark, sf001):
-    text = plan(jobs.build_event_record(spark, sf001))
     # Only the small segment table is exchanged (broadcast); the lines flow through.
-    assert "Exchange hashpartitioning" not in text
+    before = plan(jobs.filter_valid_rows(spark, sf001)).count("Exchange hashpartitioning")
+    after = plan(jobs.build_event_record(spark, sf001)).count("Exchange hashpartitioning")
+    assert after == before
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
