@@ -172,7 +172,8 @@ def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_gzip_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.scan_gzip_logs(read_table(spark, data_dir, "landing_files"), _lines(spark, data_dir))
+    listing = read_table(spark, data_dir, "landing_files")
+    return landing.scan_gzip_logs(listing, _lines(spark, data_dir), files.listing_is_small(listing))
 
 
 def source_path_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

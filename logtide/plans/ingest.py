@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from logtide.functions import path_partitions
 from logtide.operators.agents import AgentRules, load_rules
 from logtide.operators.events import enrich_lines, event_json_column
-from logtide.operators.files import DEFAULT_LISTING_BROADCAST_MAX, file_line_stats, file_statuses
+from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
 from logtide.operators.validate import parse_lines
 from logtide.plans.state import STATE_COLUMNS, current_run
 from logtide.session import materialize
@@ -127,11 +127,23 @@ def stored_state(spark: SparkSession, store: IngestStore, initial: DataFrame) ->
     seed = initial.select(*STATE_COLUMNS)
     if not _exists(spark, store.state):
         return seed
-    return seed.unionByName(spark.read.parquet(store.state).select(*STATE_COLUMNS))
+    return seed.unionByName(read_state(spark, store))
 
 
-def select_files(listing: DataFrame, state: DataFrame, mode: str, mark: float | None) -> DataFrame:
-    """Gzip logs the run takes, with ``base_name`` and ``modified_epoch``."""
+def read_state(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """The state rows saved by this store, in the state table's columns."""
+    saved = spark.read.parquet(store.state)
+    return saved.select(F.col("run_id").cast("bigint").alias("run_id"), *STATE_COLUMNS[1:])
+
+
+def select_files(
+    listing: DataFrame, state: DataFrame, mode: str, mark: float | None, broadcast: bool = True
+) -> DataFrame:
+    """Gzip logs the run takes, with ``base_name`` and ``modified_epoch``.
+
+    The failed names are at most one per listed file; ``broadcast`` says
+    whether the listing is small enough to send them to every task.
+    """
     gz = with_file_facts(list_source_files(listing))
     if mode == "backfill":
         return gz
@@ -141,7 +153,7 @@ def select_files(listing: DataFrame, state: DataFrame, mode: str, mark: float |
         .distinct()
         .withColumn("_was_failed", F.lit(True))
     )
-    tagged = gz.join(F.broadcast(failed), "base_name", "left")
+    tagged = gz.join(F.broadcast(failed) if broadcast else failed, "base_name", "left")
     was_failed = F.coalesce(F.col("_was_failed"), F.lit(False))
     if mode == "retry":
         cond = was_failed
@@ -206,7 +218,7 @@ def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) ->
         F.col("path").alias("source_file"),
         F.concat_ws("/", *[parts[c] for c in PARTITION_COLUMNS]).alias("file_name"),
     )
-    joined = events.join(F.broadcast(names), "file_name", "left")
+    joined = events.join(F.broadcast(names) if listing_is_small(listing) else names, "file_name", "left")
     return joined.select(
         F.coalesce(F.col("source_file"), F.col("file_name")).alias("source_file"),
         "url",
@@ -223,40 +235,40 @@ def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) ->
     )
 
 
-def _new_state(state: DataFrame, ledger: DataFrame, listing: DataFrame, run_id: int, mark: float | None) -> DataFrame:
-    """The state row saved after a run, from one global aggregation.
+def _new_state(state: DataFrame, ledger: DataFrame, run_id: int, final_date: float | None) -> DataFrame:
+    """The state saved after a run: one row per name, all sharing ``run_id`` and ``final_date``.
 
-    Processed names accumulate; a name processed now leaves the failed
-    list; names failed now join it.  The mark is the newest modification in
-    this run's listing, never below the old mark.
+    A run may span several rows whose lists are unioned, so the name lists
+    are written one name per row and never gathered into one task.
+    Processed names accumulate; a name processed now leaves the failed list;
+    names failed now join it.  One extra row with empty lists carries the
+    mark when there are no names at all.
     """
     run = current_run(state)
     base = F.regexp_extract("source_file", r"([^/]*)$", 1)
     ok = F.col("final_status") == "processed"
-    old_processed = run.select(F.lit("processed").alias("kind"), F.explode("processed_files").alias("name"))
-    old_failed = run.select(F.lit("failed").alias("kind"), F.explode("not_processed_files").alias("name"))
-    now_ok = ledger.where(ok).select(F.lit("processed").alias("kind"), F.regexp_replace(base, r"\.gz$", "").alias("name"))
+    old_processed = run.select(F.explode("processed_files").alias("name"))
+    old_failed = run.select(F.explode("not_processed_files").alias("name"))
+    now_ok = ledger.where(ok).select(F.regexp_replace(base, r"\.gz$", "").alias("name"))
     now_ok_gz = ledger.where(ok).select(base.alias("name"))
-    now_failed = ledger.where(~ok).select(F.lit("failed").alias("kind"), base.alias("name"))
-    names = (
-        old_processed.unionByName(now_ok)
-        .unionByName(old_failed.join(now_ok_gz, "name", "left_anti").select("kind", "name"))
-        .unionByName(now_failed)
-        .withColumn("modified", F.lit(None).cast("double"))
-    )
-    modified = listing.select(
-        F.lit("listing").alias("kind"),
-        F.lit(None).cast("string").alias("name"),
-        (F.unix_micros("modified_at").cast("double") / F.lit(1_000_000.0)).alias("modified"),
-    )
-    old = F.lit(mark).cast("double")
-    return names.unionByName(modified).agg(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.current_timestamp().alias("run_at"),
-        F.coalesce(F.greatest(old, F.max("modified")), old).alias("final_date"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "processed", F.col("name")))).alias("processed_files"),
-        F.sort_array(F.collect_set(F.when(F.col("kind") == "failed", F.col("name")))).alias("not_processed_files"),
-    )
+    now_failed = ledger.where(~ok).select(base.alias("name"))
+    processed = old_processed.unionByName(now_ok).distinct()
+    failed = old_failed.join(now_ok_gz, "name", "left_anti").unionByName(now_failed).distinct()
+
+    none = F.array().cast("array<string>")
+    one = F.array(F.col("name"))
+
+    def rows(df: DataFrame, processed_files, not_processed_files) -> DataFrame:
+        return df.select(
+            F.lit(run_id).cast("bigint").alias("run_id"),
+            F.current_timestamp().alias("run_at"),
+            F.lit(final_date).cast("double").alias("final_date"),
+            processed_files.alias("processed_files"),
+            not_processed_files.alias("not_processed_files"),
+        )
+
+    mark_row = state.sparkSession.range(1)
+    return rows(processed, one, none).unionByName(rows(failed, none, one)).unionByName(rows(mark_row, none, none))
 
 
 def run_ingest(
@@ -281,14 +293,13 @@ def run_ingest(
     mark = head["m"] if head else None
     run_id = int(last_run) + 1
 
-    selected = select_files(inputs.listing, state, mode, mark)
+    # Per-file tables below have one row per listed file at most; they are
+    # broadcast unless the listing itself is too large to send to every task.
+    small = listing_is_small(inputs.listing)
+    selected = select_files(inputs.listing, state, mode, mark, broadcast=small)
     if stop_after_files is not None:
         cut = selected.orderBy("path").limit(stop_after_files).select("path")
         selected = selected.join(cut, "path", "left_semi")
-    # Per-file tables below have one row per selected file at most; they are
-    # broadcast unless the listing itself is too large to send to every task.
-    sizes = list_source_files(inputs.listing).agg(F.count("*").alias("n")).first()
-    small = sizes["n"] <= DEFAULT_LISTING_BROADCAST_MAX
     files = selected.select(F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at"))
     files = materialize(files, "selected") if not small else files
     n_selected = files.count()
@@ -321,7 +332,11 @@ def run_ingest(
 
     ledger_rows.write.mode("append").parquet(store.ledger)
     written = spark.read.parquet(store.ledger).where(F.col("run_id") == run_id)
-    _new_state(state, written, inputs.listing, run_id, mark).write.mode("append").parquet(store.state)
+    newest = inputs.listing.agg(F.max(F.unix_micros("modified_at")).alias("us")).first()["us"]
+    marks = [m for m in (mark, None if newest is None else newest / 1_000_000.0) if m is not None]
+    final_date = max(marks) if marks else None
+    new_state = _new_state(state, written, run_id, final_date)
+    new_state.write.mode("append").partitionBy("run_id").parquet(store.state)
     return IngestRun(run_id=run_id, selected=n_selected, ledger=written)
 
 

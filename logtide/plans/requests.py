@@ -93,7 +93,7 @@ def _segments(ok: DataFrame) -> DataFrame:
     )
 
 
-def _coverage(ok: DataFrame, seg: DataFrame) -> DataFrame:
+def _coverage(ok: DataFrame, seg: DataFrame, broadcast: bool = True) -> DataFrame:
     """``request_id, metric, seg_id`` for every segment inside a request's range.
 
     A request's bounds are cut points, so its first segment starts at
@@ -104,7 +104,10 @@ def _coverage(ok: DataFrame, seg: DataFrame) -> DataFrame:
     after = seg.select((F.col("seg_start")).alias("_after"), (F.col("seg_id") - 1).alias("hi_id"))
     total = seg.where(F.col("seg_id") == 1).select(F.col("seg_id").alias("_one"), "n_seg")
     r = ok.withColumn("_after", F.try_add(F.col("end"), F.lit(1))).withColumn("_one", F.lit(1).cast("bigint"))
-    r = r.join(F.broadcast(first), "start", "left").join(F.broadcast(after), "_after", "left")
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if broadcast else df
+
+    r = r.join(side(first), "start", "left").join(side(after), "_after", "left")
     r = r.join(F.broadcast(total), "_one", "inner")
     lo = F.coalesce(F.col("lo_id"), F.lit(1).cast("bigint"))
     hi = F.coalesce(F.col("hi_id"), F.col("n_seg"))
@@ -174,7 +177,7 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     per_seg = per_seg.where((F.col("kind") == "all") | F.col("key").isNotNull())
 
     kind_map = F.create_map(*[x for kv in METRIC_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    covers = _coverage(ok, seg).withColumn("kind", kind_map[F.col("metric")])
+    covers = _coverage(ok, seg, small).withColumn("kind", kind_map[F.col("metric")])
     joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_id", "kind"], "inner")
     per_key = materialize(
         joined.groupBy("request_id", "metric", "key").agg(

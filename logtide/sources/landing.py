@@ -88,13 +88,14 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str, number_lines: b
     return ordered.withColumn("line_no", F.row_number().over(w).cast("bigint")).select(*LINE_COLUMNS)
 
 
-def scan_gzip_logs(listing: DataFrame, lines: DataFrame) -> DataFrame:
+def scan_gzip_logs(listing: DataFrame, lines: DataFrame, broadcast: bool = True) -> DataFrame:
     """Lines of the listed gzip logs, each tagged with its source file.
 
-    The listing has one row per object, so the semi join broadcasts it and
-    the line table is never shuffled.
+    The listing has one row per object; when the caller has checked that it
+    is small (``broadcast``), the semi join broadcasts it and the line table
+    is never shuffled.
     """
     gz = list_source_files(listing).select(F.col("path").alias("source_file"))
-    return lines.join(F.broadcast(gz), "source_file", "left_semi").select(
+    return lines.join(F.broadcast(gz) if broadcast else gz, "source_file", "left_semi").select(
         "source_file", "line_no", strip_trailing_cr(F.col("value")).alias("value")
     )

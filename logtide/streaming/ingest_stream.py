@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators.agents import load_rules
 from logtide.operators.events import enrich_lines
-from logtide.operators.files import file_line_stats, file_statuses
+from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
 from logtide.plans.ingest import IngestStore, publish, stage_lines
 from logtide.sources.landing import list_source_files
 from logtide.streaming.runner import progress_dir, run_available_now
@@ -41,17 +41,22 @@ def run_ingest_stream(
         F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at")
     )
     batch_ledger = os.path.join(store.ledger, "batches")
+    # Per-file tables have one row per listed file; broadcast them only when the listing is small.
+    small = listing_is_small(listing)
+
+    def files(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(F.broadcast(gz.select("source_file")), "source_file", "left_semi")
+        lines = batch.join(files(gz.select("source_file")), "source_file", "left_semi")
         stage_dir = store.stage(batch_id)
         stage_lines(lines, zone).write.parquet(stage_dir)
         staged = spark.read.parquet(stage_dir)
-        stats = file_line_stats(staged).join(F.broadcast(gz), "source_file", "left")
+        stats = file_line_stats(staged).join(files(gz), "source_file", "left")
         ledger = file_statuses(stats).withColumn("final_status", F.col("status"))
         failed = ledger.where(F.col("final_status") == "failed").select("source_file")
         events = enrich_lines(staged.where(F.col("reason").isNull()), geo, agent_rules)
-        publish(events.join(F.broadcast(failed), "source_file", "left_anti"), store.events)
+        publish(events.join(files(failed), "source_file", "left_anti"), store.events)
         ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             os.path.join(batch_ledger, f"batch={batch_id}")
         )

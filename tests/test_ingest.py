@@ -22,9 +22,10 @@ from logtide.plans.ingest import (
     latest_ledger,
     read_published,
     read_quarantine,
+    read_state,
     run_ingest,
 )
-from logtide.plans.state import current_run
+from logtide.plans.state import latest_ingest_state
 from logtide.session import new_work_dir
 from logtide.sources.landing import read_gzip_lines, read_landing_listing
 
@@ -74,6 +75,18 @@ def published_counts(spark, store, listing):
     return {r["source_file"]: r["count"] for r in rows}
 
 
+def saved_state(spark, store):
+    """(mark, processed names, failed names) of the store's latest run."""
+    rows = latest_ingest_state(read_state(spark, store)).collect()
+    marks = {r["mark"] for r in rows}
+    assert len(marks) == 1
+    return (
+        marks.pop(),
+        sorted(r["base_name"] for r in rows if r["processed"]),
+        sorted(r["base_name"] for r in rows if r["failed"]),
+    )
+
+
 def ledger(spark, store):
     return {r["source_file"]: r for r in latest_ledger(spark, store).collect()}
 
@@ -89,10 +102,10 @@ def test_incremental_run_publishes_valid_files_and_records_all(spark):
     assert (led[C]["n_lines"], led[C]["n_valid"], led[C]["n_poison"]) == (3, 2, 1)
     assert led[E]["n_lines"] == 0
 
-    state = current_run(spark.read.parquet(store.state)).first()
-    assert state["final_date"] == ts(8).replace(tzinfo=dt.timezone.utc).timestamp()
-    assert state["processed_files"] == ["edge-1709596800", "edge-1709683200", "old"]
-    assert state["not_processed_files"] == ["bad-1709596800.gz", "empty-1709683200.gz", "gone.gz"]
+    mark, processed, failed = saved_state(spark, store)
+    assert mark == ts(8).replace(tzinfo=dt.timezone.utc).timestamp()
+    assert processed == ["edge-1709596800", "edge-1709683200", "old"]
+    assert failed == ["bad-1709596800.gz", "empty-1709683200.gz", "gone.gz"]
 
     # The gzip JSON output is one folder per source file.
     day = os.path.join(store.events, "year=2024", "month=03", "day=05", "source_name=edge-1709596800.gz")
@@ -164,9 +177,9 @@ def test_retry_clears_a_name_that_now_succeeds(spark):
     )
     run_ingest(spark, fixed, store, mode="retry")
     assert ledger(spark, store)[B]["final_status"] == "processed"
-    state = current_run(spark.read.parquet(store.state)).first()
-    assert "bad-1709596800.gz" not in state["not_processed_files"]
-    assert "bad-1709596800" in state["processed_files"]
+    _, processed, failed = saved_state(spark, store)
+    assert "bad-1709596800.gz" not in failed
+    assert "bad-1709596800" in processed
     assert published_counts(spark, store, inputs.listing)[B] == 1
 
 
