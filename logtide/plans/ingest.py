@@ -12,9 +12,10 @@ One run is one Spark plan over all of its files:
 3. **Decide** each file's status from its line counts.  A file with no valid
    line fails; in strict mode a file with a poison line fails as well.
 4. **Publish** the events of files that did not fail as gzipped JSON lines,
-   one folder per ``year/month/day/source_name``.  Dynamic partition
-   overwrite replaces exactly the folders being written, so a replayed or
-   restarted run never duplicates events.
+   one folder per ``year/month/day/source_name``, and as a Parquet copy with
+   the same folders for range queries.  Dynamic partition overwrite
+   replaces exactly the folders being written, so a replayed or restarted
+   run never duplicates events.
 5. **Record**, only after the write has committed, one ledger row per
    selected file and the new state (mark and name lists).
 
@@ -80,6 +81,10 @@ class IngestStore:
     def events(self) -> str:
         return os.path.join(self.root, "events")
 
+    @property
+    def event_table(self) -> str:
+        return os.path.join(self.root, "event_table")
+
     @property
     def ledger(self) -> str:
         return os.path.join(self.root, "ledger")
@@ -200,6 +205,44 @@ def publish(events: DataFrame, events_dir: str) -> None:
     )
 
 
+def publish_table(events: DataFrame, table_dir: str) -> None:
+    """Write the same events as Parquet, one folder per source file, sorted by timestamp inside it.
+
+    Range queries on this copy read only the columns they use and skip row
+    groups whose timestamp statistics lie outside the range, instead of
+    parsing every JSON line.  Folders are replaced per source file exactly
+    as the JSON output is.
+    """
+    parts = path_partitions(F.col("source_file"))
+    out = events.select(*PUBLISHED_COLUMNS, *[parts[c].alias(c) for c in PARTITION_COLUMNS])
+    (
+        out.sortWithinPartitions(*PARTITION_COLUMNS, "timestamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(table_dir)
+    )
+
+
+def read_event_table(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """The Parquet copy of the published events, in the columns of ``scan_events_json``."""
+    table = spark.read.parquet(store.event_table)
+    return table.select(
+        F.col("source_file").alias("file_name"),
+        "url",
+        "user_id",
+        "timestamp",
+        "latitude",
+        "longitude",
+        "city",
+        "country",
+        F.col("user_agent").alias("agent"),
+        "browser_family",
+        "os_family",
+        "mobile",
+    )
+
+
 def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) -> DataFrame:
     """Read published events back, with ``source_file`` restored from the listing.
 
@@ -279,9 +322,13 @@ def run_ingest(
     strict: bool = False,
     zone: str = "UTC",
     stop_after_files: int | None = None,
+    columnar: bool = True,
 ) -> IngestRun:
     """Run one ingest; see the module docstring for the steps.
 
+    With ``columnar`` the events are also published as a Parquet table for
+    range queries (``read_event_table``).
+
     ``stop_after_files`` makes the run publish only its first that many
     selected files (in path order) and then raise ``IngestStopped`` before
     the ledger and state are saved, as a crash between the write and the
@@ -325,7 +372,10 @@ def run_ingest(
 
     failed = ledger_rows.where(F.col("final_status") == "failed").select("source_file")
     events = enrich_lines(staged.where(F.col("reason").isNull()), inputs.geo, rules)
-    publish(events.join(F.broadcast(failed) if small else failed, "source_file", "left_anti"), store.events)
+    kept = events.join(F.broadcast(failed) if small else failed, "source_file", "left_anti")
+    publish(kept, store.events)
+    if columnar:
+        publish_table(kept, store.event_table)
 
     if stop_after_files is not None:
         raise IngestStopped(f"run {run_id} stopped after writing {stop_after_files} files")

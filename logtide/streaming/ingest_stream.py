@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logtide.operators.agents import load_rules
 from logtide.operators.events import enrich_lines
 from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
-from logtide.plans.ingest import IngestStore, publish, stage_lines
+from logtide.plans.ingest import IngestStore, publish, publish_table, stage_lines
 from logtide.sources.landing import list_source_files
 from logtide.streaming.runner import progress_dir, run_available_now
 
@@ -56,7 +56,9 @@ def run_ingest_stream(
         ledger = file_statuses(stats).withColumn("final_status", F.col("status"))
         failed = ledger.where(F.col("final_status") == "failed").select("source_file")
         events = enrich_lines(staged.where(F.col("reason").isNull()), geo, agent_rules)
-        publish(events.join(files(failed), "source_file", "left_anti"), store.events)
+        kept = events.join(files(failed), "source_file", "left_anti")
+        publish(kept, store.events)
+        publish_table(kept, store.event_table)
         ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             os.path.join(batch_ledger, f"batch={batch_id}")
         )

@@ -235,3 +235,20 @@ def test_real_gzip_files_round_trip(spark):
     assert sorted(counts.values()) == [2, 3]
     statuses = {os.path.basename(k): v["final_status"] for k, v in ledger(spark, store).items()}
     assert statuses["empty-0.gz"] == "failed" and "edge.gz.tmp" not in statuses
+
+
+def test_parquet_copy_answers_like_the_json_and_prunes(spark):
+    from logtide.operators import metrics
+    from logtide.plans.ingest import read_event_table
+
+    inputs = landing(spark)
+    store = IngestStore(new_work_dir(spark, "t-table"))
+    run_ingest(spark, inputs, store, mode="backfill")
+    table = read_event_table(spark, store)
+    published = read_published(spark, store.events, inputs.listing).withColumnRenamed("user_agent", "agent")
+    for fn in (metrics.users_distinct, metrics.users_seen_once, metrics.browser_share, metrics.device_share):
+        assert _rows(fn(table)) == _rows(fn(published))
+    ranged = metrics.users_distinct(table, 1709596800, 1709683199)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(timestamp,1709596800)" in plan
+    assert "ReadSchema: struct<user_id:string,timestamp:bigint>" in plan
