@@ -5,10 +5,11 @@ One run is one Spark plan over all of its files:
 1. **Select** files from the landing listing: modified after the stored mark
    or named as failed (incremental), all of them (backfill), or only the
    failed names (retry).
-2. **Stage** the parsed lines of the selected files once, as a written
-   Parquet table under the store.  That cuts the lineage (a lost executor
-   recomputes from the stage, not from the raw logs) and lets the per-file
-   statistics and the events read only the columns they need.
+2. **Stage** the parsed and enriched lines of the selected files once, as a
+   written Parquet table under the store.  That cuts the lineage (a lost
+   executor recomputes from the stage, not from the raw logs), runs the
+   lookups once, and lets the per-file statistics and the two outputs read
+   only the columns they need.
 3. **Decide** each file's status from its line counts.  A file with no valid
    line fails; in strict mode a file with a poison line fails as well.
 4. **Publish** the events of files that did not fail as gzipped JSON lines,
@@ -170,10 +171,20 @@ def select_files(
     return tagged.where(cond).drop("_was_failed")
 
 
-def stage_lines(lines: DataFrame, zone: str) -> DataFrame:
-    """Parsed lines reduced to what later steps read; the raw text is kept for rejected lines only."""
+def stage_lines(lines: DataFrame, zone: str, geo: DataFrame, rules: AgentRules) -> DataFrame:
+    """Parsed and enriched lines, reduced to what later steps read.
+
+    Valid lines carry their event fields and enrichment; rejected lines
+    carry their reason and raw text.  Enriching here, once, lets the ledger,
+    the JSON output and the Parquet copy all read the stage without
+    repeating the lookups.
+    """
     parsed = parse_lines(lines, zone)
-    return parsed.select(
+    valid = F.col("reason").isNull()
+    # Rejected lines have no address to look up.
+    parsed = parsed.withColumn("ip", F.when(valid, F.col("ip")))
+    enriched = enrich_lines(parsed, geo, rules)
+    return enriched.select(
         "source_file",
         "line_no",
         "reason",
@@ -181,9 +192,16 @@ def stage_lines(lines: DataFrame, zone: str) -> DataFrame:
         "timestamp",
         "user_id",
         "url",
-        "ip",
         "user_agent",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("rejected_value"),
+        "found",
+        "latitude",
+        "longitude",
+        "city",
+        "country",
+        "browser_family",
+        "os_family",
+        "mobile",
+        F.when(~valid, F.col("value")).alias("rejected_value"),
     )
 
 
@@ -357,7 +375,7 @@ def run_ingest(
     paths = files.select("source_file")
     sel_lines = inputs.lines.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
     stage_dir = store.stage(run_id)
-    stage_lines(sel_lines, zone).write.parquet(stage_dir)
+    stage_lines(sel_lines, zone, inputs.geo, rules).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
 
     # The ledger is aggregated from three narrow columns of the stage.
@@ -371,7 +389,7 @@ def run_ingest(
     ).select(F.lit(run_id).cast("bigint").alias("run_id"), *LEDGER_COLUMNS[1:])
 
     failed = ledger_rows.where(F.col("final_status") == "failed").select("source_file")
-    events = enrich_lines(staged.where(F.col("reason").isNull()), inputs.geo, rules)
+    events = staged.where(F.col("reason").isNull())
     kept = events.join(F.broadcast(failed) if small else failed, "source_file", "left_anti")
     publish(kept, store.events)
     if columnar:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators.agents import load_rules
-from logtide.operators.events import enrich_lines
 from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
 from logtide.plans.ingest import IngestStore, publish, publish_table, stage_lines
 from logtide.sources.landing import list_source_files
@@ -50,12 +49,12 @@ def run_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.join(files(gz.select("source_file")), "source_file", "left_semi")
         stage_dir = store.stage(batch_id)
-        stage_lines(lines, zone).write.parquet(stage_dir)
+        stage_lines(lines, zone, geo, agent_rules).write.parquet(stage_dir)
         staged = spark.read.parquet(stage_dir)
         stats = file_line_stats(staged).join(files(gz), "source_file", "left")
         ledger = file_statuses(stats).withColumn("final_status", F.col("status"))
         failed = ledger.where(F.col("final_status") == "failed").select("source_file")
-        events = enrich_lines(staged.where(F.col("reason").isNull()), geo, agent_rules)
+        events = staged.where(F.col("reason").isNull())
         kept = events.join(files(failed), "source_file", "left_anti")
         publish(kept, store.events)
         publish_table(kept, store.event_table)
