@@ -18,19 +18,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new temporary folder only in local mode when unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    Only a local-mode session with neither gets a new temporary folder, which
+    is then recorded in the session so later jobs use the same one.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
         return root.removeprefix("file:")
-    if not sc.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="logtide-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return root.removeprefix("file:")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
