@@ -65,6 +65,17 @@ def parse_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     return df.withColumn("poison", F.coalesce(F.col("reason").isin(*POISON_REASONS), F.lit(False))).drop("_fields")
 
 
+def evaluated_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` reduced to ``columns``, each evaluated once per row.
+
+    Catalyst rewrites a filter on a derived column into the expressions that
+    derive it and moves it below them, so the parse would run twice: once to
+    filter and once to project.  A one-element ``inline`` keeps a later
+    filter above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def split_log_fields(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select("source_file", "line_no", "n_fields", *FIELD_NAMES)
 
@@ -76,28 +87,23 @@ def field_check(lines: DataFrame, check: str) -> DataFrame:
 
 def line_timestamps(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Epoch seconds of every line whose date and time have the right shape; null if not a real time."""
-    return (
-        parse_lines(lines, zone)
-        .where(F.col("date_ok") & F.col("time_ok"))
-        .select("source_file", "line_no", "timestamp")
-    )
+    cols = ["source_file", "line_no", "timestamp", "date_ok", "time_ok"]
+    parsed = evaluated_once(parse_lines(lines, zone), cols)
+    return parsed.where(F.col("date_ok") & F.col("time_ok")).select("source_file", "line_no", "timestamp")
+
+
+VALID_COLUMNS = ["source_file", "line_no", "timestamp", "user_id", "url", "ip", "user_agent"]
 
 
 def filter_valid_rows(lines: DataFrame, zone: str = "UTC") -> DataFrame:
-    return (
-        parse_lines(lines, zone)
-        .where(F.col("reason").isNull())
-        .select("source_file", "line_no", "timestamp", "user_id", "url", "ip", "user_agent")
-    )
+    parsed = evaluated_once(parse_lines(lines, zone), [*VALID_COLUMNS, "reason"])
+    return parsed.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
 
 
 def reject_quarantine(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every rejected line with the first rule it failed and the line unchanged."""
-    return (
-        parse_lines(lines, zone)
-        .where(F.col("reason").isNotNull())
-        .select("source_file", "line_no", "reason", "value")
-    )
+    parsed = evaluated_once(parse_lines(lines, zone), ["source_file", "line_no", "reason", "value"])
+    return parsed.where(F.col("reason").isNotNull())
 
 
 def reject_reason_counts(lines: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -58,7 +58,9 @@ def parse_event_lines(lines: DataFrame, value_col: str = "value", file_col: str
     type all become null.
     """
     j = F.from_json(F.col(value_col), _PARSE_SCHEMA)
-    parsed = lines.select(F.col(file_col).alias("file_name"), j.alias("j")).where(
+    # Each document is parsed once: the one-element inline keeps the filter
+    # below from being rewritten into (and repeating) the parse.
+    parsed = lines.select(F.col(file_col).alias("file_name"), F.inline(F.array(F.struct(j.alias("j"))))).where(
         F.col("j.timestamp").isNotNull()
     )
     return parsed.select(
