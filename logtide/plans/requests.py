@@ -93,25 +93,60 @@ def _segments(ok: DataFrame) -> DataFrame:
     )
 
 
-def _coverage(ok: DataFrame, seg: DataFrame, broadcast: bool = True) -> DataFrame:
-    """``request_id, metric, seg_id`` for every segment inside a request's range.
+def _request_ranges(ok: DataFrame, seg: DataFrame, broadcast: bool = True) -> DataFrame:
+    """``request_id, metric, lo, hi``: the first and last segment inside each request's range.
 
     A request's bounds are cut points, so its first segment starts at
     ``start`` and its last one ends at ``end``: both are found with
-    equi-joins, and the run between them is generated.
+    equi-joins.  An open bound takes the first or last segment.
     """
     first = seg.select(F.col("seg_start").alias("start"), F.col("seg_id").alias("lo_id"))
     after = seg.select((F.col("seg_start")).alias("_after"), (F.col("seg_id") - 1).alias("hi_id"))
     total = seg.where(F.col("seg_id") == 1).select(F.col("seg_id").alias("_one"), "n_seg")
     r = ok.withColumn("_after", F.try_add(F.col("end"), F.lit(1))).withColumn("_one", F.lit(1).cast("bigint"))
+
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if broadcast else df
 
     r = r.join(side(first), "start", "left").join(side(after), "_after", "left")
     r = r.join(F.broadcast(total), "_one", "inner")
-    lo = F.coalesce(F.col("lo_id"), F.lit(1).cast("bigint"))
-    hi = F.coalesce(F.col("hi_id"), F.col("n_seg"))
-    return r.select("request_id", "metric", F.explode(F.sequence(lo, hi)).alias("seg_id"))
+    return r.select(
+        "request_id",
+        "metric",
+        F.coalesce(F.col("lo_id"), F.lit(1).cast("bigint")).alias("lo"),
+        F.coalesce(F.col("hi_id"), F.col("n_seg")).alias("hi"),
+    )
+
+
+def _levels(n_seg: int) -> int:
+    """Levels of the dyadic blocks over ``n_seg`` segments: block sizes 1, 2, 4, ... up to all of them."""
+    return max(1, (max(n_seg, 1) - 1).bit_length() + 1)
+
+
+def _blocks(ranges: DataFrame, levels: int) -> DataFrame:
+    """The dyadic blocks that tile each request's run of segments: at most two per level.
+
+    Block ``(level, node)`` holds segments ``node * 2**level + 1`` to
+    ``(node + 1) * 2**level``.  A block is used when it lies inside the range
+    and its parent does not; only the first and last inside block of a level
+    can qualify, so every request yields at most ``2 * levels`` blocks.
+    """
+    size = F.expr("shiftleft(1L, level)")
+    first = F.floor((F.col("lo") - 1 + size - 1) / size).cast("bigint")
+    last = (F.floor(F.col("hi") / size) - 1).cast("bigint")
+    up = F.expr("shiftleft(1L, level + 1)")
+    p_first = F.floor((F.col("lo") - 1 + up - 1) / up).cast("bigint")
+    p_last = (F.floor(F.col("hi") / up) - 1).cast("bigint")
+    rows = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    rows = rows.select("request_id", "metric", "level", first.alias("first"), last.alias("last"),
+                       p_first.alias("p_first"), p_last.alias("p_last"))
+    cand = rows.where(F.col("first") <= F.col("last")).select(
+        "request_id", "metric", "level", "p_first", "p_last",
+        F.explode(F.array_distinct(F.array("first", "last"))).alias("node"),
+    )
+    parent = F.shiftright(F.col("node"), 1)
+    parent_inside = (F.col("level") < levels - 1) & parent.between(F.col("p_first"), F.col("p_last"))
+    return cand.where(~parent_inside).select("request_id", "metric", "level", "node")
 
 
 def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -176,9 +211,19 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     # Keys that are null (a null user or domain) never count.
     per_seg = per_seg.where((F.col("kind") == "all") | F.col("key").isNotNull())
 
+    # Roll the per-segment counts up into dyadic blocks of segments, one
+    # aggregation for all levels; a request then reads a few blocks instead
+    # of every segment it covers.
+    levels = _levels(stats["n"])
+    per_block = (
+        per_seg.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+        .withColumn("node", F.expr("shiftright(seg_id - 1, level)"))
+        .groupBy("level", "node", "kind", "key")
+        .agg(F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile"))
+    )
     kind_map = F.create_map(*[x for kv in METRIC_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    covers = _coverage(ok, seg, small).withColumn("kind", kind_map[F.col("metric")])
-    joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_id", "kind"], "inner")
+    covers = _blocks(_request_ranges(ok, seg, small), levels).withColumn("kind", kind_map[F.col("metric")])
+    joined = per_block.join(F.broadcast(covers) if small else covers, ["level", "node", "kind"], "inner")
     per_key = materialize(
         joined.groupBy("request_id", "metric", "key").agg(
             F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile")

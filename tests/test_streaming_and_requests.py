@@ -112,3 +112,27 @@ def test_requests_match_one_query_per_request(spark):
     assert got[11] == {None: ("bad_bounds", None)}
     assert got[12] == {None: ("bad_bounds", None)}
     assert got[13] == {"n_users": ("ok", float(metrics.users_seen_once(ev).first()[0]))}
+
+
+def test_dyadic_blocks_tile_each_range_exactly_once(spark):
+    import random
+
+    from logtide.plans.requests import _blocks, _levels
+
+    rnd = random.Random(3)
+    n_seg = 37
+    ranges = [(i, "users_distinct", lo, hi) for i, (lo, hi) in enumerate(
+        sorted((rnd.randint(1, n_seg), rnd.randint(1, n_seg))) for _ in range(60)
+    )] + [(100, "users_distinct", 1, n_seg), (101, "users_distinct", 5, 5)]
+    df = spark.createDataFrame(ranges, "request_id bigint, metric string, lo bigint, hi bigint")
+    levels = _levels(n_seg)
+    got = {}
+    for r in _blocks(df, levels).collect():
+        size = 1 << r["level"]
+        got.setdefault(r["request_id"], []).extend(range(r["node"] * size + 1, (r["node"] + 1) * size + 1))
+    for request_id, _, lo, hi in ranges:
+        assert sorted(got[request_id]) == list(range(lo, hi + 1))
+    counts = {}
+    for r in _blocks(df, levels).collect():
+        counts[r["request_id"]] = counts.get(r["request_id"], 0) + 1
+    assert max(counts.values()) <= 2 * levels
