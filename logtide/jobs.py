@@ -21,9 +21,8 @@ from logtide.plans.ingest import (
     IngestInputs,
     IngestStopped,
     IngestStore,
-    PUBLISHED_COLUMNS,
     latest_ledger,
-    read_published,
+    read_published_table,
     run_ingest,
 )
 from logtide.session import new_work_dir
@@ -218,16 +217,16 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- ingest
 
 
-def _published(spark: SparkSession, store: IngestStore, data_dir: str) -> DataFrame:
-    listing = read_table(spark, data_dir, "landing_files")
-    return read_published(spark, store.events, listing).select(*PUBLISHED_COLUMNS)
+def _published(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """The events a store has published, from its Parquet copy of the JSON output."""
+    return read_published_table(spark, store)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Ingest files new since the stored mark or failed before; returns the events it published."""
     store = IngestStore(new_work_dir(spark, "ingest"))
     run_ingest(spark, _inputs(spark, data_dir), store, mode="incremental", strict=strict)
-    return _published(spark, store, data_dir)
+    return _published(spark, store)
 
 
 def incremental_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +238,7 @@ def ingest_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess every gzip log of the listing regardless of the stored mark."""
     store = IngestStore(new_work_dir(spark, "backfill"))
     run_ingest(spark, _inputs(spark, data_dir), store, mode="backfill")
-    return _published(spark, store, data_dir)
+    return _published(spark, store)
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +257,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     except IngestStopped:
         pass
     run_ingest(spark, inputs, store, mode="incremental")
-    return _published(spark, store, data_dir)
+    return _published(spark, store)
 
 
 def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +280,7 @@ def ingest_stream_available_now(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = _inputs(spark, data_dir)
     stream = table_stream(spark, data_dir, "access_lines", LINE_SCHEMA)
     run_ingest_stream(spark, stream, inputs.listing, inputs.geo, inputs.rules, store)
-    return _published(spark, store, data_dir)
+    return _published(spark, store)
 
 
 def sink_events_json_gzip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,9 +242,24 @@ def publish_table(events: DataFrame, table_dir: str) -> None:
     )
 
 
+def read_published_table(spark: SparkSession, store: IngestStore) -> DataFrame:
+    """The published events from the Parquet copy, in the event-record columns (empty before any run)."""
+    schema = ", ".join(
+        f"{c} {t}"
+        for c, t in zip(
+            PUBLISHED_COLUMNS,
+            ("string", "string", "string", "bigint", "double", "double", "string", "string", "string",
+             "string", "string", "boolean"),
+        )
+    )
+    if not _exists(spark, store.event_table):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(store.event_table).select(*PUBLISHED_COLUMNS)
+
+
 def read_event_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The Parquet copy of the published events, in the columns of ``scan_events_json``."""
-    table = spark.read.parquet(store.event_table)
+    table = read_published_table(spark, store)
     return table.select(
         F.col("source_file").alias("file_name"),
         "url",

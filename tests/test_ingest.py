@@ -239,12 +239,13 @@ def test_real_gzip_files_round_trip(spark):
 
 def test_parquet_copy_answers_like_the_json_and_prunes(spark):
     from logtide.operators import metrics
-    from logtide.plans.ingest import read_event_table
+    from logtide.plans.ingest import read_event_table, read_published_table
 
     inputs = landing(spark)
     store = IngestStore(new_work_dir(spark, "t-table"))
     run_ingest(spark, inputs, store, mode="backfill")
     table = read_event_table(spark, store)
+    assert _rows(read_published_table(spark, store)) == _rows(read_published(spark, store.events, inputs.listing))
     published = read_published(spark, store.events, inputs.listing).withColumnRenamed("user_agent", "agent")
     for fn in (metrics.users_distinct, metrics.users_seen_once, metrics.browser_share, metrics.device_share):
         assert _rows(fn(table)) == _rows(fn(published))
