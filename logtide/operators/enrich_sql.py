@@ -101,5 +101,6 @@ REFERENCE_SQL = {
     "enrich_user_agent": ENRICH_USER_AGENT,
     "build_event_record": BUILD_EVENT_RECORD,
     "enrichment_coverage": ENRICHMENT_COVERAGE,
+    "fill_not_available": FILL_NOT_AVAILABLE,
     "geo_ranges_validation": GEO_RANGES_VALIDATION,
 }

@@ -79,7 +79,10 @@ UNION ALL
 SELECT 'device_share', 'not_mobile', count(*) FILTER (WHERE NOT mobile) * 100.0 / nullif(count(*), 0) FROM ev
 """
 
+STREAM_USERS_DISTINCT = _WITH_DOMAIN + "SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_events FROM ev"
+
 REFERENCE_SQL = {
+    "stream_users_distinct": STREAM_USERS_DISTINCT,
     "users_distinct": USERS_DISTINCT,
     "users_seen_once": USERS_SEEN_ONCE,
     "domains_distinct": DOMAINS_DISTINCT,

@@ -9,14 +9,8 @@ from logtide.functions import base_name
 
 SENTINEL = "Not available"
 
-# Parse schema.  Numbers and booleans are typed so that a value of another
-# JSON type fails only its own field; text fields are read as variants so
-# their JSON type can be checked before they are cast.
-_PARSE_SCHEMA = (
-    "url variant, user_id variant, timestamp double, "
-    "location struct<latitude double, longitude double, city variant, country variant>, "
-    "user_agent struct<mobile boolean, string variant, os_family variant, browser_family variant>"
-)
+# Variant type names of JSON numbers.
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 EVENT_COLUMNS = (
     "file_name",
@@ -34,8 +28,13 @@ EVENT_COLUMNS = (
 )
 
 
+def _at(doc: Column, path: str) -> Column:
+    """The JSON value at ``path`` as a variant, or null when it is missing."""
+    return F.try_variant_get(doc, path, "variant")
+
+
 def _json_text(v: Column) -> Column:
-    """A variant holding a JSON string, as text; any other JSON type gives null."""
+    """A JSON string as text; any other JSON type gives null."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
 
 
@@ -45,37 +44,50 @@ def _detail_text(v: Column) -> Column:
     return F.when(text != F.lit(SENTINEL), text)
 
 
+def _json_number(v: Column) -> Column:
+    """A JSON number as a double; any other JSON type gives null."""
+    kind = F.schema_of_variant(v)
+    return F.when(kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL"), v.cast("double"))
+
+
+def _json_bool(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == F.lit("BOOLEAN"), v.cast("boolean"))
+
+
 def strip_apostrophes(value: Column) -> Column:
     """Delete every ASCII apostrophe and change nothing else."""
     return F.translate(value, "'", "")
 
 
 def parse_event_lines(lines: DataFrame, value_col: str = "value", file_col: str = "file_name") -> DataFrame:
-    """Typed events from JSON lines; lines that are not an object with a numeric timestamp give no row.
+    """Typed events from JSON lines; lines that are not a whole JSON object with a numeric timestamp give no row.
 
-    The timestamp drops any fraction.  In ``location`` and ``user_agent`` the
-    sentinel text, a JSON null, a missing key or a value of the wrong JSON
-    type all become null.
+    Each line is parsed once into a variant, which is null for blank, cut-off
+    or otherwise malformed text; every field is then read from it with its
+    JSON type checked.  The timestamp drops any fraction.  In ``location`` and
+    ``user_agent`` the sentinel text, a JSON null, a missing key or a value of
+    the wrong JSON type all become null.
     """
-    j = F.from_json(F.col(value_col), _PARSE_SCHEMA)
-    # Each document is parsed once: the one-element inline keeps the filter
-    # below from being rewritten into (and repeating) the parse.
-    parsed = lines.select(F.col(file_col).alias("file_name"), F.inline(F.array(F.struct(j.alias("j"))))).where(
-        F.col("j.timestamp").isNotNull()
-    )
+    doc = F.try_parse_json(F.col(value_col))
+    # The one-element inline keeps the filters below from being rewritten
+    # into (and repeating) the parse.
+    parsed = lines.select(F.col(file_col).alias("file_name"), F.inline(F.array(F.struct(doc.alias("doc")))))
+    parsed = parsed.where(F.schema_of_variant("doc").startswith("OBJECT"))
+    parsed = parsed.withColumn("_ts", _json_number(_at(F.col("doc"), "$.timestamp"))).where(F.col("_ts").isNotNull())
+    d = F.col("doc")
     return parsed.select(
         "file_name",
-        _json_text(F.col("j.url")).alias("url"),
-        _json_text(F.col("j.user_id")).alias("user_id"),
-        F.col("j.timestamp").try_cast("bigint").alias("timestamp"),
-        F.col("j.location.latitude").alias("latitude"),
-        F.col("j.location.longitude").alias("longitude"),
-        _detail_text(F.col("j.location.city")).alias("city"),
-        _detail_text(F.col("j.location.country")).alias("country"),
-        _detail_text(F.col("j.user_agent.string")).alias("agent"),
-        _detail_text(F.col("j.user_agent.browser_family")).alias("browser_family"),
-        _detail_text(F.col("j.user_agent.os_family")).alias("os_family"),
-        F.col("j.user_agent.mobile").alias("mobile"),
+        _json_text(_at(d, "$.url")).alias("url"),
+        _json_text(_at(d, "$.user_id")).alias("user_id"),
+        F.col("_ts").try_cast("bigint").alias("timestamp"),
+        _json_number(_at(d, "$.location.latitude")).alias("latitude"),
+        _json_number(_at(d, "$.location.longitude")).alias("longitude"),
+        _detail_text(_at(d, "$.location.city")).alias("city"),
+        _detail_text(_at(d, "$.location.country")).alias("country"),
+        _detail_text(_at(d, "$.user_agent.string")).alias("agent"),
+        _detail_text(_at(d, "$.user_agent.browser_family")).alias("browser_family"),
+        _detail_text(_at(d, "$.user_agent.os_family")).alias("os_family"),
+        _json_bool(_at(d, "$.user_agent.mobile")).alias("mobile"),
     )
 
 
