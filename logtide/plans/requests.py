@@ -46,6 +46,9 @@ LONG_MAX = 2**63 - 1
 BUCKET_SECONDS = 86400
 # Segment rows broadcast at most; above it the lookup shuffles on the bucket.
 SEGMENT_BROADCAST_MAX = 2_000_000
+# Up to this many (request, segment) pairs, requests read their segments
+# directly; above it they read dyadic blocks of segments instead.
+FLAT_COVERAGE_MAX = 5_000_000
 
 
 def parse_bound(text: Column) -> tuple[Column, Column]:
@@ -149,7 +152,9 @@ def _blocks(ranges: DataFrame, levels: int) -> DataFrame:
     return cand.where(~parent_inside).select("request_id", "metric", "level", "node")
 
 
-def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
+def answer_range_requests(
+    requests: DataFrame, events: DataFrame, flat_coverage_max: int = FLAT_COVERAGE_MAX
+) -> DataFrame:
     """One row per label and request: ``request_id, status, label, value``.
 
     The per-request aggregate is written once to a table in the session's
@@ -211,19 +216,26 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     # Keys that are null (a null user or domain) never count.
     per_seg = per_seg.where((F.col("kind") == "all") | F.col("key").isNotNull())
 
-    # Roll the per-segment counts up into dyadic blocks of segments, one
-    # aggregation for all levels; a request then reads a few blocks instead
-    # of every segment it covers.
-    levels = _levels(stats["n"])
-    per_block = (
-        per_seg.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-        .withColumn("node", F.expr("shiftright(seg_id - 1, level)"))
-        .groupBy("level", "node", "kind", "key")
-        .agg(F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile"))
-    )
     kind_map = F.create_map(*[x for kv in METRIC_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    covers = _blocks(_request_ranges(ok, seg, small), levels).withColumn("kind", kind_map[F.col("metric")])
-    joined = per_block.join(F.broadcast(covers) if small else covers, ["level", "node", "kind"], "inner")
+    ranges = _request_ranges(ok, seg, small).withColumn("kind", kind_map[F.col("metric")])
+    pairs = ranges.agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("n")).first()["n"] or 0
+    if pairs <= flat_coverage_max:
+        # Few pairs: every request reads each of its segments.
+        covers = ranges.select("request_id", "metric", "kind", F.explode(F.sequence("lo", "hi")).alias("seg_id"))
+        joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_id", "kind"], "inner")
+    else:
+        # Many pairs: roll the segment counts up into dyadic blocks, one
+        # aggregation for all levels, and let each request read at most two
+        # blocks per level instead of every segment it covers.
+        levels = _levels(stats["n"])
+        per_block = (
+            per_seg.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+            .withColumn("node", F.expr("shiftright(seg_id - 1, level)"))
+            .groupBy("level", "node", "kind", "key")
+            .agg(F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile"))
+        )
+        covers = _blocks(ranges, levels).join(ranges.select("request_id", "kind"), "request_id")
+        joined = per_block.join(covers, ["level", "node", "kind"], "inner")
     per_key = materialize(
         joined.groupBy("request_id", "metric", "key").agg(
             F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from builders import EVENT_JSON_SCHEMA
 from pyspark.sql import functions as F
 
 from logtide import jobs
 from logtide.operators import metrics, validate
-from logtide.plans.requests import answer_range_requests
+from logtide.plans.requests import FLAT_COVERAGE_MAX, answer_range_requests
 from logtide.session import new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources.tables import read_table
@@ -75,7 +76,8 @@ def _events(spark):
     return event_source.scan_events_json(spark.createDataFrame(rows, EVENT_JSON_SCHEMA))
 
 
-def test_requests_match_one_query_per_request(spark):
+@pytest.mark.parametrize("flat_coverage_max", [FLAT_COVERAGE_MAX, 0])
+def test_requests_match_one_query_per_request(spark, flat_coverage_max):
     ev = _events(spark)
     reqs = [
         (1, "/users/total/", "10", "30"),
@@ -94,7 +96,7 @@ def test_requests_match_one_query_per_request(spark):
     ]
     df = spark.createDataFrame(reqs, "request_id bigint, route string, start_date string, end_date string")
     got = {}
-    for r in answer_range_requests(df, ev).collect():
+    for r in answer_range_requests(df, ev, flat_coverage_max).collect():
         got.setdefault(r["request_id"], {})[r["label"]] = (r["status"], r["value"])
 
     assert got[1] == {"n_users": ("ok", float(metrics.users_distinct(ev, 10, 30).first()[0]))}
