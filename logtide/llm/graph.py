@@ -42,13 +42,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -
     """
     scores = seeds.select("kind", "node", F.col("seed").alias("score"))
     for step in range(1, rounds + 1):
-        passed = (
-            edges.join(scores.withColumnRenamed("node", "src"), ["kind", "src"])
-            .groupBy("kind", F.col("dst").alias("node"))
-            .agg((damping * F.sum(F.col("weight") * F.col("score"))).alias("score"))
+        passed = edges.join(scores.withColumnRenamed("node", "src"), ["kind", "src"]).select(
+            "kind", F.col("dst").alias("node"), (damping * F.col("weight") * F.col("score")).alias("part")
         )
-        started = seeds.select("kind", "node", ((1 - damping) * F.col("seed")).alias("score"))
-        scores = passed.unionAll(started).groupBy("kind", "node").agg(F.sum("score").alias("score"))
+        started = seeds.select("kind", "node", ((1 - damping) * F.col("seed")).alias("part"))
+        scores = passed.unionAll(started).groupBy("kind", "node").agg(F.sum("part").alias("score"))
         if step % 5 == 0 or step == rounds:
             scores = materialize(scores, "scores")
     return scores
