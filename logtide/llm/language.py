@@ -168,12 +168,13 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     One window per chosen document reaches the driver; ``MAX_SAMPLE`` bounds
     their number over all languages.
     """
-    usable = docs.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out()
-    )
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out()).select("doc_id", "lang")
     languages = docs.where(F.col("lang").isNotNull()).select("lang").distinct().count()
+    chosen = bounded_sample(usable, "doc_id", min(sample_docs, MAX_SAMPLE // max(1, languages)), by="lang")
     rows = (
-        bounded_sample(usable, "doc_id", min(sample_docs, MAX_SAMPLE // max(1, languages)), by="lang")
+        docs.select("doc_id", "text", "lang")
+        .join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
+        .where(F.col("text").rlike(r"\p{L}"))
         .select("doc_id", "lang", excerpt("text", WINDOW).alias("text"))
         .toPandas()
         .sort_values(["doc_id", "lang", "text"])
