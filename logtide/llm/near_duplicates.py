@@ -189,7 +189,6 @@ def candidate_pairs(keyed: DataFrame) -> DataFrame:
         members.join(centers, "sketch")
         .select("text_key", F.explode(F.array("low", "high")).alias("center"))
         .where("text_key != center")
-        .select(F.greatest("text_key", "center").alias("text_key"), F.least("text_key", "center").alias("center"))
         .distinct()
     )
 
