@@ -8,17 +8,33 @@ its words; for all others every text is encoded whole.
 from __future__ import annotations
 
 import os
+import sys
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
-MAX_WORDS = 600_000  # words kept per worker; the memory is emptied when it is full
+MAX_WORDS = 800_000  # words kept per worker; the memory is emptied when it is full
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 SAMPLES = ("", "a", "Ab", "straße", "Été", "ñandú", "ein-zwei", "it's,", "x1y", "(word)", "&&&", "The. End", "end...")
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
+
+
+class _Memory(dict):
+    """Remembers a function's results by argument."""
+
+    def __init__(self, function: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: bytes) -> bytes:
+        value = self[key] = self.function(key)
+        return value
 
 
 class Encoder:
@@ -31,17 +47,19 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocab_size = self.tokenizer.get_vocab_size()
-        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._words: dict[bytes, bytes] = {}
-        self._cores: dict[bytes, bytes] = {}
-        self._direct = self._trims = False
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._latin = {i: byte_level.pre_tokenize_str(chr(i))[0][0] for i in range(0xAA, 0x100)}
+        self._words, self._cores = _Memory(self._word), _Memory(self._core)
+        self._model = self.tokenizer.model
+        self._direct = self._trims = self._lowers = False
         whole = [self._whole(x) for x in SAMPLES]
         joined = self._whole("\n " + "  \t".join(SAMPLES) + "\r\n")
         self.by_word = joined == b"".join(whole)
-        if self.by_word:  # both short cuts are kept only if they change nothing
-            for name in ("_direct", "_trims"):
+        if self.by_word:  # each short cut is kept only if it changes nothing
+            for name in ("_direct", "_trims", "_lowers"):
                 setattr(self, name, True)
-                setattr(self, name, [self._word(x.encode()) for x in SAMPLES] == whole)
+                setattr(self, name, [self.encode(x.encode()) for x in SAMPLES] == whole)
+                self._words.clear()
                 self._cores.clear()
 
     def _whole(self, text: str) -> bytes:
@@ -49,42 +67,31 @@ class Encoder:
 
     def _core(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self._direct and text.isalpha() and max(text) < "Ā":
-            text = text.lower()
-            if not text.isascii():
-                text = self._bytes.pre_tokenize_str(text)[0][0]
-            return _packed([t.id for t in self.tokenizer.model.tokenize(text)])
+        if self._direct and text.isalpha():
+            if text.isascii():
+                return _packed([piece.id for piece in self._model.tokenize(text.lower())])
+            if max(text) < "Ā":
+                return _packed([piece.id for piece in self._model.tokenize(text.lower().translate(self._latin))])
         return self._whole(text)
 
     def _word(self, word: bytes) -> bytes:
         core = word.rstrip(PUNCTUATION) if self._trims and b"<" not in word else word
         if core == word or not core:
             return self._core(word)
-        found = []
-        for part in (core, word[len(core) :]):
-            if part not in self._cores:
-                if len(self._cores) >= MAX_WORDS:
-                    self._cores.clear()
-                self._cores[part] = self._core(part)
-            found.append(self._cores[part])
-        return b"".join(found)
-
-    def encode(self, text: str | None) -> bytes:
-        """All ids of the whole text; a null or empty text has none."""
+        return self._cores[core] + self._cores[word[len(core) :]]
+
+    def encode(self, text: bytes | None) -> bytes:
+        """All ids of the whole UTF-8 text; a null or empty text has none."""
         if not text:
             return b""
         if not self.by_word:
-            return self._whole(text)
-        words, known = text.encode("utf-8", "replace").split(), self._words
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            new = {w: self._word(w) for w in set(words).difference(known)}
-        if len(known) + len(new) > MAX_WORDS:
-            new |= {w: known[w] for w in set(words).intersection(known)}
-            known.clear()
-        known.update(new)
-        return b"".join(map(known.__getitem__, words))
+            return self._whole(text.decode("utf-8", "replace"))
+        for memory in (self._words, self._cores):
+            if len(memory) > MAX_WORDS:
+                memory.clear()
+        if self._lowers and b"<" not in text:  # special tokens keep their case
+            text = text.lower()
+        return b"".join(map(self._words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)

@@ -34,7 +34,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         for batch in batches:
-            sizes = [len(encode(t.as_py())) // 4 + 1 for t in batch["text"]]
+            sizes = [len(encode(t.as_py())) // 4 + 1 for t in batch["text"].cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
