@@ -33,6 +33,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             return names.withColumnRenamed("a", "node")
 
 
+def merge_components(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``node, component`` after adding ``links(a, b)`` to ``components``, of which only the names are linked anew."""
+    if components is None:
+        return connected_components(links)
+    names = components.select("node", "component")
+    for end in ("a", "b"):
+        links = links.join(names.withColumnRenamed("node", end), end, "left").select(
+            F.coalesce("component", end).alias(end), "b" if end == "a" else "a"
+        )
+    renamed = connected_components(links).select("node", F.col("component").alias("after"))
+    known = names.join(renamed.withColumnRenamed("node", "component"), "component", "left").select(
+        "node", F.coalesce("after", "component").alias("component")
+    )
+    new = renamed.join(names.select("node"), "node", "left_anti").select("node", F.col("after").alias("component"))
+    return materialize(known.unionAll(new), "components")
+
+
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
     """Personalised PageRank: ``kind, node, score`` after ``rounds`` steps from ``seeds(kind, node, seed)``.
 

@@ -9,10 +9,12 @@ candidates.  Their similarity is that of the longest common sequence of
 shingles, as a share of all shingles of both; a band around the diagonal holds
 every match that an alignment above the threshold can use.
 
-Copies are taken together first, and the members of a sketch's group are
-compared with two fixed members of it, not with each other, so that the work
-grows with the number of documents however large a group is.  Linked documents
-and those linked to them form one class.
+Copies are taken together first.  The texts that share a sketch are not compared
+all with each other: in each round every text of such a group is compared with a
+few of its members, chosen anew by hash, as far as they are not in one class
+already, until a round finds no new link.  So the work grows with the number of
+documents however large a group is.  Linked documents and those linked to them
+form one class.
 
 Defined results: a document without words is alone in its class; a class is
 named by its smallest document id, null only if it has no other; repeated rows
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.arrays import BASE, groups, hash_words, mix, window_hashes
-from logtide.llm.graph import connected_components
+from logtide.llm.graph import merge_components
 from logtide.llm.phrase_index import TERMS
 from logtide.session import materialize
 
@@ -40,6 +42,7 @@ SIMILARITY = 0.8
 SKETCHES = 20
 LENGTH = 5  # shingles of a sketch
 SHORT = 12  # documents of at most so many shingles also get sketches of one shingle
+CENTERS = 2  # members of a sketch's group that all others are compared with in a later round
 CANDIDATES = 24  # shingles of a document that a sketch is expected to sort
 
 
@@ -117,7 +120,9 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILA
     total = len(a) + len(b)
     if not total or min(len(a), len(b)) < threshold * max(len(a), len(b)):
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
+    common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if len(common) < threshold * (total - len(common)):
+        return 0.0
     band = total * (1 - threshold) / (1 + threshold) + 1  # shingles that may stay unmatched
     near = np.abs(at_a - at_b) <= band
     chain = at_b[near][np.argsort(at_a[near])]
@@ -177,25 +182,41 @@ def _shingle_table(docs: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(keyed: DataFrame) -> DataFrame:
-    """Different pairs ``(text_key, center)``: each text of a sketch's group with the group's two fixed members."""
+def shared_sketches(keyed: DataFrame) -> DataFrame:
+    """``sketch, text_key`` where at least two different texts have the sketch."""
     members = keyed.select("text_key", F.explode("sketches").alias("sketch"))
-    centers = (
-        members.groupBy("sketch")
-        .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-        .where("low < high")
+    groups = members.groupBy("sketch").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    return members.join(groups.where("low < high").select("sketch"), "sketch")
+
+
+def candidate_pairs(shared: DataFrame, components: DataFrame | None, step: int) -> DataFrame:
+    """Different pairs ``(text_key, center)`` of texts that share a sketch and are not in one component yet.
+
+    The first round takes the same center wherever it can, which finds most
+    links with few pairs; later rounds take other centers for every sketch.
+    """
+    if components is None:
+        members = shared.withColumn("component", F.col("text_key"))
+        orders = [F.col("text_key")]
+    else:
+        members = shared.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
+        members = members.withColumn("component", F.coalesce("component", "text_key"))
+        orders = [F.xxhash64(F.lit(step * CENTERS + k), "sketch", "text_key") for k in range(CENTERS)]
+    chosen = [F.min(F.struct(order.alias("place"), "text_key", "component")) for order in orders]
+    centers = members.groupBy("sketch").agg(
+        F.array(*chosen).alias("centers"), F.min("component").alias("low"), F.max("component").alias("high")
     )
+    centers = centers.where("low < high").select("sketch", F.explode(F.array_distinct("centers")).alias("c"))
     return (
         members.join(centers, "sketch")
-        .select("text_key", F.explode(F.array("low", "high")).alias("center"))
-        .where("text_key != center")
+        .where(F.col("component") != F.col("c.component"))
+        .select("text_key", F.col("c.text_key").alias("center"))
         .distinct()
     )
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """The pairs whose aligned similarity reaches ``threshold``, with ``similarity``."""
-    texts = _shingle_table(docs)
+def similar_pairs(texts: DataFrame, pairs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The pairs whose aligned similarity reaches ``threshold``; ``texts`` has ``text_key`` and ``shingles``."""
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,13 +237,27 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, threshold: float = SIMILARI
     )
 
 
+def text_components(docs: DataFrame, keyed: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """``node, component`` for every word sequence (by key) that has a near duplicate."""
+    sketched = keyed.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
+    shared = materialize(shared_sketches(sketched), "shared-sketches")
+    texts = materialize(_shingle_table(docs).join(shared.select("text_key").distinct(), "text_key", "left_semi"), "shingles")
+    components = None
+    step = 0
+    while True:
+        pairs = candidate_pairs(shared, components, step)
+        found = materialize(similar_pairs(texts, pairs, threshold), "similar")
+        if components is not None and found.isEmpty():
+            return components
+        components = merge_components(components, found.select(F.col("text_key").alias("a"), F.col("center").alias("b")))
+        step += 1
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for every document; ``kept`` marks the one that names its class."""
     table = materialize(_sketch_table(docs), "sketches")
     keyed = table.where(F.col("text_key").isNotNull())
-    texts = keyed.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
-    links = similar_pairs(docs, candidate_pairs(texts), threshold)
-    components = connected_components(links.select(F.col("text_key").alias("a"), F.col("center").alias("b")))
+    components = text_components(docs, keyed, threshold)
     named = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     named = named.join(components.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn(
         "component", F.coalesce("component", "text_key")
