@@ -10,8 +10,8 @@ shingles, as a share of all shingles of both; a band around the diagonal holds
 every match that an alignment above the threshold can use.
 
 Copies are taken together first.  The texts that share a sketch are not compared
-all with each other: in each round every text of such a group is compared with a
-few of its members, chosen anew by hash, as far as they are not in one class
+all with each other: in each round every text of such a group is compared with one
+of its members, chosen anew by hash, as far as they are not in one class
 already, until a round finds no new link.  So the work grows with the number of
 documents however large a group is.  Linked documents and those linked to them
 form one class.
@@ -42,7 +42,7 @@ SIMILARITY = 0.8
 SKETCHES = 20
 LENGTH = 5  # shingles of a sketch
 SHORT = 12  # documents of at most so many shingles also get sketches of one shingle
-CENTERS = 2  # members of a sketch's group that all others are compared with in a later round
+CENTERS = 8  # orders that choose centers in a later round; a sketch uses one of them
 CANDIDATES = 24  # shingles of a document that a sketch is expected to sort
 
 
@@ -193,20 +193,21 @@ def candidate_pairs(shared: DataFrame, components: DataFrame | None, step: int)
     """Different pairs ``(text_key, center)`` of texts that share a sketch and are not in one component yet.
 
     The first round takes the same center wherever it can, which finds most
-    links with few pairs; later rounds take other centers for every sketch.
+    links with few pairs; later rounds take others, several for every text.
     """
     if components is None:
         members = shared.withColumn("component", F.col("text_key"))
-        orders = [F.col("text_key")]
+        order = F.col("text_key")
     else:
         members = shared.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
         members = members.withColumn("component", F.coalesce("component", "text_key"))
-        orders = [F.xxhash64(F.lit(step * CENTERS + k), "sketch", "text_key") for k in range(CENTERS)]
-    chosen = [F.min(F.struct(order.alias("place"), "text_key", "component")) for order in orders]
+        order = F.xxhash64(F.lit(step), F.pmod("sketch", F.lit(CENTERS)), "text_key")
     centers = members.groupBy("sketch").agg(
-        F.array(*chosen).alias("centers"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min(F.struct(order.alias("place"), "text_key", "component")).alias("c"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    centers = centers.where("low < high").select("sketch", F.explode(F.array_distinct("centers")).alias("c"))
+    centers = centers.where("low < high").select("sketch", "c")
     return (
         members.join(centers, "sketch")
         .where(F.col("component") != F.col("c.component"))
