@@ -88,7 +88,9 @@ def host_scores(pages: DataFrame) -> DataFrame:
     still = seeds.join(totals.withColumnRenamed("src", "node"), ["kind", "node"], "left_anti")
     edges = both.join(totals, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("total")).alias("weight"))
     edges = materialize(edges.unionAll(still.select("kind", "node", "node", F.lit(1.0))), "host-edges")
-    scores = propagate(edges, seeds, DAMPING, ROUNDS)
+    # what links bring is added to what a host's own pages show, never set against it
+    scores = propagate(edges, seeds, DAMPING, ROUNDS).join(seeds, ["kind", "node"])
+    scores = scores.withColumn("score", F.greatest("score", "seed"))
     return scores.groupBy(F.col("node").alias("host")).agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
