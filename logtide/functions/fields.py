@@ -148,3 +148,8 @@ def path_partitions(path: Column) -> dict[str, Column]:
 def epoch_seconds_double(ts: Column) -> Column:
     """A timestamp as epoch seconds with fractions kept."""
     return F.unix_micros(ts).cast("double") / F.lit(1_000_000.0)
+
+
+def file_path() -> Column:
+    """Path of the file a row was read from, as a listing shows it (``_metadata`` has it URL-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

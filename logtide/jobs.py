@@ -319,14 +319,18 @@ def filter_time_range(spark: SparkSession, data_dir: str, start: int | None = No
 
 def scan_prune_by_stamp(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """Event files kept by name-stamp pruning; without a range, the middle third of the span."""
-    if start is None or end is None:
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    if start is None:
         start, end = _middle_third(spark, data_dir)
     return event_source.prune_by_stamp(read_table(spark, data_dir, "event_json"), start, end)
 
 
 def stamp_pruning_loss(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """In-range events that stamp pruning misses; without a range, the middle third of the span."""
-    if start is None or end is None:
+    if (start is None) != (end is None):
+        raise ValueError("give both start and end, or neither")
+    if start is None:
         start, end = _middle_third(spark, data_dir)
     return event_source.stamp_pruning_loss(read_table(spark, data_dir, "event_json"), start, end)
 

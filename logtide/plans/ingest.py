@@ -413,8 +413,11 @@ def run_ingest(
     if stop_after_files is not None:
         raise IngestStopped(f"run {run_id} stopped after writing {stop_after_files} files")
 
-    ledger_rows.write.mode("append").parquet(store.ledger)
-    written = spark.read.parquet(store.ledger).where(F.col("run_id") == run_id)
+    # A run that starts again after a stop has the same id and replaces its own ledger rows.
+    ledger_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(store.ledger)
+    written = spark.read.parquet(store.ledger).where(F.col("run_id") == run_id).select(
+        F.col("run_id").cast("bigint").alias("run_id"), *LEDGER_COLUMNS[1:]
+    )
     newest = inputs.listing.agg(F.max(F.unix_micros("modified_at")).alias("us")).first()["us"]
     marks = [m for m in (mark, None if newest is None else newest / 1_000_000.0) if m is not None]
     final_date = max(marks) if marks else None

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import base_name
+from logtide.functions.fields import file_path
 
 SENTINEL = "Not available"
 
@@ -68,18 +69,20 @@ def parse_event_lines(lines: DataFrame, value_col: str = "value", file_col: str
     ``user_agent`` the sentinel text, a JSON null, a missing key or a value of
     the wrong JSON type all become null.
     """
-    doc = F.try_parse_json(F.col(value_col))
+    # As the only element of an array, a document cannot be followed by other text.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    doc = F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
     # The one-element inline keeps the filters below from being rewritten
     # into (and repeating) the parse.
     parsed = lines.select(F.col(file_col).alias("file_name"), F.inline(F.array(F.struct(doc.alias("doc")))))
-    parsed = parsed.where(F.schema_of_variant("doc").startswith("OBJECT"))
-    parsed = parsed.withColumn("_ts", _json_number(_at(F.col("doc"), "$.timestamp"))).where(F.col("_ts").isNotNull())
+    timestamp = _json_number(_at(F.col("doc"), "$.timestamp")).try_cast("bigint")
+    parsed = parsed.withColumn("_ts", timestamp).where(F.col("_ts").isNotNull())
     d = F.col("doc")
     return parsed.select(
         "file_name",
         _json_text(_at(d, "$.url")).alias("url"),
         _json_text(_at(d, "$.user_id")).alias("user_id"),
-        F.col("_ts").try_cast("bigint").alias("timestamp"),
+        F.col("_ts").alias("timestamp"),
         _json_number(_at(d, "$.location.latitude")).alias("latitude"),
         _json_number(_at(d, "$.location.longitude")).alias("longitude"),
         _detail_text(_at(d, "$.location.city")).alias("city"),
@@ -118,7 +121,7 @@ def read_event_files(
     if start is not None and end is not None:
         stamp = file_stamp(F.col("_metadata.file_name"))
         df = df.where(stamp.isNull() | stamp.between(start - 1, end + 1))
-    return df.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return df.select(file_path().alias("file_name"), "value")
 
 
 def file_stamp(file_name: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import base_name, epoch_seconds_double, path_partitions, strip_trailing_cr
+from logtide.functions.fields import file_path
 
 LINE_COLUMNS = ("source_file", "line_no", "value")
 
@@ -78,7 +79,7 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str, number_lines: b
     """
     lines = (
         spark.read.text(paths)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value"))
+        .select(file_path().alias("source_file"), F.col("value"))
         .withColumn("value", strip_trailing_cr(F.col("value")))
     )
     if not number_lines:

@@ -12,21 +12,32 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logtide.functions.fields import file_path
 
 LINE_SCHEMA = "source_file string, line_no bigint, value string"
 EVENT_LINE_SCHEMA = "file_name string, value string"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``data_dir`` (``<name>.parquet``) as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of table ``name`` in ``data_dir`` as they appear.
+
+    The table ``<name>.parquet`` may be one file or a folder of part files.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    one_file = bool(files) and files[0].endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet" if one_file else "*.parquet")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
+    return reader.parquet(data_dir if one_file else path)
 
 
 def text_stream(spark: SparkSession, uri: str, glob: str = "*.gz", max_file_age: str = "3650d") -> DataFrame:
-    """Stream text files under ``uri`` as ``source_file, value`` (gzip is read by suffix).
+    """Stream text files under ``uri`` as ``source_file, line_no, value`` (gzip is read by suffix).
+
+    Lines of a stream are not numbered, so ``line_no`` is null.
 
     The default file-age limit is raised so that a backfill of old files is
     not ignored.
@@ -37,7 +48,7 @@ def text_stream(spark: SparkSession, uri: str, glob: str = "*.gz", max_file_age:
         .option("pathGlobFilter", glob)
         .option("maxFileAge", max_file_age)
         .load(uri)
-        .selectExpr("_metadata.file_path AS source_file", "value")
+        .select(file_path().alias("source_file"), F.lit(None).cast("bigint").alias("line_no"), "value")
     )
 
 
