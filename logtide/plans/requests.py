@@ -44,6 +44,7 @@ LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 # Width of the buckets that turn the segment lookup into an equi-join.
 BUCKET_SECONDS = 86400
+LAST_BUCKET = 47_482  # the first day of 2100
 # Segment rows broadcast at most; above it the lookup shuffles on the bucket.
 SEGMENT_BROADCAST_MAX = 2_000_000
 # Up to this many (request, segment) pairs, requests read their segments
@@ -171,8 +172,8 @@ def answer_range_requests(
         F.max(F.col("seg_start")).alias("hi"),
         F.count("*").alias("n"),
     ).first()
-    lo_b = stats["lo"] // BUCKET_SECONDS if stats["lo"] is not None else 0
-    hi_b = stats["hi"] // BUCKET_SECONDS if stats["lo"] is not None else 0
+    # Days before 1970 and after LAST_BUCKET share a bucket, so one far-off bound adds a bounded number of rows.
+    lo_b, hi_b = (min(max((stats[x] if stats["lo"] is not None else 0) // BUCKET_SECONDS, 0), LAST_BUCKET) for x in ("lo", "hi"))
     # Each segment adds one bucket row, plus one per day boundary it spans.
     small = stats["n"] + (hi_b - lo_b + 1) <= SEGMENT_BROADCAST_MAX
 
