@@ -1,13 +1,23 @@
 """Answering a log of metric requests, each over its own time range, in one plan.
 
 Running one query per request would scan the events once per request.
-Instead the bounds of all valid requests cut the time line into disjoint
-segments, and each event falls in exactly one segment (a bucketed range
-join, like the geo lookup).  The events are aggregated once per segment and
-key: per (segment, user), (segment, domain), (segment, browser), (segment,
-OS) and per segment.  A request covers a run of whole segments, so its answer
-combines the aggregated rows of those segments: counts add up, and distinct
-and seen-once counts re-aggregate the per-key counts by request.
+Instead the bounds of all valid requests cut the time line into numbered
+segments, the events are counted once per segment and key, and every answer is
+a sum of a few running totals over those counts:
+
+* Shares add up: a family's events in segments ``lo`` to ``hi`` are its running
+  total at ``hi`` minus the one before ``lo``.
+* Distinct counts do not add up, since a key can occur in many segments.  A key
+  counts once, in its first segment of the range, which is the one whose
+  previous segment ``prev`` with that key lies before ``lo``.  So the answer
+  counts pairs ``(segment, prev)`` with ``segment`` in the range and
+  ``prev < lo``, and keys are no longer needed.  Keys seen once follow from
+  the same kind of pairs with other weights (``_pair_weights``).
+* The pairs are summed into blocks of 1, 2, 4, ... segments.  A range reads at
+  most two blocks a size, and in each the running total over ``prev`` up to ``lo``.
+
+No step has a row per request and user or domain, and equal ranges are
+answered once.
 """
 
 from __future__ import annotations
@@ -30,26 +40,17 @@ ROUTES = {
     "/stats/os/": "os_share",
     "/stats/device/": "device_share",
 }
-# The key each metric groups by; device_share needs only the per-segment totals.
-METRIC_KIND = {
-    "users_distinct": "user",
-    "users_seen_once": "user",
-    "domains_distinct": "domain",
-    "domains_seen_once": "domain",
-    "browser_share": "browser",
-    "os_share": "os",
-    "device_share": "all",
+COUNT_LABELS = {
+    "users_distinct": "n_users",
+    "users_seen_once": "n_users",
+    "domains_distinct": "n_domains",
+    "domains_seen_once": "n_domains",
 }
 LONG_MIN = -(2**63)
-LONG_MAX = 2**63 - 1
-# Width of the buckets that turn the segment lookup into an equi-join.
-BUCKET_SECONDS = 86400
-LAST_BUCKET = 47_482  # the first day of 2100
-# Segment rows broadcast at most; above it the lookup shuffles on the bucket.
-SEGMENT_BROADCAST_MAX = 2_000_000
-# Up to this many (request, segment) pairs, requests read their segments
-# directly; above it they read dyadic blocks of segments instead.
-FLAT_COVERAGE_MAX = 5_000_000
+RANGE = ("metric", "lo", "hi")
+# Where a running total is read: a label's series, a block of segments in it, and a position in the block.
+POINT = ("metric", "label", "level", "node", "pos")
+BLOCK_START = -1
 
 
 def parse_bound(text: Column) -> tuple[Column, Column]:
@@ -78,211 +79,218 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _segments(ok: DataFrame) -> DataFrame:
-    """Disjoint, numbered segments ``[seg_start, seg_end]`` cut at every request bound.
+def running_totals(points: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Add ``before``: the sum of ``weight`` over all rows that sort before this one.
 
-    They cover all of time: segment 1 starts at the smallest long.  The cut
-    points come from the request log (two per request at most), so they are
-    numbered in one ordered task.
+    ``order`` must be unique per row.  The rows are cut into ranges of that
+    order which are summed side by side; only one row per range (at most one
+    per shuffle partition) meets in a single task.
     """
-    cuts = ok.select(F.col("start").alias("b")).unionByName(ok.select(F.try_add(F.col("end"), F.lit(1)).alias("b")))
-    cuts = cuts.where(F.col("b").isNotNull()).unionByName(ok.sparkSession.range(1).select(F.lit(LONG_MIN).alias("b")))
-    cuts = cuts.distinct()
-    order = Window.orderBy("b")
-    return cuts.select(
-        F.row_number().over(order).cast("bigint").alias("seg_id"),
-        F.col("b").alias("seg_start"),
-        F.coalesce(F.lead("b").over(order) - 1, F.lit(LONG_MAX)).alias("seg_end"),
-        F.count("*").over(Window.partitionBy()).alias("n_seg"),
+    ranged = points.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = materialize(ranged, "request-totals")
+    sums = ranged.groupBy("part").agg(F.sum("weight").alias("part_weight"))
+    earlier = F.sum("part_weight").over(Window.orderBy("part")) - F.col("part_weight")
+    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.join(F.broadcast(sums.select("part", earlier.alias("earlier"))), "part")
+        .withColumn("before", F.col("earlier") + F.sum("weight").over(inside) - F.col("weight"))
+        .drop("part", "earlier")
     )
 
 
-def _request_ranges(ok: DataFrame, seg: DataFrame, broadcast: bool = True) -> DataFrame:
-    """``request_id, metric, lo, hi``: the first and last segment inside each request's range.
+def _number_segments(ok: DataFrame, events: DataFrame) -> DataFrame:
+    """``point, seg_id`` for every request bound and every distinct event time.
 
-    A request's bounds are cut points, so its first segment starts at
-    ``start`` and its last one ends at ``end``: both are found with
-    equi-joins.  An open bound takes the first or last segment.
+    A segment starts at each request's start and after each request's end;
+    segment 1 starts at the smallest long.  An instant's segment is the number
+    of such cuts up to it.
     """
-    first = seg.select(F.col("seg_start").alias("start"), F.col("seg_id").alias("lo_id"))
-    after = seg.select((F.col("seg_start")).alias("_after"), (F.col("seg_id") - 1).alias("hi_id"))
-    total = seg.where(F.col("seg_id") == 1).select(F.col("seg_id").alias("_one"), "n_seg")
-    r = ok.withColumn("_after", F.try_add(F.col("end"), F.lit(1))).withColumn("_one", F.lit(1).cast("bigint"))
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if broadcast else df
-
-    r = r.join(side(first), "start", "left").join(side(after), "_after", "left")
-    r = r.join(F.broadcast(total), "_one", "inner")
-    return r.select(
+    cuts = ok.select(F.explode(F.array("start", F.try_add(F.col("end"), F.lit(1)), F.lit(LONG_MIN))).alias("point"))
+    points = cuts.where("point IS NOT NULL").select("point", F.lit(1).cast("bigint").alias("weight"))
+    points = points.unionByName(events.select(F.col("timestamp").alias("point"), F.lit(0).cast("bigint").alias("weight")))
+    points = points.groupBy("point").agg(F.max("weight").alias("weight"))
+    return running_totals(points, ("point",)).select("point", (F.col("before") + F.col("weight")).alias("seg_id"))
+
+
+def _request_ranges(ok: DataFrame, segments: DataFrame, n_seg: int) -> DataFrame:
+    """``request_id, metric, lo, hi``: the first and last segment inside each request's range."""
+    first = segments.select(F.col("point").alias("start"), F.col("seg_id").alias("first_id"))
+    after = segments.select(F.col("point").alias("after"), F.col("seg_id").alias("after_id"))
+    found = ok.withColumn("after", F.try_add(F.col("end"), F.lit(1))).join(first, "start", "left").join(after, "after", "left")
+    return found.select(
         "request_id",
         "metric",
-        F.coalesce(F.col("lo_id"), F.lit(1).cast("bigint")).alias("lo"),
-        F.coalesce(F.col("hi_id"), F.col("n_seg")).alias("hi"),
+        F.coalesce("first_id", F.lit(1)).cast("bigint").alias("lo"),
+        F.coalesce(F.col("after_id") - 1, F.lit(n_seg)).cast("bigint").alias("hi"),
+    )
+
+
+def _count_per_segment(events: DataFrame, segments: DataFrame) -> DataFrame:
+    """``kind, key, seg_id, n, n_mobile, n_not_mobile`` for users, domains, browsers, systems and all events."""
+    placed = events.join(segments, events["timestamp"] == segments["point"])
+    keys = [F.col(c) for c in ("user_id", "domain", "browser_family", "os_family")]
+    seg = F.col("seg_id")
+    counted = placed.groupingSets([[seg, k] for k in keys] + [[seg]], seg, *keys).agg(
+        F.grouping_id(seg, *keys).alias("gid"),
+        F.count("*").alias("n"),
+        F.count_if(F.col("mobile")).alias("n_mobile"),
+        F.count_if(~F.col("mobile")).alias("n_not_mobile"),
     )
+    kinds = {7: "users", 11: "domains", 13: "browser_share", 14: "os_share", 15: "device_share"}
+    kind = F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv])[F.col("gid")]
+    counted = counted.select(kind.alias("kind"), F.coalesce(*keys).alias("key"), "seg_id", "n", "n_mobile", "n_not_mobile")
+    # Events without a user or domain count for neither.
+    return counted.where((F.col("kind") == "device_share") | F.col("key").isNotNull())
 
 
-def _levels(n_seg: int) -> int:
-    """Levels of the dyadic blocks over ``n_seg`` segments: block sizes 1, 2, 4, ... up to all of them."""
-    return max(1, (max(n_seg, 1) - 1).bit_length() + 1)
+def _pair_weights(per_seg: DataFrame) -> DataFrame:
+    """``metric, seg_id, prev, weight``: what the pairs of segments with the same key add to each count.
 
+    For a key's row in a segment let ``n`` be its events there, ``p`` the
+    previous segment with the key, ``p2`` the one before and ``np`` the events
+    in ``p`` (0 where there is none).  In a range that starts at ``lo``, a key is
 
-def _blocks(ranges: DataFrame, levels: int) -> DataFrame:
-    """The dyadic blocks that tile each request's run of segments: at most two per level.
+    * present, if ``p < lo`` holds for one of its rows;
+    * seen more than once, if that row has ``n >= 2``, or if it has one event
+      and another row follows, which then has ``np = 1`` and ``p2 < lo <= p``.
 
-    Block ``(level, node)`` holds segments ``node * 2**level + 1`` to
-    ``(node + 1) * 2**level``.  A block is used when it lies inside the range
-    and its parent does not; only the first and last inside block of a level
-    can qualify, so every request yields at most ``2 * levels`` blocks.
+    As ``p2 < p``, the last condition is ``p2 < lo`` minus ``p < lo``, so every
+    term compares one earlier segment with ``lo``.
     """
-    size = F.expr("shiftleft(1L, level)")
-    first = F.floor((F.col("lo") - 1 + size - 1) / size).cast("bigint")
-    last = (F.floor(F.col("hi") / size) - 1).cast("bigint")
-    up = F.expr("shiftleft(1L, level + 1)")
-    p_first = F.floor((F.col("lo") - 1 + up - 1) / up).cast("bigint")
-    p_last = (F.floor(F.col("hi") / up) - 1).cast("bigint")
-    rows = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-    rows = rows.select("request_id", "metric", "level", first.alias("first"), last.alias("last"),
-                       p_first.alias("p_first"), p_last.alias("p_last"))
-    cand = rows.where(F.col("first") <= F.col("last")).select(
-        "request_id", "metric", "level", "p_first", "p_last",
-        F.explode(F.array_distinct(F.array("first", "last"))).alias("node"),
+    by_key = Window.partitionBy("kind", "key").orderBy("seg_id")
+    rows = per_seg.where(F.col("kind").isin("users", "domains")).select(
+        "kind",
+        "seg_id",
+        F.lag("seg_id", 1, 0).over(by_key).alias("p"),
+        F.lag("seg_id", 2, 0).over(by_key).alias("p2"),
+        (F.col("n") == 1).cast("bigint").alias("single"),
+        (F.lag("n", 1, 0).over(by_key) == 1).cast("bigint").alias("after_single"),
     )
-    parent = F.shiftright(F.col("node"), 1)
-    parent_inside = (F.col("level") < levels - 1) & parent.between(F.col("p_first"), F.col("p_last"))
-    return cand.where(~parent_inside).select("request_id", "metric", "level", "node")
-
 
-def answer_range_requests(
-    requests: DataFrame, events: DataFrame, flat_coverage_max: int = FLAT_COVERAGE_MAX
-) -> DataFrame:
-    """One row per label and request: ``request_id, status, label, value``.
+    def term(suffix: str, prev: str, weight: Column) -> Column:
+        return F.struct(F.concat("kind", F.lit(suffix)).alias("metric"), F.col(prev).alias("prev"), weight.alias("weight"))
 
-    The per-request aggregate is written once to a table in the session's
-    checkpoint folder, and every kind of answer reads it.
-    """
-    req = parse_requests(requests)
-    ok = req.where(F.col("status") == "ok")
-    seg = materialize(_segments(ok), "request-segments")
-
-    # Bucket every segment over the days it spans, clamped to the finite cut
-    # points so that the two open-ended segments take a single bucket each.
-    stats = seg.agg(
-        F.min(F.when(F.col("seg_id") > 1, F.col("seg_start"))).alias("lo"),
-        F.max(F.col("seg_start")).alias("hi"),
-        F.count("*").alias("n"),
-    ).first()
-    # Days before 1970 and after LAST_BUCKET share a bucket, so one far-off bound adds a bounded number of rows.
-    lo_b, hi_b = (min(max((stats[x] if stats["lo"] is not None else 0) // BUCKET_SECONDS, 0), LAST_BUCKET) for x in ("lo", "hi"))
-    # Each segment adds one bucket row, plus one per day boundary it spans.
-    small = stats["n"] + (hi_b - lo_b + 1) <= SEGMENT_BROADCAST_MAX
+    terms = F.array(
+        term("_distinct", "p", F.lit(1).cast("bigint")),
+        term("_seen_once", "p", F.col("single") + F.col("after_single")),
+        term("_seen_once", "p2", -F.col("after_single")),
+    )
+    rows = rows.select("seg_id", F.explode(terms).alias("t")).select("t.metric", "seg_id", "t.prev", "t.weight")
+    return rows.groupBy("metric", "seg_id", "prev").agg(F.sum("weight").alias("weight")).where("weight <> 0")
 
-    def bucket(c: Column) -> Column:
-        return F.least(F.greatest(F.floor(c / F.lit(BUCKET_SECONDS)), F.lit(lo_b)), F.lit(hi_b)).cast("bigint")
 
-    seg_b = seg.withColumn("bucket", F.explode(F.sequence(bucket(F.col("seg_start")), bucket(F.col("seg_end")))))
-    ev = events.where(F.col("timestamp").isNotNull()).select(
-        "timestamp",
-        "user_id",
-        url_domain(F.col("url")).alias("domain"),
-        F.coalesce(F.col("browser_family"), F.lit(SENTINEL)).alias("browser_family"),
-        F.coalesce(F.col("os_family"), F.lit(SENTINEL)).alias("os_family"),
-        "mobile",
+def _count_points(pairs: DataFrame, levels: int) -> DataFrame:
+    """The pairs summed into blocks: block ``(level, node)`` holds segments ``node * 2**level + 1`` and following."""
+    return pairs.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).select(
+        "metric", F.lit("").alias("label"), "level", F.expr("shiftright(seg_id - 1, level)").alias("node"),
+        F.col("prev").alias("pos"), "weight",
     )
-    right = F.broadcast(seg_b) if small else seg_b
-    cond = (bucket(ev["timestamp"]) == right["bucket"]) & ev["timestamp"].between(right["seg_start"], right["seg_end"])
-    placed = ev.join(right, cond, "inner").select("seg_id", "user_id", "domain", "browser_family", "os_family", "mobile")
 
-    keys = [F.col(c) for c in ("user_id", "domain", "browser_family", "os_family")]
-    per_seg = placed.groupingSets(
-        [[F.col("seg_id"), k] for k in keys] + [[F.col("seg_id")]], F.col("seg_id"), *keys
-    ).agg(
-        F.grouping_id(F.col("seg_id"), *keys).alias("gid"),
-        F.count("*").alias("n"),
-        F.count_if(F.col("mobile")).alias("n_mobile"),
-        F.count_if(~F.col("mobile")).alias("n_not_mobile"),
+
+def _count_reads(ranges: DataFrame, levels: int) -> DataFrame:
+    """Signed reads of running totals that sum to each range's count.
+
+    The blocks up to ``hi`` are the set bits of ``hi``; those up to ``lo - 1``
+    are taken off again.
+    """
+    ends = F.array(
+        F.struct(F.col("hi").alias("upto"), F.lit(1).alias("sign")),
+        F.struct((F.col("lo") - 1).alias("upto"), F.lit(-1).alias("sign")),
     )
-    gid_kind = F.create_map(
-        F.lit(7), F.lit("user"), F.lit(11), F.lit("domain"), F.lit(13), F.lit("browser"), F.lit(14), F.lit("os"),
-        F.lit(15), F.lit("all"),
+    rows = ranges.select(*RANGE, F.explode(ends).alias("e"))
+    rows = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    rows = rows.withColumn("n_blocks", F.expr("shiftright(e.upto, level)")).where("n_blocks % 2 = 1")
+    reads = F.array(
+        F.struct(F.col("lo").alias("pos"), F.col("e.sign").alias("sign")),
+        F.struct(F.lit(BLOCK_START).cast("bigint").alias("pos"), (-F.col("e.sign")).alias("sign")),
     )
-    per_seg = per_seg.select(
-        "seg_id",
-        gid_kind[F.col("gid")].alias("kind"),
-        F.coalesce("user_id", "domain", "browser_family", "os_family").alias("key"),
-        "n",
-        "n_mobile",
-        "n_not_mobile",
+    rows = rows.select(*RANGE, "level", (F.col("n_blocks") - 1).alias("node"), F.explode(reads).alias("r"))
+    return rows.select(*RANGE, F.lit("").alias("label"), "level", "node", "r.pos", "r.sign")
+
+
+def _share_points(per_seg: DataFrame) -> DataFrame:
+    """Events per family and segment; for devices per answer and in total."""
+    devices = F.array(*[
+        F.struct(F.lit(name).alias("label"), F.col(c).alias("weight"))
+        for name, c in (("mobile", "n_mobile"), ("not_mobile", "n_not_mobile"), ("all", "n"))
+    ])
+    family = F.array(F.struct(F.col("key").alias("label"), F.col("n").alias("weight")))
+    rows = per_seg.where(F.col("kind").isin("browser_share", "os_share", "device_share")).select(
+        "kind", "seg_id", F.explode(F.when(F.col("kind") == "device_share", devices).otherwise(family)).alias("x")
     )
-    # Keys that are null (a null user or domain) never count.
-    per_seg = per_seg.where((F.col("kind") == "all") | F.col("key").isNotNull())
-
-    kind_map = F.create_map(*[x for kv in METRIC_KIND.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    ranges = _request_ranges(ok, seg, small).withColumn("kind", kind_map[F.col("metric")])
-    pairs = ranges.agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("n")).first()["n"] or 0
-    if pairs <= flat_coverage_max:
-        # Few pairs: every request reads each of its segments.
-        covers = ranges.select("request_id", "metric", "kind", F.explode(F.sequence("lo", "hi")).alias("seg_id"))
-        joined = per_seg.join(F.broadcast(covers) if small else covers, ["seg_id", "kind"], "inner")
-    else:
-        # Many pairs: roll the segment counts up into dyadic blocks, one
-        # aggregation for all levels, and let each request read at most two
-        # blocks per level instead of every segment it covers.
-        levels = _levels(stats["n"])
-        per_block = (
-            per_seg.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-            .withColumn("node", F.expr("shiftright(seg_id - 1, level)"))
-            .groupBy("level", "node", "kind", "key")
-            .agg(F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile"))
-        )
-        covers = _blocks(ranges, levels).join(ranges.select("request_id", "kind"), "request_id")
-        joined = per_block.join(covers, ["level", "node", "kind"], "inner")
-    per_key = materialize(
-        joined.groupBy("request_id", "metric", "key").agg(
-            F.sum("n").alias("n"), F.sum("n_mobile").alias("n_mobile"), F.sum("n_not_mobile").alias("n_not_mobile")
-        ),
-        "request-keys",
+    return rows.select(
+        F.col("kind").alias("metric"), "x.label", F.lit(0).alias("level"), F.lit(0).cast("bigint").alias("node"),
+        F.col("seg_id").alias("pos"), "x.weight",
     )
 
-    counts = per_key.where(F.col("metric").isin("users_distinct", "users_seen_once", "domains_distinct", "domains_seen_once"))
-    count_vals = counts.groupBy("request_id", "metric").agg(
-        F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
+
+def _share_reads(ranges: DataFrame, points: DataFrame) -> DataFrame:
+    """Two reads per range and label: the running total after ``hi`` and the one before ``lo``."""
+    reads = F.array(
+        F.struct((F.col("hi") + 1).alias("pos"), F.lit(1).alias("sign")),
+        F.struct(F.col("lo").alias("pos"), F.lit(-1).alias("sign")),
     )
-    is_once = F.col("metric").endswith("_seen_once")
-    label = F.when(F.col("metric").startswith("users"), F.lit("n_users")).otherwise(F.lit("n_domains"))
-    count_req = ok.where(F.col("metric").isin("users_distinct", "users_seen_once", "domains_distinct", "domains_seen_once"))
-    count_rows = count_req.join(count_vals, ["request_id", "metric"], "left").select(
-        "request_id",
-        label.alias("label"),
-        F.coalesce(F.when(is_once, F.col("once")).otherwise(F.col("distinct")), F.lit(0)).cast("double").alias("value"),
+    rows = ranges.join(points.select("metric", "label", "level", "node").distinct(), "metric")
+    return rows.select(*RANGE, "label", "level", "node", F.explode(reads).alias("r")).select(
+        *RANGE, "label", "level", "node", "r.pos", "r.sign"
     )
 
-    fam = per_key.where(F.col("metric").isin("browser_share", "os_share"))
-    share = F.col("n") * F.lit(100.0) / F.sum("n").over(Window.partitionBy("request_id"))
-    fam_rows = fam.select("request_id", F.col("key").alias("label"), share.alias("value"))
-    fam_req = ok.where(F.col("metric").isin("browser_share", "os_share")).select("request_id")
-    empty_fam = fam_req.join(fam.select("request_id").distinct(), "request_id", "left_anti").select(
-        "request_id", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("value")
+
+def _range_values(ranges: DataFrame, per_seg: DataFrame, levels: int) -> DataFrame:
+    """``metric, lo, hi, label, value`` of every distinct range; a share without events has no row."""
+    is_count = F.col("metric").isin(*COUNT_LABELS)
+    shares = _share_points(per_seg)
+    reads = _count_reads(ranges.where(is_count), levels).unionByName(_share_reads(ranges.where(~is_count), shares))
+    points = _count_points(_pair_weights(per_seg), levels).unionByName(shares)
+    points = points.unionByName(reads.select(*POINT, F.lit(0).cast("bigint").alias("weight")))
+    totals = running_totals(points.groupBy(*POINT).agg(F.sum("weight").alias("weight")), POINT)
+    found = reads.join(totals, list(POINT)).groupBy(*RANGE, "label").agg(F.sum(F.col("sign") * F.col("before")).alias("n"))
+
+    labels = F.create_map(*[F.lit(x) for kv in COUNT_LABELS.items() for x in kv])
+    counts = found.where(is_count).select(*RANGE, labels[F.col("metric")].alias("label"), F.col("n").cast("double").alias("value"))
+
+    families = found.where(F.col("metric").isin("browser_share", "os_share") & (F.col("n") > 0))
+    share = F.col("n") * F.lit(100.0) / F.sum("n").over(Window.partitionBy(*RANGE))
+    families = families.select(*RANGE, "label", share.alias("value"))
+
+    def devices(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("label") == name, F.col("n"))), F.lit(0))
+
+    # Ranges come from the requests, so that devices have their two rows even without any event.
+    asked = ranges.where(F.col("metric") == "device_share")
+    device = asked.join(found, list(RANGE), "left").groupBy(*RANGE).agg(
+        devices("mobile").alias("n_mobile"), devices("not_mobile").alias("n_not_mobile"), devices("all").alias("n")
     )
+    mobile, not_mobile = device_pcts(F.col("n_mobile"), F.col("n_not_mobile"), F.col("n"))
+    pcts = F.create_map(F.lit("mobile"), mobile, F.lit("not_mobile"), not_mobile)
+    return counts.unionByName(families).unionByName(device.select(*RANGE, F.explode(pcts).alias("label", "value")))
 
-    dev = per_key.where(F.col("metric") == "device_share")
-    dev_req = ok.where(F.col("metric") == "device_share").select("request_id")
-    dev_tot = dev_req.join(dev, "request_id", "left")
-    mobile, not_mobile = device_pcts(F.col("n_mobile"), F.col("n_not_mobile"), F.coalesce(F.col("n"), F.lit(0)))
-    dev_rows = dev_tot.select(
-        "request_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("mobile").alias("label"), mobile.alias("value")),
-                F.struct(F.lit("not_mobile").alias("label"), not_mobile.alias("value")),
-            )
-        ).alias("r"),
-    ).select("request_id", "r.label", "r.value")
-
-    answers = count_rows.unionByName(fam_rows).unionByName(empty_fam).unionByName(dev_rows).withColumn(
-        "status", F.lit("ok")
+
+def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per label and request: ``request_id, status, label, value``.
+
+    A request that is not ``ok``, and a browser or system share without events,
+    has one row with a null label and value.
+    """
+    parsed = parse_requests(requests)
+    ok = parsed.where(F.col("status") == "ok")
+    narrow = events.where(F.col("timestamp").isNotNull()).select(
+        "timestamp",
+        "user_id",
+        url_domain(F.col("url")).alias("domain"),
+        F.coalesce(F.col("browser_family"), F.lit(SENTINEL)).alias("browser_family"),
+        F.coalesce(F.col("os_family"), F.lit(SENTINEL)).alias("os_family"),
+        "mobile",
     )
-    bad = req.where(F.col("status") != "ok").select(
+    narrow = materialize(narrow, "request-events")
+    segments = materialize(_number_segments(ok, narrow), "request-segments")
+    n_seg = segments.agg(F.max("seg_id")).first()[0] or 1
+    asked = materialize(_request_ranges(ok, segments, n_seg), "request-ranges")
+    per_seg = materialize(_count_per_segment(narrow, segments), "request-counts")
+
+    values = _range_values(asked.select(*RANGE).distinct(), per_seg, n_seg.bit_length())
+    answers = asked.join(values, list(RANGE), "left").select("request_id", F.lit("ok").alias("status"), "label", "value")
+    bad = parsed.where(F.col("status") != "ok").select(
         "request_id", "status", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("value")
     )
-    return answers.select("request_id", "status", "label", "value").unionByName(bad)
+    return answers.unionByName(bad)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from collections import Counter
 
-import pytest
 from builders import EVENT_JSON_SCHEMA
 from pyspark.sql import functions as F
 
 from logtide import jobs
 from logtide.operators import metrics, validate
-from logtide.plans.requests import FLAT_COVERAGE_MAX, answer_range_requests
+from logtide.plans.requests import answer_range_requests
 from logtide.session import new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources.tables import read_table
@@ -76,8 +77,7 @@ def _events(spark):
     return event_source.scan_events_json(spark.createDataFrame(rows, EVENT_JSON_SCHEMA))
 
 
-@pytest.mark.parametrize("flat_coverage_max", [FLAT_COVERAGE_MAX, 0])
-def test_requests_match_one_query_per_request(spark, flat_coverage_max):
+def test_requests_match_one_query_per_request(spark):
     ev = _events(spark)
     reqs = [
         (1, "/users/total/", "10", "30"),
@@ -96,7 +96,7 @@ def test_requests_match_one_query_per_request(spark, flat_coverage_max):
     ]
     df = spark.createDataFrame(reqs, "request_id bigint, route string, start_date string, end_date string")
     got = {}
-    for r in answer_range_requests(df, ev, flat_coverage_max).collect():
+    for r in answer_range_requests(df, ev).collect():
         got.setdefault(r["request_id"], {})[r["label"]] = (r["status"], r["value"])
 
     assert got[1] == {"n_users": ("ok", float(metrics.users_distinct(ev, 10, 30).first()[0]))}
@@ -116,25 +116,34 @@ def test_requests_match_one_query_per_request(spark, flat_coverage_max):
     assert got[13] == {"n_users": ("ok", float(metrics.users_seen_once(ev).first()[0]))}
 
 
-def test_dyadic_blocks_tile_each_range_exactly_once(spark):
-    import random
-
-    from logtide.plans.requests import _blocks, _levels
-
+def test_counts_of_random_ranges_match_a_plain_count(spark):
+    # Made-up events: few users over few instants, so that keys recur within and across segments.
     rnd = random.Random(3)
-    n_seg = 37
-    ranges = [(i, "users_distinct", lo, hi) for i, (lo, hi) in enumerate(
-        sorted((rnd.randint(1, n_seg), rnd.randint(1, n_seg))) for _ in range(60)
-    )] + [(100, "users_distinct", 1, n_seg), (101, "users_distinct", 5, 5)]
-    df = spark.createDataFrame(ranges, "request_id bigint, metric string, lo bigint, hi bigint")
-    levels = _levels(n_seg)
-    got = {}
-    for r in _blocks(df, levels).collect():
-        size = 1 << r["level"]
-        got.setdefault(r["request_id"], []).extend(range(r["node"] * size + 1, (r["node"] + 1) * size + 1))
-    for request_id, _, lo, hi in ranges:
-        assert sorted(got[request_id]) == list(range(lo, hi + 1))
-    counts = {}
-    for r in _blocks(df, levels).collect():
-        counts[r["request_id"]] = counts.get(r["request_id"], 0) + 1
-    assert max(counts.values()) <= 2 * levels
+    rows = [(rnd.randint(0, 60), rnd.choice("abcdefgh"), rnd.choice([None, "H1", "H2", "H3"])) for _ in range(70)]
+    events = spark.createDataFrame(rows, "timestamp long, user_id string, host string").selectExpr(
+        "timestamp", "user_id", "concat('https://', host, '/p') url", "'B' browser_family", "'O' os_family", "true mobile"
+    )
+    routes = {"/users/total/": (1, False), "/users/unique/": (1, True), "/domains/total/": (2, False), "/domains/unique/": (2, True)}
+    asked, want = [], {}
+    for i in range(240):
+        lo, hi = sorted((rnd.randint(-5, 65), rnd.randint(-5, 65)))
+        route = rnd.choice(list(routes))
+        column, once = routes[route]
+        seen = Counter(r[column] for r in rows if lo <= r[0] <= hi and r[column] is not None)
+        want[i] = float(sum(n == 1 for n in seen.values()) if once else len(seen))
+        asked.append((i, route, str(lo), str(hi)))
+    requests = spark.createDataFrame(asked, "request_id long, route string, start_date string, end_date string")
+    got = {r["request_id"]: r["value"] for r in answer_range_requests(requests, events).collect()}
+    assert got == want
+
+
+def test_requests_without_events_and_events_without_requests(spark):
+    requests = spark.createDataFrame(
+        [(i, route, None, None) for i, route in enumerate(["/users/unique/", "/stats/os/", "/stats/device/"])],
+        "request_id long, route string, start_date string, end_date string",
+    )
+    none = answer_range_requests(requests, _events(spark).limit(0))
+    assert _rows(none.select("request_id", "label", "value")) == [
+        (0, "n_users", 0.0), (1, None, None), (2, "mobile", None), (2, "not_mobile", None)
+    ]
+    assert answer_range_requests(requests.limit(0), _events(spark)).count() == 0
