@@ -10,6 +10,8 @@ wrote.  Range parameters are epoch seconds; a missing bound is unbounded.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ from logtide.plans import requests as request_plan
 from logtide.plans import state as state_ops
 from logtide.plans.ingest import (
     IngestInputs,
-    IngestStopped,
     IngestStore,
     latest_ledger,
     read_published_table,
     run_ingest,
+    write_events,
 )
 from logtide.session import new_work_dir
 from logtide.sources import events as event_source
@@ -242,20 +244,17 @@ def ingest_backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A run stopped between its write and its commit, then started again on the same store.
+    """A run that stops after publishing part of its files, then a whole run on the same store.
 
-    The first attempt publishes part of its files and stops before saving
-    the ledger and state; the second resumes from the saved state, replaces
-    the partial output and commits.  The published events equal one
-    uninterrupted run.
+    The first attempt records nothing; the second starts from the saved
+    state, replaces the partial output and completes.  The published events
+    equal one uninterrupted run.
     """
     store = IngestStore(new_work_dir(spark, "restart"))
     inputs = _inputs(spark, data_dir)
-    n_new = state_ops.files_since_mark(inputs.listing, state_ops.current_mark(inputs.state)).count()
-    try:
-        run_ingest(spark, inputs, store, mode="incremental", stop_after_files=max(1, n_new // 2))
-    except IngestStopped:
-        pass
+    middle = inputs.listing.agg(F.percentile_approx(F.unix_micros("modified_at"), 0.5)).first()[0]
+    earlier = inputs.listing.where(F.unix_micros("modified_at") <= F.lit(middle))
+    write_events(spark, replace(inputs, listing=earlier), store)
     run_ingest(spark, inputs, store, mode="incremental")
     return _published(spark, store)
 

@@ -10,8 +10,8 @@ The rule table is a small dimension, so it is read once (after a size
 check) and compiled into one ``CASE WHEN agent RLIKE ...`` expression per
 dimension.  The patterns are literals, so each task compiles them once and
 the classification runs per row inside generated code, with no join and no
-shuffle.  A rule table larger than ``max_inline_rules`` is instead joined to
-the distinct agents.
+shuffle.  A rule table larger than ``max_rules`` is refused, since every agent
+would have to be matched with every rule.
 """
 
 from __future__ import annotations
@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = ("browser", "os", "mobile")
 OTHER = "Other"
-DEFAULT_MAX_INLINE_RULES = 2000
+DEFAULT_MAX_RULES = 2000
 
 AGENT_COLUMNS = ("browser_family", "os_family", "mobile")
 
 
 @dataclass(frozen=True)
 class AgentRules:
-    """Rules per dimension in priority order, or the rule table itself when too large to inline."""
+    """``(pattern, result)`` rules per dimension in priority order."""
 
-    ordered: dict[str, list[tuple[str, str]]] | None
-    table: DataFrame | None = None
+    ordered: dict[str, list[tuple[str, str]]]
 
 
 def _dedupe(rules: DataFrame) -> DataFrame:
@@ -41,11 +40,11 @@ def _dedupe(rules: DataFrame) -> DataFrame:
     return rules.select("dimension", "priority", "pattern", "result").dropDuplicates(["dimension", "priority"])
 
 
-def load_rules(rules: DataFrame, max_inline_rules: int = DEFAULT_MAX_INLINE_RULES) -> AgentRules:
-    table = _dedupe(rules)
-    head = table.limit(max_inline_rules + 1).collect()
-    if len(head) > max_inline_rules:
-        return AgentRules(ordered=None, table=table)
+def load_rules(rules: DataFrame, max_rules: int = DEFAULT_MAX_RULES) -> AgentRules:
+    """Read the rule table; raises ``ValueError`` if it has more than ``max_rules`` rules."""
+    head = _dedupe(rules).limit(max_rules + 1).collect()
+    if len(head) > max_rules:
+        raise ValueError(f"the agent rule table has more than {max_rules} rules; merge patterns or raise max_rules")
     ordered: dict[str, list[tuple[str, str]]] = {d: [] for d in DIMENSIONS}
     for r in sorted(head, key=lambda r: (r["dimension"], r["priority"])):
         if r["dimension"] in ordered:
@@ -65,8 +64,6 @@ def _first_match(agent: Column, rules: list[tuple[str, str]], default: Column) -
 
 def classify(agent: Column, rules: AgentRules) -> dict[str, Column]:
     """Column expressions for ``browser_family``, ``os_family`` and ``mobile`` of ``agent``."""
-    if rules.ordered is None:
-        raise ValueError("rule table too large to inline; use classify_agents")
     o = rules.ordered
     browser = _first_match(agent, o["browser"], F.lit(OTHER))
     os_family = _first_match(agent, o["os"], F.lit(OTHER))
@@ -74,42 +71,14 @@ def classify(agent: Column, rules: AgentRules) -> dict[str, Column]:
     return {"browser_family": browser, "os_family": os_family, "mobile": mobile}
 
 
-def _classify_by_join(agents: DataFrame, table: DataFrame) -> DataFrame:
-    """Join distinct agents to the rules on a regex match; lowest priority per dimension wins."""
-    matches = agents.join(table, F.expr("agent rlike pattern"), "inner")
-    best = matches.groupBy("agent").pivot("dimension", list(DIMENSIONS)).agg(
-        F.min_by("result", "priority")
-    )
-    return agents.join(best, "agent", "left").select(
-        "agent",
-        F.coalesce(F.col("browser"), F.lit(OTHER)).alias("browser_family"),
-        F.coalesce(F.col("os"), F.lit(OTHER)).alias("os_family"),
-        F.coalesce(F.col("mobile") == F.lit("true"), F.lit(False)).alias("mobile"),
-    )
-
-
 def classify_agents(agents: DataFrame, rules: AgentRules, agent_col: str = "agent") -> DataFrame:
     """Classify a table of distinct agents; returns ``agent_col`` and the three results."""
-    a = agents.select(F.col(agent_col).alias("agent"))
-    if rules.ordered is not None:
-        cls = classify(F.col("agent"), rules)
-        out = a.select("agent", *[c.alias(n) for n, c in cls.items()])
-    else:
-        out = _classify_by_join(a, rules.table)
-    return out.withColumnRenamed("agent", agent_col)
+    return with_agent_details(agents.select(agent_col), rules, agent_col)
 
 
 def with_agent_details(rows: DataFrame, rules: AgentRules, agent_col: str = "user_agent") -> DataFrame:
-    """Add the three agent results to every row.
-
-    With inlined rules this is a narrow projection.  Otherwise the distinct
-    agents are classified once and joined back on the agent text.
-    """
-    if rules.ordered is not None:
-        return rows.withColumns(classify(F.col(agent_col), rules))
-    distinct = rows.select(F.col(agent_col).alias("agent")).distinct()
-    classified = classify_agents(distinct, rules)
-    return rows.join(classified, rows[agent_col].eqNullSafe(classified["agent"]), "left").drop("agent")
+    """Add the three agent results to every row, as a narrow projection."""
+    return rows.withColumns(classify(F.col(agent_col), rules))
 
 
 def enrich_user_agent(valid: DataFrame, rules: AgentRules) -> DataFrame:

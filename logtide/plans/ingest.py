@@ -16,10 +16,14 @@ One run is one Spark plan over all of its files:
    one folder per ``year/month/day/source_name``, and as a Parquet copy with
    the same folders for range queries.  Dynamic partition overwrite
    replaces exactly the folders being written, so a replayed or restarted
-   run never duplicates events.
+   run never duplicates events.  A file that was published before and fails
+   now keeps its old folder, but the readers below leave it out.
 5. **Record**, only after the write has committed, one ledger row per
    selected file and the new state (mark and name lists).
 
+``write_events`` does steps 1 to 4 and ``record_run`` the last one; a run that
+stops in between is simply started again.
+
 Rejected lines stay in the run's stage table with their reason and text
 (``read_quarantine``).
 """
@@ -31,7 +35,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import path_partitions
@@ -117,8 +121,14 @@ class IngestRun:
     ledger: DataFrame | None
 
 
-class IngestStopped(RuntimeError):
-    """Raised by a run asked to stop after its write and before saving the ledger and state."""
+@dataclass(frozen=True)
+class WrittenRun:
+    """A run whose events are published but which is not recorded yet."""
+
+    run_id: int
+    selected: int
+    mark: float | None
+    ledger_rows: DataFrame | None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -172,19 +182,20 @@ def select_files(
 
 
 def stage_lines(lines: DataFrame, zone: str, geo: DataFrame, rules: AgentRules) -> DataFrame:
-    """Parsed and enriched lines, reduced to what later steps read.
+    """Parsed and enriched lines, reduced to what later steps read, with each file's lines kept together.
 
     Valid lines carry their event fields and enrichment; rejected lines
     carry their reason and raw text.  Enriching here, once, lets the ledger,
     the JSON output and the Parquet copy all read the stage without
-    repeating the lookups.
+    repeating the lookups.  The rebalance puts a file's lines in one task, so
+    that it gets one output, but lets Spark split a file that is too large for that.
     """
     parsed = parse_lines(lines, zone)
     valid = F.col("reason").isNull()
     # Rejected lines have no address to look up.
     parsed = parsed.withColumn("ip", F.when(valid, F.col("ip")))
     enriched = enrich_lines(parsed, geo, rules)
-    return enriched.select(
+    staged = enriched.select(
         "source_file",
         "line_no",
         "reason",
@@ -203,27 +214,35 @@ def stage_lines(lines: DataFrame, zone: str, geo: DataFrame, rules: AgentRules)
         "mobile",
         F.when(~valid, F.col("value")).alias("rejected_value"),
     )
+    return staged.hint("rebalance", F.col("source_file"))
 
 
-def publish(events: DataFrame, events_dir: str) -> None:
+def _folders(batch_id: int | None) -> dict[str, Column]:
+    """Columns that name an event's output folder; a stream adds its micro-batch below the source file."""
+    parts = path_partitions(F.col("source_file"))
+    folders = {c: parts[c] for c in PARTITION_COLUMNS}
+    return folders if batch_id is None else folders | {"batch": F.lit(batch_id)}
+
+
+def publish(events: DataFrame, events_dir: str, batch_id: int | None = None) -> None:
     """Write events as gzipped JSON lines under ``year=/month=/day=/source_name=`` folders.
 
     Only the folders present in ``events`` are replaced.  No shuffle is
-    added: each staged task holds the lines of whole source files, so it
+    added: the stage keeps the lines of a source file together, so a task
     writes few folders.
     """
-    parts = path_partitions(F.col("source_file"))
-    out = events.select(event_json_column().alias("value"), *[parts[c].alias(c) for c in PARTITION_COLUMNS])
+    folders = _folders(batch_id)
+    out = events.select(event_json_column().alias("value"), *[c.alias(n) for n, c in folders.items()])
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*folders)
         .text(events_dir)
     )
 
 
-def publish_table(events: DataFrame, table_dir: str) -> None:
+def publish_table(events: DataFrame, table_dir: str, batch_id: int | None = None) -> None:
     """Write the same events as Parquet, one folder per source file, sorted by timestamp inside it.
 
     Range queries on this copy read only the columns they use and skip row
@@ -231,17 +250,25 @@ def publish_table(events: DataFrame, table_dir: str) -> None:
     parsing every JSON line.  Folders are replaced per source file exactly
     as the JSON output is.
     """
-    parts = path_partitions(F.col("source_file"))
-    out = events.select(*PUBLISHED_COLUMNS, *[parts[c].alias(c) for c in PARTITION_COLUMNS])
+    folders = _folders(batch_id)
+    out = events.select(*PUBLISHED_COLUMNS, *[c.alias(n) for n, c in folders.items()])
     (
-        out.sortWithinPartitions(*PARTITION_COLUMNS, "timestamp")
+        out.sortWithinPartitions(*folders, "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*folders)
         .parquet(table_dir)
     )
 
 
+def without_failed_files(spark: SparkSession, store: IngestStore, events: DataFrame) -> DataFrame:
+    """``events`` without those of files that failed in their latest run, which an earlier run may have published."""
+    if not _exists(spark, store.ledger):
+        return events
+    failed = latest_ledger(spark, store).where(F.col("final_status") == "failed").select("source_file")
+    return events.join(failed, "source_file", "left_anti")
+
+
 def read_published_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The published events from the Parquet copy, in the event-record columns (empty before any run)."""
     schema = ", ".join(
@@ -254,7 +281,7 @@ def read_published_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     )
     if not _exists(spark, store.event_table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(store.event_table).select(*PUBLISHED_COLUMNS)
+    return without_failed_files(spark, store, spark.read.parquet(store.event_table).select(*PUBLISHED_COLUMNS))
 
 
 def read_event_table(spark: SparkSession, store: IngestStore) -> DataFrame:
@@ -276,17 +303,17 @@ def read_event_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     )
 
 
-def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) -> DataFrame:
+def read_published(spark: SparkSession, store: IngestStore, listing: DataFrame) -> DataFrame:
     """Read published events back, with ``source_file`` restored from the listing.
 
     Partition columns are typed as text so leading zeros survive; the
     listing (one row per object) maps each folder back to its source path.
     """
     schema = "value string, year string, month string, day string, source_name string"
-    if not _exists(spark, events_dir):
+    if not _exists(spark, store.events):
         raw = spark.createDataFrame([], schema)
     else:
-        raw = spark.read.schema(schema).format("text").load(events_dir)
+        raw = spark.read.schema(schema).format("text").load(store.events)
     keyed = raw.select("value", *PARTITION_COLUMNS)
     events = parse_event_lines(keyed.withColumn("file_name", F.concat_ws("/", *PARTITION_COLUMNS)))
     parts = path_partitions(F.col("path"))
@@ -295,7 +322,7 @@ def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) ->
         F.concat_ws("/", *[parts[c] for c in PARTITION_COLUMNS]).alias("file_name"),
     )
     joined = events.join(F.broadcast(names) if listing_is_small(listing) else names, "file_name", "left")
-    return joined.select(
+    named = joined.select(
         F.coalesce(F.col("source_file"), F.col("file_name")).alias("source_file"),
         "url",
         "user_id",
@@ -309,6 +336,7 @@ def read_published(spark: SparkSession, events_dir: str, listing: DataFrame) ->
         "os_family",
         "mobile",
     )
+    return without_failed_files(spark, store, named)
 
 
 def _new_state(state: DataFrame, ledger: DataFrame, run_id: int, final_date: float | None) -> DataFrame:
@@ -347,26 +375,16 @@ def _new_state(state: DataFrame, ledger: DataFrame, run_id: int, final_date: flo
     return rows(processed, one, none).unionByName(rows(failed, none, one)).unionByName(rows(mark_row, none, none))
 
 
-def run_ingest(
+def write_events(
     spark: SparkSession,
     inputs: IngestInputs,
     store: IngestStore,
     mode: str = "incremental",
     strict: bool = False,
     zone: str = "UTC",
-    stop_after_files: int | None = None,
     columnar: bool = True,
-) -> IngestRun:
-    """Run one ingest; see the module docstring for the steps.
-
-    With ``columnar`` the events are also published as a Parquet table for
-    range queries (``read_event_table``).
-
-    ``stop_after_files`` makes the run publish only its first that many
-    selected files (in path order) and then raise ``IngestStopped`` before
-    the ledger and state are saved, as a crash between the write and the
-    commit would.
-    """
+) -> WrittenRun:
+    """Select, stage and publish; nothing is recorded until ``record_run``."""
     state = stored_state(spark, store, inputs.state)
     head = current_run(state).agg(F.max("run_id").alias("r"), F.max("final_date").alias("m")).first()
     last_run = head["r"] if head and head["r"] is not None else 0
@@ -377,18 +395,17 @@ def run_ingest(
     # broadcast unless the listing itself is too large to send to every task.
     small = listing_is_small(inputs.listing)
     selected = select_files(inputs.listing, state, mode, mark, broadcast=small)
-    if stop_after_files is not None:
-        cut = selected.orderBy("path").limit(stop_after_files).select("path")
-        selected = selected.join(cut, "path", "left_semi")
     files = selected.select(F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at"))
     files = materialize(files, "selected") if not small else files
-    n_selected = files.count()
-    if n_selected == 0:
-        return IngestRun(run_id=run_id, selected=0, ledger=None)
+    span = files.agg(F.count("*").alias("n"), F.min("source_file").alias("first"), F.max("source_file").alias("last")).first()
+    if span["n"] == 0:
+        return WrittenRun(run_id=run_id, selected=0, mark=mark, ledger_rows=None)
 
     rules: AgentRules = load_rules(inputs.rules)
     paths = files.select("source_file")
-    sel_lines = inputs.lines.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
+    # Paths start with their day, so the span lets the scan skip the row groups of older files.
+    near = inputs.lines.where(F.col("source_file").between(span["first"], span["last"]))
+    sel_lines = near.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
     stage_dir = store.stage(run_id)
     stage_lines(sel_lines, zone, inputs.geo, rules).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
@@ -409,21 +426,45 @@ def run_ingest(
     publish(kept, store.events)
     if columnar:
         publish_table(kept, store.event_table)
+    return WrittenRun(run_id=run_id, selected=span["n"], mark=mark, ledger_rows=ledger_rows)
 
-    if stop_after_files is not None:
-        raise IngestStopped(f"run {run_id} stopped after writing {stop_after_files} files")
 
-    # A run that starts again after a stop has the same id and replaces its own ledger rows.
-    ledger_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(store.ledger)
-    written = spark.read.parquet(store.ledger).where(F.col("run_id") == run_id).select(
+def record_ledger(spark: SparkSession, store: IngestStore, run: WrittenRun) -> DataFrame:
+    """Save the run's ledger rows; a run that starts again has the same id and replaces its own rows."""
+    out = run.ledger_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy("run_id").parquet(store.ledger)
+    return spark.read.parquet(store.ledger).where(F.col("run_id") == run.run_id).select(
         F.col("run_id").cast("bigint").alias("run_id"), *LEDGER_COLUMNS[1:]
     )
+
+
+def record_run(spark: SparkSession, inputs: IngestInputs, store: IngestStore, run: WrittenRun) -> IngestRun:
+    """Save the ledger and then the state, which completes the run."""
+    if run.ledger_rows is None:
+        return IngestRun(run_id=run.run_id, selected=0, ledger=None)
+    written = record_ledger(spark, store, run)
     newest = inputs.listing.agg(F.max(F.unix_micros("modified_at")).alias("us")).first()["us"]
-    marks = [m for m in (mark, None if newest is None else newest / 1_000_000.0) if m is not None]
-    final_date = max(marks) if marks else None
-    new_state = _new_state(state, written, run_id, final_date)
+    marks = [m for m in (run.mark, None if newest is None else newest / 1_000_000.0) if m is not None]
+    new_state = _new_state(stored_state(spark, store, inputs.state), written, run.run_id, max(marks) if marks else None)
     new_state.write.mode("append").partitionBy("run_id").parquet(store.state)
-    return IngestRun(run_id=run_id, selected=n_selected, ledger=written)
+    return IngestRun(run_id=run.run_id, selected=run.selected, ledger=written)
+
+
+def run_ingest(
+    spark: SparkSession,
+    inputs: IngestInputs,
+    store: IngestStore,
+    mode: str = "incremental",
+    strict: bool = False,
+    zone: str = "UTC",
+    columnar: bool = True,
+) -> IngestRun:
+    """Run one ingest; see the module docstring for the steps.
+
+    With ``columnar`` the events are also published as a Parquet table for
+    range queries (``read_event_table``).
+    """
+    return record_run(spark, inputs, store, write_events(spark, inputs, store, mode, strict, zone, columnar))
 
 
 def read_quarantine(spark: SparkSession, store: IngestStore) -> DataFrame:

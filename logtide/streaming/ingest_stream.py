@@ -1,14 +1,15 @@
 """The ingest as a file stream: every micro-batch runs the batch ingest steps on its lines.
 
-A file source hands each landing file to one micro-batch whole, so a batch
-decides the status of its own files.  The batch handler is idempotent: the
-published folders and the batch's ledger rows are written with replace
-semantics keyed by source file and by batch, and each attempt stages its
-lines in a folder of its own (the latest attempt wins when rejected lines
-are read back), so a batch that is replayed after a failure leaves the same
-result.  Files that never
-produce a line (empty gzip objects) never reach a batch; after the run the
-ledger is reconciled against the listing to record them as failed.
+The lines of a source file may arrive in several micro-batches.  So each
+batch publishes its events in a folder of its own below the source file's,
+and records its line counts per file; a file's status follows from the sum of
+its counts (``stream_ledger``).  A file without any valid line has no events to
+withhold, so no batch needs to know the others.  A batch that is replayed after
+a failure replaces its own folders and counts only.
+
+Files that never produce a line (empty gzip objects) never reach a batch; the
+ledger takes them from the listing and reports them as failed.  A store belongs
+either to a stream or to batch runs, since their folders differ.
 """
 
 from __future__ import annotations
@@ -34,50 +35,27 @@ def run_ingest_stream(
     store: IngestStore,
     zone: str = "UTC",
 ) -> None:
-    """Process all available landing lines, then reconcile the ledger with the listing."""
+    """Process all available landing lines, then stop."""
     agent_rules = load_rules(rules)
-    gz = list_source_files(listing).select(
-        F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at")
-    )
-    batch_ledger = os.path.join(store.ledger, "batches")
-    # Per-file tables have one row per listed file; broadcast them only when the listing is small.
-    small = listing_is_small(listing)
-
-    def files(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
+    listed = list_source_files(listing).select(F.col("path").alias("source_file"))
+    # One row per listed file; broadcast only when the listing is small.
+    listed = F.broadcast(listed) if listing_is_small(listing) else listed
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(files(gz.select("source_file")), "source_file", "left_semi")
+        lines = batch.join(listed, "source_file", "left_semi")
         stage_dir = store.stage(batch_id)
         stage_lines(lines, zone, geo, agent_rules).write.parquet(stage_dir)
         staged = spark.read.parquet(stage_dir)
-        stats = file_line_stats(staged).join(files(gz), "source_file", "left")
-        ledger = file_statuses(stats).withColumn("final_status", F.col("status"))
-        failed = ledger.where(F.col("final_status") == "failed").select("source_file")
         events = staged.where(F.col("reason").isNull())
-        kept = events.join(files(failed), "source_file", "left_anti")
-        publish(kept, store.events)
-        publish_table(kept, store.event_table)
-        ledger.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(batch_ledger, f"batch={batch_id}")
-        )
+        publish(events, store.events, batch_id)
+        publish_table(events, store.event_table, batch_id)
+        file_line_stats(staged).write.mode("overwrite").parquet(os.path.join(_batch_counts(store), f"batch={batch_id}"))
 
     run_available_now(lines_stream, progress_dir(store.root, "ingest"), handle)
-    reconcile_ledger(spark, store, gz)
 
 
-def reconcile_ledger(spark: SparkSession, store: IngestStore, gz: DataFrame) -> None:
-    """Record listed gzip files that no batch saw (no lines at all) as failed.
-
-    The result replaces the previous reconciliation, so running it again
-    after a restart adds nothing twice.
-    """
-    batch_ledger = os.path.join(store.ledger, "batches")
-    seen = spark.read.parquet(batch_ledger).select("source_file") if _has_files(spark, batch_ledger) else None
-    missing = gz if seen is None else gz.join(seen, "source_file", "left_anti")
-    zeros = {c: F.lit(0).cast("bigint") for c in ("n_lines", "n_valid", "n_poison")}
-    rows = file_statuses(missing.withColumns(zeros)).withColumn("final_status", F.col("status"))
-    rows.write.mode("overwrite").parquet(os.path.join(store.ledger, "reconciled"))
+def _batch_counts(store: IngestStore) -> str:
+    return os.path.join(store.root, "batch_counts")
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -86,18 +64,15 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stream_ledger(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """All ledger rows of a streamed ingest: per batch and reconciled."""
-    cols = ["source_file", "modified_at", "n_lines", "n_valid", "n_poison", "status", "strict_status", "final_status"]
-    parts = []
-    for sub in ("batches", "reconciled"):
-        path = os.path.join(store.ledger, sub)
-        if _has_files(spark, path):
-            parts.append(spark.read.parquet(path).select(*cols))
-    if not parts:
-        return spark.createDataFrame([], "source_file string, modified_at bigint, n_lines bigint, n_valid bigint, "
-                                         "n_poison bigint, status string, strict_status string, final_status string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stream_ledger(spark: SparkSession, store: IngestStore, listing: DataFrame) -> DataFrame:
+    """One row per listed gzip file: its lines over all batches so far and its status."""
+    names = ("n_lines", "n_valid", "n_poison")
+    files = list_source_files(listing).select(
+        F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at")
+    )
+    if _has_files(spark, _batch_counts(store)):
+        counts = spark.read.parquet(_batch_counts(store)).groupBy("source_file").agg(*[F.sum(c).alias(c) for c in names])
+    else:
+        counts = spark.createDataFrame([], "source_file string, n_lines bigint, n_valid bigint, n_poison bigint")
+    found = files.join(counts, "source_file", "left").fillna(0, names)
+    return file_statuses(found).withColumn("final_status", F.col("status"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from builders import GEO_SCHEMA, geo_df, line, lines_df, rules_df
 from pyspark.sql import functions as F
 
@@ -90,8 +91,8 @@ def test_validation_flags_each_problem_once_in_order(spark):
     }
 
 
-def _classified(spark, agents_list, max_inline_rules=agents.DEFAULT_MAX_INLINE_RULES):
-    rules = agents.load_rules(rules_df(spark), max_inline_rules=max_inline_rules)
+def _classified(spark, agents_list):
+    rules = agents.load_rules(rules_df(spark))
     df = spark.createDataFrame([(a,) for a in agents_list], "agent string")
     out = agents.classify_agents(df, rules).collect()
     return {r["agent"]: (r["browser_family"], r["os_family"], r["mobile"]) for r in out}
@@ -120,8 +121,10 @@ def test_lowest_priority_match_wins_and_unmatched_is_other(spark):
     assert got[""] == ("Other", "Other", False)
 
 
-def test_rule_join_fallback_matches_inline_rules(spark):
-    assert _classified(spark, AGENTS, max_inline_rules=0) == _classified(spark, AGENTS)
+def test_a_rule_table_over_the_limit_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 7 rules"):
+        agents.load_rules(rules_df(spark), max_rules=7)
+    assert agents.load_rules(rules_df(spark), max_rules=8).ordered["mobile"]
 
 
 def test_copies_of_a_rule_count_once(spark):

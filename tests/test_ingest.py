@@ -10,6 +10,7 @@ import gzip
 import json
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from builders import LISTING_SCHEMA, STATE_SCHEMA, geo_df, h, line, rules_df
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 
 from logtide.plans.ingest import (
     IngestInputs,
-    IngestStopped,
     IngestStore,
     latest_ledger,
     read_published,
     read_quarantine,
+    read_published_table,
     read_state,
+    record_ledger,
     run_ingest,
+    write_events,
 )
 from logtide.plans.state import latest_ingest_state
 from logtide.session import new_work_dir
@@ -71,7 +74,7 @@ def _rows(df):
 
 
 def published_counts(spark, store, listing):
-    rows = read_published(spark, store.events, listing).groupBy("source_file").count().collect()
+    rows = read_published(spark, store, listing).groupBy("source_file").count().collect()
     return {r["source_file"]: r["count"] for r in rows}
 
 
@@ -143,19 +146,21 @@ def test_nothing_new_leaves_state_unchanged(spark):
     assert not os.path.exists(store.state)
 
 
-@pytest.mark.parametrize("stop_after", [1, 2, 3])
-def test_restart_after_stop_equals_one_run(spark, stop_after):
+@pytest.mark.parametrize("stop", ["part of the files", "all events", "ledger"])
+def test_restart_after_stop_equals_one_run(spark, stop):
     inputs = landing(spark)
     clean = IngestStore(new_work_dir(spark, "t-clean"))
     run_ingest(spark, inputs, clean)
-    want = read_published(spark, clean.events, inputs.listing).collect()
+    want = read_published(spark, clean, inputs.listing).collect()
 
     store = IngestStore(new_work_dir(spark, "t-restart"))
-    with pytest.raises(IngestStopped):
-        run_ingest(spark, inputs, store, stop_after_files=stop_after)
+    part = inputs.listing.where(F.col("path") == A) if stop == "part of the files" else inputs.listing
+    written = write_events(spark, replace(inputs, listing=part), store)
+    if stop == "ledger":
+        record_ledger(spark, store, written)
     assert not os.path.exists(store.state)
     run_ingest(spark, inputs, store)
-    got = read_published(spark, store.events, inputs.listing).collect()
+    got = read_published(spark, store, inputs.listing).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert {k: v["final_status"] for k, v in ledger(spark, store).items()} == {
         k: v["final_status"] for k, v in ledger(spark, clean).items()
@@ -207,6 +212,18 @@ def test_rewriting_one_file_replaces_only_its_output(spark):
     assert published_counts(spark, store, inputs.listing) == {A: 1, C: 2}
 
 
+def test_events_of_a_file_that_fails_later_are_withheld(spark):
+    inputs = landing(spark)
+    store = IngestStore(new_work_dir(spark, "t-fails-later"))
+    run_ingest(spark, inputs, store, mode="backfill")
+    assert published_counts(spark, store, inputs.listing) == {A: 4, C: 2}
+    run_ingest(spark, inputs, store, mode="backfill", strict=True)
+    assert published_counts(spark, store, inputs.listing) == {A: 4}
+    assert {r["source_file"] for r in read_published_table(spark, store).collect()} == {A}
+    run_ingest(spark, inputs, store, mode="backfill")
+    assert published_counts(spark, store, inputs.listing) == {A: 4, C: 2}
+
+
 def test_real_gzip_files_round_trip(spark):
     root = tempfile.mkdtemp(prefix="logtide-landing-")
     paths = {}
@@ -239,17 +256,17 @@ def test_real_gzip_files_round_trip(spark):
 
 def test_parquet_copy_answers_like_the_json_and_prunes(spark):
     from logtide.operators import metrics
-    from logtide.plans.ingest import read_event_table, read_published_table
+    from logtide.plans.ingest import read_event_table
 
     inputs = landing(spark)
     store = IngestStore(new_work_dir(spark, "t-table"))
     run_ingest(spark, inputs, store, mode="backfill")
     table = read_event_table(spark, store)
-    assert _rows(read_published_table(spark, store)) == _rows(read_published(spark, store.events, inputs.listing))
-    published = read_published(spark, store.events, inputs.listing).withColumnRenamed("user_agent", "agent")
+    assert _rows(read_published_table(spark, store)) == _rows(read_published(spark, store, inputs.listing))
+    published = read_published(spark, store, inputs.listing).withColumnRenamed("user_agent", "agent")
     for fn in (metrics.users_distinct, metrics.users_seen_once, metrics.browser_share, metrics.device_share):
         assert _rows(fn(table)) == _rows(fn(published))
     ranged = metrics.users_distinct(table, 1709596800, 1709683199)
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp,1709596800)" in plan
-    assert "ReadSchema: struct<user_id:string,timestamp:bigint>" in plan
+    assert "ReadSchema: struct<source_file:string,user_id:string,timestamp:bigint>" in plan

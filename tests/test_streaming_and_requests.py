@@ -7,16 +7,18 @@ import random
 import tempfile
 from collections import Counter
 
-from builders import EVENT_JSON_SCHEMA
+from builders import EVENT_JSON_SCHEMA, LISTING_SCHEMA, geo_df, h, line, lines_df, rules_df
 from pyspark.sql import functions as F
 
 from logtide import jobs
 from logtide.operators import metrics, validate
+from logtide.plans.ingest import IngestStore, read_published, read_published_table
 from logtide.plans.requests import answer_range_requests
 from logtide.session import new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources.tables import read_table
 from logtide.streaming import monitors
+from logtide.streaming.ingest_stream import run_ingest_stream, stream_ledger
 from logtide.streaming.runner import EVENT_LINE_SCHEMA, LINE_SCHEMA, table_stream
 
 
@@ -62,6 +64,23 @@ def test_stream_ingest_equals_backfill(spark, sf0001):
     assert streamed == backfill
 
 
+def test_a_file_split_over_batches_keeps_all_events(spark):
+    # Made-up landing lines: one file in two parts, which arrive in two batches, and one that is empty.
+    path, empty = (f"s3a://landing/data/2024/03/05/{name}-1709596800.gz" for name in ("edge", "none"))
+    folder = tempfile.mkdtemp(prefix="logtide-parts-")
+    for part in (["junk", line(user=h("a"))], [line(user=h("b")), line(user=h("c"))], ["junk"]):
+        lines_df(spark, part, path).coalesce(1).write.mode("append").parquet(folder)
+    listing = spark.createDataFrame([(path, None, 1), (empty, None, 1)], LISTING_SCHEMA)
+    store = IngestStore(new_work_dir(spark, "t-split"))
+    for _ in range(2):  # starting again adds nothing
+        stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
+        run_ingest_stream(spark, stream, listing, geo_df(spark), rules_df(spark), store)
+        assert {r["user_id"] for r in read_published_table(spark, store).collect()} == {h("a"), h("b"), h("c")}
+        found = {r["source_file"]: (r["n_lines"], r["n_valid"], r["status"]) for r in stream_ledger(spark, store, listing).collect()}
+        assert found == {path: (5, 3, "processed"), empty: (0, 0, "failed")}
+    assert read_published(spark, store, listing).count() == 3
+
+
 def _events(spark):
     # Made-up events: four users on three domains, over t = 10..60.
     rows = []
