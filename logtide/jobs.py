@@ -23,6 +23,7 @@ from logtide.plans.ingest import (
     IngestInputs,
     IngestStore,
     latest_ledger,
+    read_published,
     read_published_table,
     run_ingest,
     write_events,
@@ -291,6 +292,17 @@ def sink_events_json_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy("year", "month", "day", "source_name").agg(F.count("*").alias("n_events"))
 
 
+def published_event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven metrics over events read back from the gzipped JSON of a full strict ingest.
+
+    This checks the whole path from raw lines to answers, the written files included.
+    """
+    store = IngestStore(new_work_dir(spark, "published-metrics"))
+    inputs = _inputs(spark, data_dir)
+    run_ingest(spark, inputs, store, mode="backfill", strict=True, columnar=False)
+    return metrics.all_metrics(read_published(spark, store, inputs.listing))
+
+
 # ------------------------------------------------------- event collection
 
 

@@ -16,6 +16,7 @@ import pytest
 from builders import LISTING_SCHEMA, STATE_SCHEMA, geo_df, h, line, rules_df
 from pyspark.sql import functions as F
 
+from logtide import jobs
 from logtide.plans.ingest import (
     IngestInputs,
     IngestStore,
@@ -224,6 +225,26 @@ def test_events_of_a_file_that_fails_later_are_withheld(spark):
     assert published_counts(spark, store, inputs.listing) == {A: 4, C: 2}
 
 
+def test_metrics_of_published_events(spark):
+    inputs = landing(spark)
+    folder = tempfile.mkdtemp(prefix="logtide-tables-")
+    tables = {"access_lines": inputs.lines, "landing_files": inputs.listing, "ingest_state": inputs.state,
+              "geo_ranges": inputs.geo, "agent_rules": inputs.rules}
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    # Only the file without poison lines is published: four users who saw one page each, on one domain.
+    assert {(r["metric"], r["label"]): r["value"] for r in jobs.published_event_metrics(spark, folder).collect()} == {
+        ("users_distinct", None): 4.0,
+        ("users_seen_once", None): 4.0,
+        ("domains_distinct", None): 1.0,
+        ("domains_seen_once", None): 0.0,
+        ("browser_share", "Chrome"): 100.0,
+        ("os_share", "Windows 7"): 100.0,
+        ("device_share", "mobile"): 0.0,
+        ("device_share", "not_mobile"): 100.0,
+    }
+
+
 def test_real_gzip_files_round_trip(spark):
     root = tempfile.mkdtemp(prefix="logtide-landing-")
     paths = {}
