@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import url_domain as domain_of
 from logtide.operators import agents, events, files, geo, metrics, validate
+from logtide.plans import collection
 from logtide.plans import requests as request_plan
 from logtide.plans import state as state_ops
 from logtide.plans.ingest import (
@@ -28,7 +29,7 @@ from logtide.plans.ingest import (
     run_ingest,
     write_events,
 )
-from logtide.session import new_work_dir
+from logtide.session import materialize, new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources import landing
 from logtide.sources.tables import read_table
@@ -186,6 +187,12 @@ def duplicate_base_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_base_names(read_table(spark, data_dir, "landing_files"))
 
 
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gzip logs uploaded again with unchanged content, whose events every metric would count twice."""
+    parsed = validate.parse_lines(_lines(spark, data_dir))
+    return files.repeated_uploads(read_table(spark, data_dir, "landing_files"), parsed)
+
+
 def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = validate.parse_lines(_lines(spark, data_dir))
     return files.file_ledger(read_table(spark, data_dir, "landing_files"), parsed)
@@ -346,6 +353,21 @@ def stamp_pruning_loss(spark: SparkSession, data_dir: str, start: int | None = N
     return event_source.stamp_pruning_loss(read_table(spark, data_dir, "event_json"), start, end)
 
 
+def compact_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the event collection by event day, so that a range reads only its days; one summary row per day."""
+    path = new_work_dir(spark, "events-by-day")
+    collection.write_events_by_day(_events(spark, data_dir), path)
+    return collection.day_summary(collection.read_events_by_day(spark, path))
+
+
+def refresh_event_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the current agent rules to the stored events and write them anew as JSON lines."""
+    refreshed = agents.refresh_agent_details(_events(spark, data_dir), _rules(spark, data_dir))
+    refreshed = materialize(refreshed, "refreshed-agents")
+    collection.write_event_lines(refreshed, new_work_dir(spark, "refreshed-events"))
+    return refreshed
+
+
 # ---------------------------------------------------------------- metrics
 
 
@@ -393,6 +415,11 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_metrics(_events(spark, data_dir))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the day they were first seen, and how many of them come back on each later day."""
+    return metrics.user_retention(_events(spark, data_dir))
+
+
 def metrics_on_ingested_events(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """The seven metrics over events freshly enriched from the raw landing lines."""
     built = _enriched(spark, data_dir).select(*events.EVENT_RECORD_COLUMNS)

@@ -81,6 +81,21 @@ def with_agent_details(rows: DataFrame, rules: AgentRules, agent_col: str = "use
     return rows.withColumns(classify(F.col(agent_col), rules))
 
 
+def refresh_agent_details(events: DataFrame, rules: AgentRules) -> DataFrame:
+    """Stored events with the agent results of the current rules; ``changed`` marks those that differ from before.
+
+    Events without an agent text keep what was stored.
+    """
+    known = F.col("agent").isNotNull()
+    new = {name: F.when(known, c).otherwise(F.col(name)) for name, c in classify(F.col("agent"), rules).items()}
+    refreshed = events.withColumns({f"new_{name}": c for name, c in new.items()})
+    same = [F.col(f"new_{name}").eqNullSafe(F.col(name)) for name in AGENT_COLUMNS]
+    return refreshed.select(
+        *[F.col(f"new_{c}").alias(c) if c in AGENT_COLUMNS else F.col(c) for c in events.columns],
+        (~(same[0] & same[1] & same[2])).alias("changed"),
+    )
+
+
 def enrich_user_agent(valid: DataFrame, rules: AgentRules) -> DataFrame:
     """One row per distinct agent of valid lines with its browser, OS and mobile flag.
 

@@ -69,6 +69,32 @@ def listing_is_small(listing: DataFrame, max_rows: int = DEFAULT_LISTING_BROADCA
     return listing.limit(max_rows + 1).count() <= max_rows
 
 
+def repeated_uploads(listing: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Gzip files with valid lines whose numbered lines all equal those of an earlier upload, with that original.
+
+    The original is the earliest modified file of its content, then the first
+    by path.  Contents are compared by their number of lines and the sums of
+    two 64-bit hashes over them, so no task gathers the lines of a file.
+    """
+    hashes = {"h1": F.xxhash64("line_no", "value"), "h2": F.xxhash64("value", "line_no")}
+    stats = parsed.groupBy("source_file").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.col("reason").isNull()).alias("n_events"),
+        *[F.sum(h.cast("decimal(20,0)")).alias(name) for name, h in hashes.items()],
+    )
+    gz = list_source_files(listing).select(F.col("path").alias("source_file"), "modified_at")
+    uploads = gz.join(stats.where("n_events > 0"), "source_file")
+    content = ["n_lines", *hashes]
+    originals = uploads.groupBy(content).agg(
+        F.min(F.struct("modified_at", "source_file")).alias("original"), F.count("*").alias("n_files")
+    )
+    return (
+        uploads.join(originals.where("n_files > 1"), content)
+        .where(F.col("source_file") != F.col("original.source_file"))
+        .select("source_file", F.col("original.source_file").alias("original_file"), "n_lines", "n_events")
+    )
+
+
 def late_lines_by_file(valid: DataFrame) -> DataFrame:
     """Per file: valid lines whose UTC event day is before or after the file's day folder."""
     parts = path_partitions(F.col("source_file"))

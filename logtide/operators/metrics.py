@@ -188,6 +188,21 @@ def daily_metrics(events: DataFrame) -> DataFrame:
     )
 
 
+def user_retention(events: DataFrame) -> DataFrame:
+    """How many users first seen on ``first_day`` have an event on each ``day``, and how many there are in all.
+
+    A user's days are gathered in one set, which is no longer than the
+    calendar of the collection, however many events the user has.
+    """
+    seen = events.where(F.col("user_id").isNotNull()).select("user_id", utc_day(F.col("timestamp")).alias("day"))
+    users = seen.groupBy("user_id").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    counts = users.select("first_day", F.explode("days").alias("day")).groupBy("first_day", "day").agg(F.count("*").alias("n_users"))
+    on_first_day = F.when(F.col("day") == F.col("first_day"), F.col("n_users"))
+    return counts.withColumn("cohort_users", F.max(on_first_day).over(Window.partitionBy("first_day"))).select(
+        "first_day", "day", "n_users", "cohort_users"
+    )
+
+
 def all_metrics(events: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """The seven metrics as ``metric, label, value`` rows, from one scan of the events.
 

@@ -54,6 +54,15 @@ SELECT t.day, t.n_events,
 FROM t
 """
 
+USER_RETENTION = PARSED_EVENTS + """,
+d AS (SELECT DISTINCT user_id, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day
+      FROM events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id)
+SELECT first_day, day, count(*) AS n_users,
+       (SELECT count(*) FROM c AS whole WHERE whole.first_day = c.first_day) AS cohort_users
+FROM d JOIN c USING (user_id) GROUP BY first_day, day
+"""
+
 METRICS_ON_INGESTED_EVENTS = ENRICHED_LINES + """,
 ev AS (
     SELECT *, CASE WHEN len(string_split(url, '/')) >= 2 THEN string_split(url, '/')[-2] END AS domain FROM enriched
@@ -82,6 +91,7 @@ SELECT 'device_share', 'not_mobile', count(*) FILTER (WHERE NOT mobile) * 100.0
 STREAM_USERS_DISTINCT = _WITH_DOMAIN + "SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_events FROM ev"
 
 REFERENCE_SQL = {
+    "user_retention": USER_RETENTION,
     "stream_users_distinct": STREAM_USERS_DISTINCT,
     "users_distinct": USERS_DISTINCT,
     "users_seen_once": USERS_SEEN_ONCE,

@@ -29,6 +29,18 @@ SELECT string_split(path, '/')[-1] AS base_name, count(*) AS n_paths, list_sort(
 FROM landing_files WHERE ends_with(path, '.gz') GROUP BY 1 HAVING count(*) >= 2
 """
 
+REPEATED_UPLOADS = PARSED_LINES + """,
+contents AS (
+    SELECT source_file, list((line_no, value) ORDER BY line_no) AS content, count(*) AS n_lines,
+           count(*) FILTER (WHERE reason IS NULL) AS n_events
+    FROM parsed GROUP BY source_file
+), uploads AS (
+    SELECT c.*, first_value(path) OVER (PARTITION BY content ORDER BY modified_at, path) AS original_file
+    FROM contents c JOIN landing_files ON path = source_file WHERE ends_with(path, '.gz') AND n_events > 0
+)
+SELECT source_file, original_file, n_lines, n_events FROM uploads WHERE source_file <> original_file
+"""
+
 _LEDGER = PARSED_LINES + """,
 stats AS (
     SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
@@ -128,6 +140,7 @@ GROUP BY ALL
 """
 
 REFERENCE_SQL = {
+    "repeated_uploads": REPEATED_UPLOADS,
     "list_source_files": LIST_SOURCE_FILES,
     "scan_gzip_logs": SCAN_GZIP_LOGS,
     "source_path_partitions": SOURCE_PATH_PARTITIONS,

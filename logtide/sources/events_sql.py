@@ -54,6 +54,12 @@ SELECT user_id, timestamp,
 FROM events
 """
 
+EVENTS_BY_DAY = PARSED_EVENTS + """
+SELECT CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_events,
+       count(DISTINCT file_name) AS n_files, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM events GROUP BY 1
+"""
+
 # The pruning jobs default to the middle third of the collection's time span.
 _STAMPED = PARSED_EVENTS + r""",
 span AS (
@@ -80,6 +86,7 @@ WHERE ev.timestamp BETWEEN s AND e
 """
 
 REFERENCE_SQL = {
+    "compact_events_by_day": EVENTS_BY_DAY,
     "scan_events_json": SCAN_EVENTS_JSON,
     "filter_time_range": SCAN_EVENTS_JSON,
     "strip_apostrophes": STRIP_APOSTROPHES,

@@ -22,31 +22,23 @@ from logtide.streaming.runner import overwrite_table, progress_dir, run_availabl
 def run_users_distinct(events_stream: DataFrame, root: str) -> str:
     """Distinct users and all events so far; returns the folder of the one-row result.
 
-    Two stateful queries share the stream definition: one de-duplicates
-    users (its state is one entry per user) and counts them, the other
-    counts events.  Each writes its own one-row table.
+    One query counts the events of every user (its state is one entry per
+    user), so both totals always cover the same input.
     """
-    parsed = parse_event_lines(events_stream)
-    users = parsed.where(F.col("user_id").isNotNull()).select("user_id").dropDuplicates(["user_id"])
-    n_users = users.groupBy().agg(F.count("*").alias("n_users"))
-    n_events = parsed.groupBy().agg(F.count("*").alias("n_events"))
+    per_user = parse_event_lines(events_stream).groupBy("user_id").agg(F.count("*").alias("n"))
     out = os.path.join(root, "users_distinct")
-    run_available_now(
-        n_users, progress_dir(root, "users"), overwrite_table(os.path.join(out, "users")), "complete"
-    )
-    run_available_now(
-        n_events, progress_dir(root, "events"), overwrite_table(os.path.join(out, "events")), "complete"
-    )
+    write = overwrite_table(out)
+
+    def write_totals(users: DataFrame, batch_id: int) -> None:
+        n_events = F.coalesce(F.sum("n"), F.lit(0))
+        write(users.agg(F.count("user_id").alias("n_users"), n_events.alias("n_events")), batch_id)
+
+    run_available_now(per_user, progress_dir(root, "users"), write_totals, "complete")
     return out
 
 
 def read_users_distinct(spark: SparkSession, out: str) -> DataFrame:
-    users = spark.read.parquet(os.path.join(out, "users"))
-    events = spark.read.parquet(os.path.join(out, "events"))
-    # Each table holds one row (a global aggregation in complete mode).
-    return users.unionByName(events, allowMissingColumns=True).agg(
-        F.max("n_users").cast("bigint").alias("n_users"), F.max("n_events").cast("bigint").alias("n_events")
-    )
+    return spark.read.parquet(out).select("n_users", "n_events")
 
 
 def run_browser_share(events_stream: DataFrame, root: str) -> str:
