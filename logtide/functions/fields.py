@@ -124,6 +124,16 @@ def url_domain(url: Column) -> Column:
     return F.try_element_at(F.split(url, "/", -1), F.lit(-2))
 
 
+def range_condition(ts: Column, start: int | None, end: int | None) -> Column:
+    """Whether ``ts`` lies in an inclusive range; a missing bound is unbounded."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (ts >= F.lit(start))
+    if end is not None:
+        cond = cond & (ts <= F.lit(end))
+    return cond
+
+
 def utc_day(epoch_seconds: Column) -> Column:
     """The UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))

@@ -37,6 +37,9 @@ from logtide.streaming import monitors
 from logtide.streaming.ingest_stream import run_ingest_stream
 from logtide.streaming.runner import EVENT_LINE_SCHEMA, LINE_SCHEMA, table_stream
 
+# Range that the two stamp-pruning jobs examine by default: 2024-03-08 to 2024-03-22, UTC.
+PRUNING_RANGE = (1709856000, 1711151999)
+
 # ---------------------------------------------------------------- helpers
 
 
@@ -67,16 +70,6 @@ def _inputs(spark: SparkSession, data_dir: str) -> IngestInputs:
     )
 
 
-def _middle_third(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """The middle third of the event collection's time span, as a default pruning range."""
-    row = _events(spark, data_dir).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0, 0
-    span = hi - lo
-    return lo + span // 3, lo + (2 * span) // 3
-
-
 # ------------------------------------------------------- line parsing
 
 
@@ -335,21 +328,19 @@ def filter_time_range(spark: SparkSession, data_dir: str, start: int | None = No
     return metrics.filter_time_range(_events(spark, data_dir), start, end)
 
 
-def scan_prune_by_stamp(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """Event files kept by name-stamp pruning; without a range, the middle third of the span."""
-    if (start is None) != (end is None):
-        raise ValueError("give both start and end, or neither")
-    if start is None:
-        start, end = _middle_third(spark, data_dir)
+def scan_prune_by_stamp(
+    spark: SparkSession, data_dir: str, start: int | None = PRUNING_RANGE[0], end: int | None = PRUNING_RANGE[1]
+) -> DataFrame:
+    """Event files that name-stamp pruning keeps for a range."""
+    metrics.check_bounds(start, end)
     return event_source.prune_by_stamp(read_table(spark, data_dir, "event_json"), start, end)
 
 
-def stamp_pruning_loss(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """In-range events that stamp pruning misses; without a range, the middle third of the span."""
-    if (start is None) != (end is None):
-        raise ValueError("give both start and end, or neither")
-    if start is None:
-        start, end = _middle_third(spark, data_dir)
+def stamp_pruning_loss(
+    spark: SparkSession, data_dir: str, start: int | None = PRUNING_RANGE[0], end: int | None = PRUNING_RANGE[1]
+) -> DataFrame:
+    """How many events of a range stamp pruning misses."""
+    metrics.check_bounds(start, end)
     return event_source.stamp_pruning_loss(read_table(spark, data_dir, "event_json"), start, end)
 
 

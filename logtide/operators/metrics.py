@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import url_domain, utc_day
+from logtide.functions.fields import range_condition
 from logtide.sources.events import SENTINEL
 
 # Relative standard deviation of the approximate distinct counts.  At 1%,
@@ -27,15 +28,6 @@ def check_bounds(start: int | None, end: int | None) -> None:
         raise ValueError(f"range start {start} is after its end {end}")
 
 
-def range_condition(ts: Column, start: int | None, end: int | None) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (ts >= F.lit(start))
-    if end is not None:
-        cond = cond & (ts <= F.lit(end))
-    return cond
-
-
 def filter_time_range(events: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """Events with ``start <= timestamp <= end``; a missing bound is unbounded.
 

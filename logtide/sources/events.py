@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import base_name
-from logtide.functions.fields import file_path
+from logtide.functions.fields import file_path, range_condition
 
 SENTINEL = "Not available"
 
@@ -111,16 +111,15 @@ def read_event_files(
 ) -> DataFrame:
     """Read JSON-lines event files (plain or gzip) as ``file_name, value``.
 
-    With both ``start`` and ``end`` given, files are pruned by their name
-    stamp as ``prune_by_stamp`` defines it.  The test is on file metadata
+    With a range, files are pruned by their name stamp as ``prune_by_stamp``
+    defines it.  The test is on file metadata
     only, so Spark drops the excluded files while listing and never opens
     them; note that in-range events in a file stamped out of range are then
     missed (``stamp_pruning_loss`` measures how many).
     """
     df = spark.read.text(paths)
-    if start is not None and end is not None:
-        stamp = file_stamp(F.col("_metadata.file_name"))
-        df = df.where(stamp.isNull() | stamp.between(start - 1, end + 1))
+    if start is not None or end is not None:
+        df = df.where(stamp_kept(file_stamp(F.col("_metadata.file_name")), start, end))
     return df.select(file_path().alias("file_name"), "value")
 
 
@@ -134,20 +133,24 @@ def file_stamp(file_name: Column) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("bigint"))
 
 
-def prune_by_stamp(event_json: DataFrame, start: int, end: int) -> DataFrame:
-    """Event files kept by stamp pruning: unstamped, or stamped in ``[start - 1, end + 1]``."""
+def stamp_kept(stamp: Column, start: int | None, end: int | None) -> Column:
+    """Whether pruning keeps a file: it has no stamp, or one in the range widened by a second on both sides."""
+    widened = range_condition(stamp, None if start is None else start - 1, None if end is None else end + 1)
+    return stamp.isNull() | widened
+
+
+def prune_by_stamp(event_json: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Event files kept by stamp pruning, with their stamps; a missing bound is unbounded."""
     files = event_json.select("file_name").distinct().withColumn("stamp", file_stamp(F.col("file_name")))
-    return files.where(F.col("stamp").isNull() | F.col("stamp").between(start - 1, end + 1))
+    return files.where(stamp_kept(F.col("stamp"), start, end))
 
 
-def stamp_pruning_loss(event_json: DataFrame, start: int, end: int) -> DataFrame:
+def stamp_pruning_loss(event_json: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
     """In-range events that stamp pruning would miss because their file is stamped out of range.
 
     The stamp is a property of the file name, so it is computed per event
-    row with no join: an event is lost when its file has a stamp outside the
-    widened range.
+    row with no join.
     """
-    ev = parse_event_lines(event_json).where(F.col("timestamp").between(start, end))
-    stamp = file_stamp(F.col("file_name"))
-    lost = stamp.isNotNull() & ~stamp.between(start - 1, end + 1)
+    ev = parse_event_lines(event_json).where(range_condition(F.col("timestamp"), start, end))
+    lost = ~stamp_kept(file_stamp(F.col("file_name")), start, end)
     return ev.agg(F.count("*").alias("n_in_range"), F.count_if(lost).alias("n_lost"))

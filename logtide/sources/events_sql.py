@@ -60,12 +60,10 @@ SELECT CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, count(*)
 FROM events GROUP BY 1
 """
 
-# The pruning jobs default to the middle third of the collection's time span.
+# The pruning jobs' default range: 2024-03-08 to 2024-03-22, UTC.
 _STAMPED = PARSED_EVENTS + r""",
-span AS (
-    SELECT min(timestamp) AS lo, max(timestamp) AS hi FROM events
-), bounds AS (
-    SELECT lo + (hi - lo) // 3 AS s, lo + (2 * (hi - lo)) // 3 AS e FROM span
+bounds AS (
+    SELECT 1709856000 AS s, 1711151999 AS e
 ), stamps AS (
     SELECT DISTINCT file_name,
            TRY_CAST(nullif(regexp_extract(regexp_replace(string_split(file_name, '/')[-1], '\.gz$', ''),

@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from logtide import jobs
-from logtide.sources.events import parse_event_lines
+from logtide.sources.events import parse_event_lines, read_event_files
 from logtide.sources.landing import read_gzip_lines
 from logtide.streaming.runner import LINE_SCHEMA, table_stream, text_stream
 
@@ -45,6 +44,14 @@ def test_a_table_is_streamed_whole_as_file_or_folder(spark, tmp_path, as_folder)
     assert spark.read.parquet(out).count() == 20
 
 
-def test_half_a_range_is_refused(spark, sf0001):
-    with pytest.raises(ValueError):
-        jobs.scan_prune_by_stamp(spark, sf0001, start=1)
+def test_event_files_are_pruned_by_their_stamp(spark, tmp_path):
+    for name in ("a-99.gz", "a-98.gz", "b-201.gz", "b-202.gz", "plain.gz", "c-x.gz"):
+        with gzip.open(tmp_path / name, "wt") as f:
+            f.write('{"timestamp":150}\n')
+
+    def read(start, end):
+        return sorted(os.path.basename(r.file_name) for r in read_event_files(spark, str(tmp_path), start, end).collect())
+
+    assert read(100, 200) == ["a-99.gz", "b-201.gz", "c-x.gz", "plain.gz"]
+    assert read(None, 98) == ["a-98.gz", "a-99.gz", "c-x.gz", "plain.gz"]
+    assert len(read(None, None)) == 6
