@@ -162,4 +162,5 @@ def epoch_seconds_double(ts: Column) -> Column:
 
 def file_path() -> Column:
     """Path of the file a row was read from, as a listing shows it (``_metadata`` has it URL-encoded)."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^file:///", "file:/")

@@ -46,7 +46,7 @@ from logtide.operators.validate import parse_lines
 from logtide.plans.state import STATE_COLUMNS, current_run
 from logtide.session import materialize
 from logtide.sources.events import parse_event_lines
-from logtide.sources.landing import list_source_files, with_file_facts
+from logtide.sources.landing import list_source_files, read_selected_logs, with_file_facts
 
 PARTITION_COLUMNS = ("year", "month", "day", "source_name")
 PUBLISHED_COLUMNS = (
@@ -105,9 +105,12 @@ class IngestStore:
 
 @dataclass(frozen=True)
 class IngestInputs:
-    """The job's inputs as DataFrames; ``state`` seeds the store's state on its first run."""
+    """The job's inputs as DataFrames; ``state`` seeds the store's state on its first run.
 
-    lines: DataFrame
+    Without ``lines`` a run reads the gzip files that it selects from the listing, and opens no others.
+    """
+
+    lines: DataFrame | None
     listing: DataFrame
     state: DataFrame
     geo: DataFrame
@@ -403,9 +406,12 @@ def write_events(
 
     rules: AgentRules = load_rules(inputs.rules)
     paths = files.select("source_file")
-    # Paths start with their day, so the span lets the scan skip the row groups of older files.
-    near = inputs.lines.where(F.col("source_file").between(span["first"], span["last"]))
-    sel_lines = near.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
+    if inputs.lines is None:
+        sel_lines = read_selected_logs(paths)
+    else:
+        # Paths start with their day, so the span lets the scan skip the row groups of older files.
+        near = inputs.lines.where(F.col("source_file").between(span["first"], span["last"]))
+        sel_lines = near.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
     stage_dir = store.stage(run_id)
     stage_lines(sel_lines, zone, inputs.geo, rules).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)

@@ -8,6 +8,8 @@ DataFrames, so both feed the same jobs.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from logtide.functions import base_name, epoch_seconds_double, path_partitions,
 from logtide.functions.fields import file_path
 
 LINE_COLUMNS = ("source_file", "line_no", "value")
+GLOB_MARKS = re.compile(r"[{}\[\]*?\\]")  # characters that a reader would expand in a path
 
 
 def read_landing_listing(spark: SparkSession, uri: str) -> DataFrame:
@@ -89,6 +92,15 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str, number_lines: b
     return ordered.withColumn("line_no", F.row_number().over(w).cast("bigint")).select(*LINE_COLUMNS)
 
 
+def read_selected_logs(selected: DataFrame) -> DataFrame:
+    """Lines of the gzip logs named by ``selected.source_file``; no other file is opened.
+
+    The driver holds the names of the selected files, as Spark does for every scan.
+    """
+    paths = [GLOB_MARKS.sub(r"\\\g<0>", r["source_file"]) for r in selected.select("source_file").toLocalIterator()]
+    return read_gzip_lines(selected.sparkSession, paths)
+
+
 def scan_gzip_logs(listing: DataFrame, lines: DataFrame, broadcast: bool = True) -> DataFrame:
     """Lines of the listed gzip logs, each tagged with its source file.
 

@@ -291,3 +291,20 @@ def test_parquet_copy_answers_like_the_json_and_prunes(spark):
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(timestamp,1709596800)" in plan
     assert "ReadSchema: struct<source_file:string,user_id:string,timestamp:bigint>" in plan
+
+
+def test_a_run_without_lines_opens_only_new_and_failed_files(spark, tmp_path):
+    day = tmp_path / "2024" / "03" / "05 {a}%20é+"
+    day.mkdir(parents=True)
+    for name, content in {"new-1.gz": [line(), line(user=h("b"))], "empty-1.gz": [], "failed-1.gz": [line()]}.items():
+        with gzip.open(day / name, "wt") as f:
+            f.writelines(x + "\n" for x in content)
+    (day / "old-1.gz").write_text("not gzip, so reading it would fail")
+    for name, seconds in {"new-1.gz": 300, "empty-1.gz": 300, "failed-1.gz": 50, "old-1.gz": 50}.items():
+        os.utime(day / name, (seconds, seconds))
+    state = spark.createDataFrame([(1, ts(5), 100.0, ["old-1"], ["failed-1.gz"])], STATE_SCHEMA)
+    inputs = IngestInputs(None, read_landing_listing(spark, str(tmp_path)), state, geo_df(spark), rules_df(spark))
+    store = IngestStore(new_work_dir(spark, "new-only"))
+    assert run_ingest(spark, inputs, store).selected == 3
+    statuses = {os.path.basename(k): (v["n_lines"], v["final_status"]) for k, v in ledger(spark, store).items()}
+    assert statuses == {"new-1.gz": (2, "processed"), "empty-1.gz": (0, "failed"), "failed-1.gz": (1, "processed")}
