@@ -10,11 +10,13 @@ shingles, as a share of all shingles of both; a band around the diagonal holds
 every match that an alignment above the threshold can use.
 
 Copies are taken together first.  The texts that share a sketch are not compared
-all with each other: in each round every text of such a group is compared with one
-of its members, chosen anew by hash, as far as they are not in one class
-already, until a round finds no new link.  So the work grows with the number of
-documents however large a group is.  Linked documents and those linked to them
-form one class.
+all with each other: in ``ROUNDS`` rounds every text of such a group is compared
+with one of its members, which takes most classes together.  The texts of groups
+that still hold several classes are then split by their rarest shingles, of which
+two texts above the threshold always share one.  Of each such pair in different
+classes, sizes, places and marks of the shingles show whether it can reach the
+threshold at all; every pair that can is aligned, so no link is left out.  Linked
+documents and those linked to them form one class.
 
 Defined results: a document without words is alone in its class; a class is
 named by its smallest document id, null only if it has no other; repeated rows
@@ -42,6 +44,8 @@ SIMILARITY = 0.8
 SKETCHES = 20
 LENGTH = 5  # shingles of a sketch
 SHORT = 12  # documents of at most so many shingles also get sketches of one shingle
+ROUNDS = 2  # comparisons with one member before groups are split
+MARKS = 8  # 64-bit numbers that mark which shingles a text has
 CENTERS = 8  # orders that choose centers in a later round; a sketch uses one of them
 CANDIDATES = 24  # shingles of a document that a sketch is expected to sort
 
@@ -238,20 +242,107 @@ def similar_pairs(texts: DataFrame, pairs: DataFrame, threshold: float = SIMILAR
     )
 
 
+def _marks(texts: DataFrame) -> DataFrame:
+    """``text_key, m0, m1, ...``: for each of ``64 * MARKS`` kinds of shingles, whether a text has an odd number of them.
+
+    Two texts differ in at least as many shingles as they have different marks.
+    """
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.zeros((len(batch), 64 * MARKS), np.uint8)
+            for row, packed in zip(found, batch["shingles"], strict=True):
+                kinds = mix(np.unique(np.frombuffer(packed.as_py(), np.uint32))) % np.uint64(64 * MARKS)
+                row[:] = np.bincount(kinds.astype(np.int64), minlength=64 * MARKS) & 1
+            marks = np.packbits(found, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"], *(pa.array(marks[:, k]) for k in range(MARKS))], ["text_key", *(f"m{k}" for k in range(MARKS))]
+            )
+
+    return texts.select("text_key", "shingles").mapInArrow(
+        marked, ", ".join(["text_key bigint", *(f"m{k} bigint" for k in range(MARKS))])
+    )
+
+
+def rare_shingles(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """``text_key, component, size, n, shingle, rest``: each text's rarest shingles, as far as other texts have them too.
+
+    A text misses at most a share of ``1 - threshold`` of its shingles in a
+    similar text, so one more than that, taken in one order for all texts, hold a
+    shared one.  ``n`` texts have the shingle, and ``rest`` of the text's
+    shingles do not come before it in that order.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, component, packed in zip(*(batch[c].to_pylist() for c in ("text_key", "component", "shingles")), strict=True):
+                values = np.unique(np.frombuffer(packed, np.int32))
+                same = (pa.array(np.full(len(values), x, np.int64)) for x in (key, component, len(values)))
+                yield pa.RecordBatch.from_arrays([*same, pa.array(values)], ["text_key", "component", "size", "shingle"])
+
+    every = texts.select("text_key", "component", "shingles").mapInArrow(
+        listed, "text_key bigint, component bigint, size bigint, shingle int"
+    )
+    every = materialize(every, "text-shingles")
+    common = every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    by_text = every.join(common, "shingle").groupBy("text_key", "component", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")
+    )
+    # shingles that no other text has come first
+    wanted = F.floor((1 - threshold) * F.col("size") + 1e-6) + 1 - (F.col("size") - F.size("common"))
+    taken = by_text.where(wanted > 0).select(
+        "text_key", "component", "size", F.size("common").alias("shared"), F.slice("common", F.lit(1), wanted.cast("int")).alias("s")
+    )
+    return taken.select("text_key", "component", "size", "shared", F.posexplode("s").alias("place", "s")).select(
+        "text_key", "component", "size", "s.n", "s.shingle", (F.col("shared") - F.col("place")).alias("rest")
+    )
+
+
+def remaining_pairs(shared: DataFrame, texts: DataFrame, components: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """All pairs ``(text_key, center)`` that can still link two components of a sketch's group."""
+    members = shared.join(components.withColumnRenamed("node", "text_key"), "text_key", "left")
+    members = members.withColumn("component", F.coalesce("component", "text_key"))
+    mixed = members.groupBy("sketch").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = members.join(mixed.select("sketch"), "sketch").select("text_key", "component").distinct()
+    texts = materialize(texts.join(unsettled, "text_key"), "unsettled-texts")
+    rare = materialize(rare_shingles(texts, threshold), "rare-shingles")
+    # shingles of one passage stand in the same texts: the first of them is enough
+    held = rare.groupBy("n", "shingle").agg(
+        F.count("*").alias("found"),
+        F.sum(F.xxhash64("text_key").cast("decimal(20,0)")).alias("who"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+    )
+    held = held.where("low < high").groupBy("found", "who").agg(F.min(F.struct("n", "shingle")).alias("s")).select("s.shingle")
+    split = materialize(rare.drop("n").join(held, "shingle").join(_marks(texts), "text_key"), "split-groups")
+    other = split.select("shingle", *(F.col(c).alias(f"other_{c}") for c in split.columns if c != "shingle"))
+    both = F.col("size") + F.col("other_size")
+    unlike = sum(F.bit_count(F.col(f"m{k}").bitwiseXOR(F.col(f"other_m{k}"))) for k in range(MARKS))
+    return (
+        split.join(other, "shingle")
+        .where("text_key < other_text_key AND component != other_component")
+        .where(F.least("size", "other_size") >= threshold * F.greatest("size", "other_size") - 1e-6)
+        .where(F.least("rest", "other_rest") >= threshold / (1 + threshold) * both - 1e-6)
+        .where(unlike <= (1 - threshold) / (1 + threshold) * both + 1e-6)
+        .select("text_key", F.col("other_text_key").alias("center"))
+        .distinct()
+    )
+
+
 def text_components(docs: DataFrame, keyed: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``node, component`` for every word sequence (by key) that has a near duplicate."""
     sketched = keyed.groupBy("text_key").agg(F.first("sketches").alias("sketches"))
     shared = materialize(shared_sketches(sketched), "shared-sketches")
     texts = materialize(_shingle_table(docs).join(shared.select("text_key").distinct(), "text_key", "left_semi"), "shingles")
     components = None
-    step = 0
-    while True:
-        pairs = candidate_pairs(shared, components, step)
+    for step in range(ROUNDS + 1):
+        if step < ROUNDS:
+            pairs = candidate_pairs(shared, components, step)
+        else:
+            pairs = remaining_pairs(shared, texts, components, threshold)
         found = materialize(similar_pairs(texts, pairs, threshold), "similar")
-        if components is not None and found.isEmpty():
-            return components
         components = merge_components(components, found.select(F.col("text_key").alias("a"), F.col("center").alias("b")))
-        step += 1
+    return components
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -159,6 +159,14 @@ def test_near_duplicates_form_classes(spark):
     assert all(found[i] == (i, 1, True) for i in (5, 6, 7))
 
 
+def test_pairs_are_found_among_many_texts_with_the_same_passage(spark):
+    passage, rows = prose(20, 220), []
+    for i in range(60):  # a pair shares four more words, which lifts it just above the threshold
+        rows += [(2 * i + k, f"{passage} {prose(100 + i, 4)} {prose(1000 + 2 * i + k, 24)}", "en") for k in (0, 1)]
+    found = near_duplicates.duplicate_classes(documents(spark, rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(120)}
+
+
 def test_chains_of_links_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 12)] + [(20, 30), (20, 20)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {*((i, 1) for i in range(1, 13)), (20, 20), (30, 20)}
