@@ -16,6 +16,7 @@ from functools import lru_cache
 MAX_WORDS = 800_000  # words kept per worker; the memory is emptied when it is full
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 SAMPLES = ("", "a", "Ab", "straße", "Été", "ñandú", "ein-zwei", "it's,", "x1y", "(word)", "&&&", "The. End", "end...")
+SAMPLES += ("»,", "wort»,", "”.", "end”.", "….", "wait….", "5€.", "dogs',", "b>.", "de\u0301.", "कि,")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -78,6 +79,8 @@ class Encoder:
         core = word.rstrip(PUNCTUATION) if self._trims and b"<" not in word else word
         if core == word or not core:
             return self._core(word)
+        if not core.decode("utf-8", "replace").lower()[-1].isalnum():  # its last mark and the punctuation are one piece
+            return self._core(word)
         return self._cores[core] + self._cores[word[len(core) :]]
 
     def encode(self, text: bytes | None) -> bytes:

@@ -71,6 +71,14 @@ def test_word_by_word_encoding_equals_the_tokenizer(tokenizer):
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected
 
 
+def test_punctuation_after_other_marks_is_one_piece(tokenizer):
+    encoder = Encoder(tokenizer)
+    assert encoder._trims
+    for text in ("»Wort«, »wort».", "“End”. ….", "5 €. 20°, 5€.", "the dogs', a>b>.", "की, कि.", "😀!", "İ. É, ½."):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == expected, text
+
+
 def test_token_store_round_trip(spark, tokenizer):
     rows = [(5, "Fifth text.", "en"), (2, None, "en"), (9, prose(1, 3000), None), (3, "", "de"), (3, "", "de")]
     path = new_work_dir(spark, "tokens")
