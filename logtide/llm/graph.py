@@ -50,6 +50,22 @@ def merge_components(components: DataFrame | None, links: DataFrame) -> DataFram
     return materialize(known.unionAll(new), "components")
 
 
+def inherit(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
+    """``node, score``: a node's own seed or, if greater, ``damping`` times the mean score of the nodes it links to.
+
+    The weights of ``edges(src, dst, weight)`` add up to 1 for each ``src``, so a
+    score does not depend on how many others link to the same node.
+    """
+    scores = seeds.select("node", F.col("seed").alias("score"))
+    for step in range(1, rounds + 1):
+        heard = edges.join(scores.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node"))
+        heard = heard.agg((damping * F.sum(F.col("weight") * F.col("score"))).alias("heard"))
+        scores = seeds.join(heard, "node", "left").select("node", F.greatest("seed", "heard").alias("score"))
+        if step % 5 == 0 or step == rounds:
+            scores = materialize(scores, "scores")
+    return scores
+
+
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
     """Personalised PageRank: ``kind, node, score`` after ``rounds`` steps from ``seeds(kind, node, seed)``.
 

@@ -3,10 +3,11 @@
 A URL that a rule fits gets the rule's verdict.  For all others the host
 decides: trust starts at hosts whose pages the rules allow and follows the
 links, distrust starts at hosts whose pages the rules block and follows the
-links backwards, since who links to a bad host is suspect.  Both are
-personalised PageRank scores; a host starts with the share of its own pages that
-the rules allow or block, so scores are shares too.  A host whose distrust
-exceeds its trust by ``THRESHOLD`` is blocked.
+links backwards, since who links to a bad host is suspect.  A host starts with the
+share of its own pages that the rules allow or block.  Trust is a personalised
+PageRank; distrust is the mean over a host's links to other hosts, so it stays the
+same however many hosts link to a bad one.  A host whose distrust exceeds its
+trust by ``THRESHOLD`` is blocked.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path,
 which no rule fits, and is allowed; null pages link nowhere; repeated pages are
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.graph import propagate
+from logtide.llm.graph import inherit, propagate
 from logtide.session import materialize
 
 DAMPING = 0.85
@@ -69,34 +70,33 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_scores(pages: DataFrame) -> DataFrame:
     """``host, trust, distrust`` from pages with ``host``, ``html`` and the rules' ``ruled`` verdict."""
     links = materialize(host_links(pages), "host-links")
-    both = links.select(F.lit("trust").alias("kind"), "src", "dst", "n").unionAll(
-        links.select(F.lit("distrust"), F.col("dst"), F.col("src"), "n")
-    )
-    hosts = pages.where("host != ''").groupBy("host").agg(
+    hosts = pages.where("host != ''").groupBy(F.col("host").alias("node")).agg(
         F.avg((F.col("ruled") == "allow").cast("double")).alias("allowed"),
         F.avg((F.col("ruled") == "block").cast("double")).alias("blocked"),
     )
-    shares = F.explode(
-        F.array(
-            F.struct(F.lit("trust").alias("kind"), F.col("allowed").alias("seed")),
-            F.struct(F.lit("distrust").alias("kind"), F.col("blocked").alias("seed")),
-        )
-    )
-    seeds = materialize(hosts.select(F.col("host").alias("node"), shares.alias("s")).select("s.kind", "node", "s.seed"), "seeds")
-    totals = both.groupBy("kind", "src").agg(F.sum("n").alias("total"))
-    # a host without links of a kind keeps its score
-    still = seeds.join(totals.withColumnRenamed("src", "node"), ["kind", "node"], "left_anti")
-    edges = both.join(totals, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("total")).alias("weight"))
+    hosts = materialize(hosts, "seeds")
+    allowed = hosts.select(F.lit("trust").alias("kind"), "node", F.col("allowed").alias("seed"))
+    # a host without links keeps its trust
+    still = allowed.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
+    edges = _weighted(links).select(F.lit("trust").alias("kind"), "src", "dst", "weight")
     edges = materialize(edges.unionAll(still.select("kind", "node", "node", F.lit(1.0))), "host-edges")
+    trust = propagate(edges, allowed, DAMPING, ROUNDS).select("node", F.col("score").alias("trust"))
+    outward = materialize(_weighted(links.where("src != dst")), "outward-links")
+    distrust = inherit(outward, hosts.select("node", F.col("blocked").alias("seed")), DAMPING, ROUNDS)
     # what links bring is added to what a host's own pages show, never set against it
-    scores = propagate(edges, seeds, DAMPING, ROUNDS).join(seeds, ["kind", "node"])
-    scores = scores.withColumn("score", F.greatest("score", "seed"))
-    return scores.groupBy(F.col("node").alias("host")).agg(
-        F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"),
+    return (
+        hosts.join(trust, "node", "left")
+        .join(distrust.withColumnRenamed("score", "distrust"), "node")
+        .select(F.col("node").alias("host"), F.greatest("trust", "allowed").alias("trust"), "distrust")
     )
 
 
+def _weighted(links: DataFrame) -> DataFrame:
+    """``src, dst, weight``: the share of a host's links that lead to each other host."""
+    totals = links.groupBy("src").agg(F.sum("n").alias("total"))
+    return links.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every page; ``rules`` maps ``host/path`` to allow or block."""
     named = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))

@@ -195,6 +195,16 @@ def test_url_rules_and_host_trust(spark):
     assert rows[5] == rows[6] == ("", "", None, "allow")
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    link = '<a href="http://bad.org/x">x</a>'
+    rows = [(0, "http://bad.org/ads/", '<a href="/ads/2">more</a>' * 3)]
+    rows += [(i, f"http://friend{i}.net/", link + '<a href="/own">own</a>') for i in range(1, 40)]
+    rows += [(i, f"http://mixed{i}.net/", link + '<a href="http://other.net/">x</a>' * 3) for i in range(40, 50)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r.page_id: r.verdict for r in host_trust.judge_urls(pages, {"bad.org/": "block"}).collect()}
+    assert found == {i: "block" if i < 40 else "allow" for i in range(50)}
+
+
 def test_buckets_need_the_least_padding():
     lengths, counts = np.array([3, 5, 8, 9, 20]), np.array([4, 1, 7, 2, 1])
 
