@@ -6,9 +6,9 @@ last one returns the packed batches.  Every stage's result is written before the
 next one reads it.
 
 Defined results: documents without text or letters go at the second stage at the
-latest; rows that repeat a document id are one document to these stages, kept or
-dropped together; documents without an id are filtered by their text but never
-dropped as copies or for benchmark passages; empty tables pass through.
+latest; every row is a document of its own, whether its id is missing, repeated
+or shared with another text; of near-duplicates the one with the smallest id stays,
+one without an id only if none has any; empty tables pass through.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ from logtide.session import materialize, new_work_dir
 from logtide.sources.tables import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every document with a number of its own, written once so that it keeps this number."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier learned from ``labels`` takes for good ones."""
     model = quality.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
@@ -37,16 +42,20 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every near-duplicate class."""
-    return docs.join(near_duplicates.duplicate_classes(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    name = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("name"), "row")
+    found = near_duplicates.duplicate_classes(rows.select(name.alias("doc_id"), F.col("doc.text").alias("text")))
+    return rows.join(found.where("NOT kept").select("doc_id.row"), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
+    rows = _numbered(docs)
     path = new_work_dir(spark, "phrase-index")
-    phrase_index.write_index(docs, path)
+    phrase_index.write_index(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), path)
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
     found = phrase_index.find_items(phrase_index.read_index(spark, path), items)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from logtide.llm import host_trust, language, main_text, near_duplicates, packing, perplexity, phrase_index, quality
 from logtide.llm import token_store, web_archive
 from logtide.llm.encoding import Encoder
@@ -242,3 +243,17 @@ def test_archive_records_refer_to_their_response(spark):
     web_archive.write_archive(records.coalesce(1), path)
     written = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
     assert written.count("WARC/1.1\r\n") == 4 and "WARC-Refers-To: <a>\r\n" in written
+
+
+def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark, tmp_path):
+    passage, copied = prose(50, 30), prose(51, 80)
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, copied, "en"), (None, copied, "en"), (4, copied, "en"), (4, copied, "en"), (4, prose(52, 80), "en")]
+    rows += [(None, prose(53, 40) + " " + passage, "en"), (7, passage, "en"), (7, prose(54, 80), "en")]
+    docs = documents(spark, rows)
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert once.columns == docs.columns
+    assert sorted(r.text for r in once.collect()) == sorted({r[1] for r in rows})
+    assert [r.doc_id for r in once.collect() if r.text == copied] == [4]
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in clean.collect()) == sorted(r[1] for r in rows if passage not in r[1])
