@@ -15,7 +15,6 @@ gives no conversion record; repeated responses give repeated records.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -71,13 +70,30 @@ def split_response(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     if "chunked" in named.get("transfer-encoding", ""):
         body = _join_chunks(body)
     if named.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
-        try:
-            body = gzip.decompress(body) if "gzip" in named["content-encoding"] else zlib.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            body = b""  # cut off or mislabelled: nothing readable
+        packed, body = body, _unpack(body, 47)  # with a gzip or zlib header
+        if not body and named["content-encoding"] == "deflate":
+            body = _unpack(packed, -15)  # some servers send no header
     return status, headers, body
 
 
+def _unpack(body: bytes, window: int) -> bytes:
+    """All that can be read of a compressed body, up to where it is cut off or damaged."""
+    parts = []
+    while body:
+        unpacker = zlib.decompressobj(window)
+        try:
+            parts.append(unpacker.decompress(body))
+        except zlib.error:  # again in single bytes, which keeps what stands before the damage
+            unpacker = zlib.decompressobj(window)
+            try:
+                for i in range(len(body)):
+                    parts.append(unpacker.decompress(body[i : i + 1]))
+            except zlib.error:
+                break
+        body = unpacker.unused_data if window > 0 else b""  # gzip bodies can have several members
+    return b"".join(parts)
+
+
 def _join_chunks(body: bytes) -> bytes:
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:

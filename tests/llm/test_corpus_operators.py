@@ -225,6 +225,19 @@ def test_batches_hold_every_token_once(spark):
     assert packing.pack(sizes.limit(0)).count() == 0
 
 
+def test_compressed_bodies_are_read_up_to_where_they_end():
+    page = prose(60, 2000).encode()  # made up for the test, as are the cut and the damage below
+    raw = zlib.compressobj(wbits=-15)
+    bare, packed = raw.compress(page) + raw.flush(), gzip.compress(page)
+    damaged = packed[:-8] + bytes(8)
+    cases = [("gzip", packed + packed, 2 * len(page)), ("gzip", damaged, len(page)), ("deflate", bare, len(page))]
+    cases += [("deflate", zlib.compress(page), len(page)), ("gzip", packed[: len(packed) // 2], len(page) // 3)]
+    for encoding, body, least in cases:
+        message = f"HTTP/1.1 200 OK\r\nContent-Encoding: {encoding}\r\n\r\n".encode() + body
+        found = web_archive.split_response(message)[2]
+        assert len(found) >= least and (page + page).startswith(found)
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = gzip.compress("<title>T</title><p>Été &amp; <a href='/x'>more</a>".encode())
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n" + page
