@@ -37,6 +37,9 @@ REJECT_REASONS = (
 )
 POISON_REASONS = ("bad_timestamp", "missing_user_agent")
 
+# Epoch seconds of the first and last second of the years 1 to 9999.
+CALENDAR = (-62135596800, 253402300799)
+
 FIELD_NAMES = ("date", "time", "user_id", "url", "ip", "user_agent")
 
 
@@ -135,8 +138,12 @@ def range_condition(ts: Column, start: int | None, end: int | None) -> Column:
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """The UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of epoch seconds, independent of the session time zone.
+
+    Null outside the years 1 to 9999, as for a time that was written in microseconds.
+    """
+    in_calendar = epoch_seconds.between(F.lit(CALENDAR[0]), F.lit(CALENDAR[1]))
+    return F.date_from_unix_date(F.floor(F.when(in_calendar, epoch_seconds) / F.lit(86400)).cast("int"))
 
 
 def base_name(path: Column) -> Column:

@@ -20,15 +20,9 @@ from logtide.operators import agents, events, files, geo, metrics, validate
 from logtide.plans import collection
 from logtide.plans import requests as request_plan
 from logtide.plans import state as state_ops
-from logtide.plans.ingest import (
-    IngestInputs,
-    IngestStore,
-    latest_ledger,
-    read_published,
-    read_published_table,
-    run_ingest,
-    write_events,
-)
+from logtide.plans.ingest import IngestInputs, read_published, read_published_table, run_ingest, write_events
+from logtide.plans.ledger import ledger_history, read_ledger, replayed_attempts
+from logtide.plans.store import IngestStore, published_lines, save_runs
 from logtide.session import materialize, new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources import landing
@@ -266,7 +260,7 @@ def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_ingest(spark, _inputs(spark, data_dir), store, mode="retry")
     if run.ledger is None:
         return spark.createDataFrame([], "source_file string, base_name string, n_valid bigint, status string")
-    return latest_ledger(spark, store).select(
+    return run.ledger.select(
         "source_file",
         F.regexp_extract("source_file", r"([^/]*)$", 1).alias("base_name"),
         "n_valid",
@@ -274,6 +268,15 @@ def retry_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt that the saved runs and one more make at each landing file, from a stored ledger."""
+    listing = read_table(spark, data_dir, "landing_files")
+    attempts = replayed_attempts(file_ledger(spark, data_dir), listing, read_table(spark, data_dir, "ingest_state"))
+    store = IngestStore(new_work_dir(spark, "ledger-history"))
+    save_runs(attempts, store.ledger)
+    return ledger_history(read_ledger(spark, store))
+
+
 def ingest_stream_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest as a file stream over the landing lines, processing what is available, then stopping."""
     store = IngestStore(new_work_dir(spark, "stream-ingest"))
@@ -287,9 +290,8 @@ def sink_events_json_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events of non-failed files as gzipped JSON lines; one row per output written."""
     store = IngestStore(new_work_dir(spark, "sink"))
     run_ingest(spark, _inputs(spark, data_dir), store, mode="backfill", strict=True)
-    schema = "value string, year string, month string, day string, source_name string"
-    written = spark.read.schema(schema).format("text").load(store.events)
-    return written.groupBy("year", "month", "day", "source_name").agg(F.count("*").alias("n_events"))
+    outputs = published_lines(spark, store).groupBy("year", "month", "day", "source_name", "path_hash")
+    return outputs.agg(F.count("*").alias("n_events")).drop("path_hash")
 
 
 def published_event_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,8 @@ def daily_metrics(events: DataFrame) -> DataFrame:
 
     Grouping sets compute per (day, user), per (day, domain) and per day in
     the same aggregation; a second aggregation over those small results
-    turns the per-key counts into distinct and seen-once counts.
+    turns the per-key counts into distinct and seen-once counts.  Events
+    outside the years 1 to 9999 are counted in one row without a day.
     """
     base = events.select(
         utc_day(F.col("timestamp")).alias("day"),
@@ -184,7 +185,8 @@ def user_retention(events: DataFrame) -> DataFrame:
     """How many users first seen on ``first_day`` have an event on each ``day``, and how many there are in all.
 
     A user's days are gathered in one set, which is no longer than the
-    calendar of the collection, however many events the user has.
+    calendar of the collection, however many events the user has.  Events
+    outside the years 1 to 9999 have no day and do not count.
     """
     seen = events.where(F.col("user_id").isNotNull()).select("user_id", utc_day(F.col("timestamp")).alias("day"))
     users = seen.groupBy("user_id").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))

@@ -18,8 +18,9 @@ DAY_TABLE_SCHEMA = (
 def write_events_by_day(events: DataFrame, path: str) -> None:
     """Store events in one folder per UTC day of their timestamp, whatever file they came from.
 
-    Days that are written again are replaced, so writing a collection twice
-    adds nothing.  The rebalance gathers a day's events in few files and
+    Events outside the years 1 to 9999 share one folder without a day.  Days
+    that are written again are replaced, so writing a collection twice adds
+    nothing.  The rebalance gathers a day's events in few files and
     splits a day that is too large for one task.
     """
     dated = events.withColumn("day", utc_day(F.col("timestamp"))).hint("rebalance", F.col("day"))
@@ -30,10 +31,11 @@ def write_events_by_day(events: DataFrame, path: str) -> None:
 def read_events_by_day(spark: SparkSession, path: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """Stored events with ``start <= timestamp <= end``; only the folders of the days in the range are read."""
     events = filter_time_range(spark.read.schema(DAY_TABLE_SCHEMA).parquet(path), start, end)
+    always = F.lit(True)  # events and bounds outside the calendar have no day to compare
     if start is not None:
-        events = events.where(F.col("day") >= utc_day(F.lit(start)))
+        events = events.where(F.coalesce(F.col("day") >= utc_day(F.lit(start)), always))
     if end is not None:
-        events = events.where(F.col("day") <= utc_day(F.lit(end)))
+        events = events.where(F.coalesce(F.col("day") <= utc_day(F.lit(end)), always))
     return events
 
 

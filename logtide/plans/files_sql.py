@@ -59,6 +59,22 @@ stats AS (
 
 FILE_LEDGER = _LEDGER + "SELECT * FROM ledger"
 
+INGEST_LEDGER_HISTORY = _LEDGER + """,
+runs AS (SELECT run_id, max(final_date) AS mark FROM ingest_state GROUP BY run_id),
+every_run AS (SELECT run_id FROM runs UNION ALL SELECT coalesce(max(run_id), 0) + 1 FROM runs),
+first_run AS (
+    SELECT path, coalesce((SELECT min(run_id) FROM runs WHERE mark >= epoch(modified_at)),
+                          (SELECT max(run_id) FROM every_run)) AS run_id
+    FROM landing_files
+)
+SELECT r.run_id, l.source_file, (row_number() OVER by_file)::int AS attempt, l.modified_at, l.n_lines, l.n_valid,
+       l.n_poison, l.status, r.run_id = max(r.run_id) OVER (PARTITION BY l.source_file) AS is_latest
+FROM ledger l
+JOIN first_run f ON f.path = l.source_file
+JOIN every_run r ON r.run_id = f.run_id OR (l.status = 'failed' AND r.run_id > f.run_id)
+WINDOW by_file AS (PARTITION BY l.source_file ORDER BY r.run_id)
+"""
+
 _STATE = """
 current AS (SELECT * FROM ingest_state WHERE run_id = (SELECT max(run_id) FROM ingest_state)),
 mark AS (SELECT max(final_date) AS mark FROM current),
@@ -146,6 +162,7 @@ REFERENCE_SQL = {
     "source_path_partitions": SOURCE_PATH_PARTITIONS,
     "duplicate_base_names": DUPLICATE_BASE_NAMES,
     "file_ledger": FILE_LEDGER,
+    "ingest_ledger_history": INGEST_LEDGER_HISTORY,
     "latest_ingest_state": LATEST_INGEST_STATE,
     "files_since_mark": FILES_SINCE_MARK,
     "high_water_mark": HIGH_WATER_MARK,

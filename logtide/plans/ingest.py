@@ -13,95 +13,51 @@ One run is one Spark plan over all of its files:
 3. **Decide** each file's status from its line counts.  A file with no valid
    line fails; in strict mode a file with a poison line fails as well.
 4. **Publish** the events of files that did not fail as gzipped JSON lines,
-   one folder per ``year/month/day/source_name``, and as a Parquet copy with
-   the same folders for range queries.  Dynamic partition overwrite
-   replaces exactly the folders being written, so a replayed or restarted
-   run never duplicates events.  A file that was published before and fails
-   now keeps its old folder, but the readers below leave it out.
+   one folder per source file, and as a Parquet copy with the same folders for
+   range queries.  Dynamic partition overwrite replaces exactly the folders
+   being written, so a replayed or restarted run never duplicates events.  A
+   file that was published before and fails now keeps its old folder, but the
+   readers below leave it out.
 5. **Record**, only after the write has committed, one ledger row per
-   selected file and the new state (mark and name lists).
+   selected file and what the run changes in the state; then drop the stage.
 
 ``write_events`` does steps 1 to 4 and ``record_run`` the last one; a run that
-stops in between is simply started again.
+stops in between is simply started again.  A run whose files all fail publishes
+nothing and is recorded like any other.
 
-Rejected lines stay in the run's stage table with their reason and text
-(``read_quarantine``).
+Rejected lines are kept with their reason and text (``read_quarantine``).
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions import path_partitions
 from logtide.operators.agents import AgentRules, load_rules
-from logtide.operators.events import enrich_lines, event_json_column
+from logtide.operators.events import enrich_lines
 from logtide.operators.files import file_line_stats, file_statuses, listing_is_small
 from logtide.operators.validate import parse_lines
-from logtide.plans.state import STATE_COLUMNS, current_run
+from logtide.plans.ledger import LEDGER_COLUMNS, CurrentState, latest_ledger, load_state, read_ledger, save_state
+from logtide.plans.store import (
+    FOLDER_COLUMNS,
+    PUBLISHED_COLUMNS,
+    IngestStore,
+    path_exists,
+    publish,
+    publish_table,
+    published_lines,
+    published_table,
+    rejected_lines,
+    remove_stage,
+    save_rejected,
+    save_runs,
+)
 from logtide.session import materialize
 from logtide.sources.events import parse_event_lines
 from logtide.sources.landing import list_source_files, read_selected_logs, with_file_facts
 
-PARTITION_COLUMNS = ("year", "month", "day", "source_name")
-PUBLISHED_COLUMNS = (
-    "source_file",
-    "url",
-    "user_id",
-    "timestamp",
-    "latitude",
-    "longitude",
-    "city",
-    "country",
-    "user_agent",
-    "browser_family",
-    "os_family",
-    "mobile",
-)
-LEDGER_COLUMNS = (
-    "run_id",
-    "source_file",
-    "modified_at",
-    "n_lines",
-    "n_valid",
-    "n_poison",
-    "status",
-    "strict_status",
-    "final_status",
-)
-
-
-@dataclass(frozen=True)
-class IngestStore:
-    """Folders of one ingest deployment: published events, ledger, state and staging."""
-
-    root: str
-
-    @property
-    def events(self) -> str:
-        return os.path.join(self.root, "events")
-
-    @property
-    def event_table(self) -> str:
-        return os.path.join(self.root, "event_table")
-
-    @property
-    def ledger(self) -> str:
-        return os.path.join(self.root, "ledger")
-
-    @property
-    def state(self) -> str:
-        return os.path.join(self.root, "state")
-
-    def stage(self, run_id: int) -> str:
-        """A staging folder of its own for every attempt of a run (or micro-batch), ordered by time."""
-        return os.path.join(self.root, "stage", f"run={run_id}", f"attempt={time.time_ns()}-{uuid.uuid4().hex[:6]}")
-
 
 @dataclass(frozen=True)
 class IngestInputs:
@@ -130,48 +86,24 @@ class WrittenRun:
 
     run_id: int
     selected: int
-    mark: float | None
-    ledger_rows: DataFrame | None
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def stored_state(spark: SparkSession, store: IngestStore, initial: DataFrame) -> DataFrame:
-    """``initial`` plus every state row this store has saved (one folder per run, never rewritten)."""
-    seed = initial.select(*STATE_COLUMNS)
-    if not _exists(spark, store.state):
-        return seed
-    return seed.unionByName(read_state(spark, store))
-
-
-def read_state(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """The state rows saved by this store, in the state table's columns."""
-    saved = spark.read.parquet(store.state)
-    return saved.select(F.col("run_id").cast("bigint").alias("run_id"), *STATE_COLUMNS[1:])
+    before: CurrentState
+    ledger_rows: DataFrame | None = None
+    stage_dir: str | None = None
 
 
 def select_files(
-    listing: DataFrame, state: DataFrame, mode: str, mark: float | None, broadcast: bool = True
+    listing: DataFrame, names: DataFrame, mode: str, mark: float | None, broadcast: bool = True
 ) -> DataFrame:
     """Gzip logs the run takes, with ``base_name`` and ``modified_epoch``.
 
-    The failed names are at most one per listed file; ``broadcast`` says
-    whether the listing is small enough to send them to every task.
+    ``names(base_name, failed)`` are the outcomes so far.  The failed ones are at
+    most one per listed file; ``broadcast`` says whether the listing is small
+    enough to send them to every task.
     """
     gz = with_file_facts(list_source_files(listing))
     if mode == "backfill":
         return gz
-    failed = (
-        current_run(state)
-        .select(F.explode("not_processed_files").alias("base_name"))
-        .distinct()
-        .withColumn("_was_failed", F.lit(True))
-    )
+    failed = names.where("failed").select("base_name", F.lit(True).alias("_was_failed"))
     tagged = gz.join(F.broadcast(failed) if broadcast else failed, "base_name", "left")
     was_failed = F.coalesce(F.col("_was_failed"), F.lit(False))
     if mode == "retry":
@@ -185,20 +117,19 @@ def select_files(
 
 
 def stage_lines(lines: DataFrame, zone: str, geo: DataFrame, rules: AgentRules) -> DataFrame:
-    """Parsed and enriched lines, reduced to what later steps read, with each file's lines kept together.
+    """Parsed and enriched lines, reduced to what later steps read.
 
     Valid lines carry their event fields and enrichment; rejected lines
     carry their reason and raw text.  Enriching here, once, lets the ledger,
     the JSON output and the Parquet copy all read the stage without
-    repeating the lookups.  The rebalance puts a file's lines in one task, so
-    that it gets one output, but lets Spark split a file that is too large for that.
+    repeating the lookups.
     """
     parsed = parse_lines(lines, zone)
     valid = F.col("reason").isNull()
     # Rejected lines have no address to look up.
     parsed = parsed.withColumn("ip", F.when(valid, F.col("ip")))
     enriched = enrich_lines(parsed, geo, rules)
-    staged = enriched.select(
+    return enriched.select(
         "source_file",
         "line_no",
         "reason",
@@ -217,165 +148,48 @@ def stage_lines(lines: DataFrame, zone: str, geo: DataFrame, rules: AgentRules)
         "mobile",
         F.when(~valid, F.col("value")).alias("rejected_value"),
     )
-    return staged.hint("rebalance", F.col("source_file"))
 
 
-def _folders(batch_id: int | None) -> dict[str, Column]:
-    """Columns that name an event's output folder; a stream adds its micro-batch below the source file."""
-    parts = path_partitions(F.col("source_file"))
-    folders = {c: parts[c] for c in PARTITION_COLUMNS}
-    return folders if batch_id is None else folders | {"batch": F.lit(batch_id)}
+def by_file(lines: DataFrame) -> DataFrame:
+    """Raw lines with those of a file in one task, so that the file gets one output.
 
-
-def publish(events: DataFrame, events_dir: str, batch_id: int | None = None) -> None:
-    """Write events as gzipped JSON lines under ``year=/month=/day=/source_name=`` folders.
-
-    Only the folders present in ``events`` are replaced.  No shuffle is
-    added: the stage keeps the lines of a source file together, so a task
-    writes few folders.
+    Spark splits a file that is too large for one task.  The raw line is the
+    narrowest form of the data, and parsing it then runs on every core.
     """
-    folders = _folders(batch_id)
-    out = events.select(event_json_column().alias("value"), *[c.alias(n) for n, c in folders.items()])
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "gzip")
-        .partitionBy(*folders)
-        .text(events_dir)
-    )
-
-
-def publish_table(events: DataFrame, table_dir: str, batch_id: int | None = None) -> None:
-    """Write the same events as Parquet, one folder per source file, sorted by timestamp inside it.
-
-    Range queries on this copy read only the columns they use and skip row
-    groups whose timestamp statistics lie outside the range, instead of
-    parsing every JSON line.  Folders are replaced per source file exactly
-    as the JSON output is.
-    """
-    folders = _folders(batch_id)
-    out = events.select(*PUBLISHED_COLUMNS, *[c.alias(n) for n, c in folders.items()])
-    (
-        out.sortWithinPartitions(*folders, "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*folders)
-        .parquet(table_dir)
-    )
+    return lines.select("source_file", "line_no", "value").hint("rebalance", F.col("source_file"))
 
 
 def without_failed_files(spark: SparkSession, store: IngestStore, events: DataFrame) -> DataFrame:
     """``events`` without those of files that failed in their latest run, which an earlier run may have published."""
-    if not _exists(spark, store.ledger):
+    if not path_exists(spark, store.ledger):
         return events
-    failed = latest_ledger(spark, store).where(F.col("final_status") == "failed").select("source_file")
+    failed = latest_ledger(read_ledger(spark, store)).where(F.col("final_status") == "failed").select("source_file")
     return events.join(failed, "source_file", "left_anti")
 
 
 def read_published_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The published events from the Parquet copy, in the event-record columns (empty before any run)."""
-    schema = ", ".join(
-        f"{c} {t}"
-        for c, t in zip(
-            PUBLISHED_COLUMNS,
-            ("string", "string", "string", "bigint", "double", "double", "string", "string", "string",
-             "string", "string", "boolean"),
-        )
-    )
-    if not _exists(spark, store.event_table):
-        return spark.createDataFrame([], schema)
-    return without_failed_files(spark, store, spark.read.parquet(store.event_table).select(*PUBLISHED_COLUMNS))
+    return without_failed_files(spark, store, published_table(spark, store))
 
 
 def read_event_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The Parquet copy of the published events, in the columns of ``scan_events_json``."""
-    table = read_published_table(spark, store)
-    return table.select(
-        F.col("source_file").alias("file_name"),
-        "url",
-        "user_id",
-        "timestamp",
-        "latitude",
-        "longitude",
-        "city",
-        "country",
-        F.col("user_agent").alias("agent"),
-        "browser_family",
-        "os_family",
-        "mobile",
-    )
+    return read_published_table(spark, store).withColumnsRenamed({"source_file": "file_name", "user_agent": "agent"})
 
 
 def read_published(spark: SparkSession, store: IngestStore, listing: DataFrame) -> DataFrame:
-    """Read published events back, with ``source_file`` restored from the listing.
-
-    Partition columns are typed as text so leading zeros survive; the
-    listing (one row per object) maps each folder back to its source path.
-    """
-    schema = "value string, year string, month string, day string, source_name string"
-    if not _exists(spark, store.events):
-        raw = spark.createDataFrame([], schema)
-    else:
-        raw = spark.read.schema(schema).format("text").load(store.events)
-    keyed = raw.select("value", *PARTITION_COLUMNS)
-    events = parse_event_lines(keyed.withColumn("file_name", F.concat_ws("/", *PARTITION_COLUMNS)))
-    parts = path_partitions(F.col("path"))
-    names = list_source_files(listing).select(
-        F.col("path").alias("source_file"),
-        F.concat_ws("/", *[parts[c] for c in PARTITION_COLUMNS]).alias("file_name"),
-    )
-    joined = events.join(F.broadcast(names) if listing_is_small(listing) else names, "file_name", "left")
-    named = joined.select(
-        F.coalesce(F.col("source_file"), F.col("file_name")).alias("source_file"),
-        "url",
-        "user_id",
-        "timestamp",
-        "latitude",
-        "longitude",
-        "city",
-        "country",
-        F.col("agent").alias("user_agent"),
-        "browser_family",
-        "os_family",
-        "mobile",
-    )
-    return without_failed_files(spark, store, named)
-
+    """Read published events back from their JSON lines, with ``source_file`` restored from the listing.
 
-def _new_state(state: DataFrame, ledger: DataFrame, run_id: int, final_date: float | None) -> DataFrame:
-    """The state saved after a run: one row per name, all sharing ``run_id`` and ``final_date``.
-
-    A run may span several rows whose lists are unioned, so the name lists
-    are written one name per row and never gathered into one task.
-    Processed names accumulate; a name processed now leaves the failed list;
-    names failed now join it.  One extra row with empty lists carries the
-    mark when there are no names at all.
+    The listing (one row per object) maps each folder back to its source path by
+    the hash of that path; events of an object that is no longer listed keep the
+    name of their folder.
     """
-    run = current_run(state)
-    base = F.regexp_extract("source_file", r"([^/]*)$", 1)
-    ok = F.col("final_status") == "processed"
-    old_processed = run.select(F.explode("processed_files").alias("name"))
-    old_failed = run.select(F.explode("not_processed_files").alias("name"))
-    now_ok = ledger.where(ok).select(F.regexp_replace(base, r"\.gz$", "").alias("name"))
-    now_ok_gz = ledger.where(ok).select(base.alias("name"))
-    now_failed = ledger.where(~ok).select(base.alias("name"))
-    processed = old_processed.unionByName(now_ok).distinct()
-    failed = old_failed.join(now_ok_gz, "name", "left_anti").unionByName(now_failed).distinct()
-
-    none = F.array().cast("array<string>")
-    one = F.array(F.col("name"))
-
-    def rows(df: DataFrame, processed_files, not_processed_files) -> DataFrame:
-        return df.select(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            F.current_timestamp().alias("run_at"),
-            F.lit(final_date).cast("double").alias("final_date"),
-            processed_files.alias("processed_files"),
-            not_processed_files.alias("not_processed_files"),
-        )
-
-    mark_row = state.sparkSession.range(1)
-    return rows(processed, one, none).unionByName(rows(failed, none, one)).unionByName(rows(mark_row, none, none))
+    lines = published_lines(spark, store).select("value", F.concat_ws("/", *FOLDER_COLUMNS).alias("file_name"))
+    events = parse_event_lines(lines).withColumn("path_hash", F.substring_index("file_name", "/", -1))
+    names = list_source_files(listing).select(F.col("path").alias("source_file"), F.md5(F.col("path").cast("binary")).alias("path_hash"))
+    joined = events.join(F.broadcast(names) if listing_is_small(listing) else names, "path_hash", "left")
+    named = joined.withColumn("source_file", F.coalesce("source_file", "file_name")).withColumnRenamed("agent", "user_agent")
+    return without_failed_files(spark, store, named.select(*PUBLISHED_COLUMNS))
 
 
 def write_events(
@@ -388,31 +202,28 @@ def write_events(
     columnar: bool = True,
 ) -> WrittenRun:
     """Select, stage and publish; nothing is recorded until ``record_run``."""
-    state = stored_state(spark, store, inputs.state)
-    head = current_run(state).agg(F.max("run_id").alias("r"), F.max("final_date").alias("m")).first()
-    last_run = head["r"] if head and head["r"] is not None else 0
-    mark = head["m"] if head else None
-    run_id = int(last_run) + 1
+    before = load_state(spark, store, inputs.state)
+    run_id = before.run_id + 1
 
     # Per-file tables below have one row per listed file at most; they are
     # broadcast unless the listing itself is too large to send to every task.
     small = listing_is_small(inputs.listing)
-    selected = select_files(inputs.listing, state, mode, mark, broadcast=small)
+    selected = select_files(inputs.listing, before.names, mode, before.mark, broadcast=small)
     files = selected.select(F.col("path").alias("source_file"), F.unix_seconds("modified_at").alias("modified_at"))
     files = materialize(files, "selected") if not small else files
     span = files.agg(F.count("*").alias("n"), F.min("source_file").alias("first"), F.max("source_file").alias("last")).first()
     if span["n"] == 0:
-        return WrittenRun(run_id=run_id, selected=0, mark=mark, ledger_rows=None)
+        return WrittenRun(run_id, 0, before)
 
     rules: AgentRules = load_rules(inputs.rules)
     paths = files.select("source_file")
     if inputs.lines is None:
-        sel_lines = read_selected_logs(paths)
+        sel_lines = read_selected_logs(paths)  # one task reads a whole gzip file, so its lines are together
     else:
         # Paths start with their day, so the span lets the scan skip the row groups of older files.
         near = inputs.lines.where(F.col("source_file").between(span["first"], span["last"]))
-        sel_lines = near.join(F.broadcast(paths) if small else paths, "source_file", "left_semi")
-    stage_dir = store.stage(run_id)
+        sel_lines = by_file(near.join(F.broadcast(paths) if small else paths, "source_file", "left_semi"))
+    stage_dir = store.new_stage(run_id)
     stage_lines(sel_lines, zone, inputs.geo, rules).write.parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
 
@@ -432,16 +243,14 @@ def write_events(
     publish(kept, store.events)
     if columnar:
         publish_table(kept, store.event_table)
-    return WrittenRun(run_id=run_id, selected=span["n"], mark=mark, ledger_rows=ledger_rows)
+    save_rejected(staged, store, run_id)
+    return WrittenRun(run_id, span["n"], before, ledger_rows, stage_dir)
 
 
 def record_ledger(spark: SparkSession, store: IngestStore, run: WrittenRun) -> DataFrame:
     """Save the run's ledger rows; a run that starts again has the same id and replaces its own rows."""
-    out = run.ledger_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    out.partitionBy("run_id").parquet(store.ledger)
-    return spark.read.parquet(store.ledger).where(F.col("run_id") == run.run_id).select(
-        F.col("run_id").cast("bigint").alias("run_id"), *LEDGER_COLUMNS[1:]
-    )
+    save_runs(run.ledger_rows, store.ledger)
+    return read_ledger(spark, store).where(F.col("run_id") == run.run_id)
 
 
 def record_run(spark: SparkSession, inputs: IngestInputs, store: IngestStore, run: WrittenRun) -> IngestRun:
@@ -450,9 +259,9 @@ def record_run(spark: SparkSession, inputs: IngestInputs, store: IngestStore, ru
         return IngestRun(run_id=run.run_id, selected=0, ledger=None)
     written = record_ledger(spark, store, run)
     newest = inputs.listing.agg(F.max(F.unix_micros("modified_at")).alias("us")).first()["us"]
-    marks = [m for m in (run.mark, None if newest is None else newest / 1_000_000.0) if m is not None]
-    new_state = _new_state(stored_state(spark, store, inputs.state), written, run.run_id, max(marks) if marks else None)
-    new_state.write.mode("append").partitionBy("run_id").parquet(store.state)
+    marks = [m for m in (run.before.mark, None if newest is None else newest / 1_000_000.0) if m is not None]
+    save_state(store, run.before, written, max(marks) if marks else None)
+    remove_stage(spark, run.stage_dir)
     return IngestRun(run_id=run.run_id, selected=run.selected, ledger=written)
 
 
@@ -474,19 +283,7 @@ def run_ingest(
 
 
 def read_quarantine(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """Rejected lines with their reason, from the latest staged attempt of each source file."""
-    staged = spark.read.schema(
-        "source_file string, line_no bigint, reason string, rejected_value string, run bigint, attempt string"
-    ).parquet(os.path.join(store.root, "stage"))
-    latest = staged.groupBy("source_file").agg(F.max(F.struct("run", "attempt")).alias("_last"))
-    keep = staged.join(latest, "source_file").where(F.struct("run", "attempt") == F.col("_last"))
-    return keep.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "reason", F.col("rejected_value").alias("value")
-    )
-
-
-def latest_ledger(spark: SparkSession, store: IngestStore) -> DataFrame:
-    """The newest ledger row of every file (the latest attempt wins)."""
-    ledger = spark.read.parquet(store.ledger)
-    latest = ledger.groupBy("source_file").agg(F.max("run_id").alias("run_id"))
-    return ledger.join(latest, ["source_file", "run_id"])
+    """Rejected lines with their reason, from the latest run of each source file."""
+    latest = latest_ledger(read_ledger(spark, store)).select("source_file", "run_id")
+    rejected = rejected_lines(spark, store).join(latest, ["source_file", "run_id"], "left_semi")
+    return rejected.select("source_file", "line_no", "reason", "value")

@@ -30,15 +30,6 @@ def current_mark(state: DataFrame) -> float | None:
     return None if row is None else row["m"]
 
 
-def failed_names(state: DataFrame) -> DataFrame:
-    """Distinct failed names of the current run, one per row as ``base_name``."""
-    return (
-        current_run(state)
-        .select(F.explode("not_processed_files").alias("base_name"))
-        .distinct()
-    )
-
-
 def latest_ingest_state(state: DataFrame) -> DataFrame:
     """One row per name in the current run's lists, flagged by which list holds it, with the mark."""
     run = current_run(state)

@@ -13,6 +13,13 @@ SENTINEL = "Not available"
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
+# The parts of an event object that the columns below are read from.
+_EVENT_SHAPE = (
+    "array<struct<url variant, user_id variant, timestamp variant, "
+    "location struct<latitude variant, longitude variant, city variant, country variant>, "
+    "user_agent struct<mobile variant, string variant, os_family variant, browser_family variant>>>"
+)
+
 EVENT_COLUMNS = (
     "file_name",
     "url",
@@ -67,10 +74,13 @@ def parse_event_lines(lines: DataFrame, value_col: str = "value", file_col: str
     or otherwise malformed text; every field is then read from it with its
     JSON type checked.  The timestamp drops any fraction.  In ``location`` and
     ``user_agent`` the sentinel text, a JSON null, a missing key or a value of
-    the wrong JSON type all become null.
+    the wrong JSON type all become null.  Of a key that an object repeats, the
+    last value counts.
     """
     # As the only element of an array, a document cannot be followed by other text.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    text = F.concat(F.lit("["), F.col(value_col), F.lit("]"))
+    # A variant admits no repeated keys; only lines that it refuses are parsed by their shape.
+    whole = F.coalesce(F.try_parse_json(text), F.to_variant_object(F.from_json(text, _EVENT_SHAPE)))
     doc = F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
     # The one-element inline keeps the filters below from being rewritten
     # into (and repeating) the parse.
@@ -117,7 +127,7 @@ def read_event_files(
     them; note that in-range events in a file stamped out of range are then
     missed (``stamp_pruning_loss`` measures how many).
     """
-    df = spark.read.text(paths)
+    df = spark.read.text(paths, lineSep="\n")
     if start is not None or end is not None:
         df = df.where(stamp_kept(file_stamp(F.col("_metadata.file_name")), start, end))
     return df.select(file_path().alias("file_name"), "value")

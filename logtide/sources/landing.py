@@ -76,12 +76,13 @@ def read_gzip_lines(spark: SparkSession, paths: list[str] | str, number_lines: b
 
     Spark decompresses by file suffix; a gzip file is not splittable, so each
     file is read whole by one task.  A corrupt file fails the job rather than
-    being skipped.  Line numbers need a per-file ordering, which costs a
+    being skipped.  Only a line feed ends a line; a carriage return before it is
+    removed, any other belongs to the text.  Line numbers need a per-file ordering, which costs a
     shuffle of all lines, so they are only computed when asked for; without
     them ``line_no`` is null.
     """
     lines = (
-        spark.read.text(paths)
+        spark.read.text(paths, lineSep="\n")
         .select(file_path().alias("source_file"), F.col("value"))
         .withColumn("value", strip_trailing_cr(F.col("value")))
     )

@@ -47,6 +47,7 @@ def text_stream(spark: SparkSession, uri: str, glob: str = "*.gz", max_file_age:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFileAge", max_file_age)
+        .option("lineSep", "\n")
         .load(uri)
         .select(file_path().alias("source_file"), F.lit(None).cast("bigint").alias("line_no"), "value")
     )

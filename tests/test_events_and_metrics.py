@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 from builders import EVENT_JSON_SCHEMA, geo_df, line, lines_df, rules_df
 
 from logtide.operators import agents, events, metrics, validate
+from logtide.plans import collection
 from logtide.sources import events as event_source
 
 # Made-up events; the user ids are short stand-ins.
@@ -166,3 +168,24 @@ def test_fill_not_available(spark):
     rows = events.fill_not_available(enriched).orderBy("line_no").collect()
     assert (rows[0]["latitude_text"], rows[0]["longitude_text"]) == ("10.5", "20.25")
     assert rows[1]["city"] == "Not available" and rows[1]["latitude_text"] == "Not available"
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # Made-up lines: a key repeated at the top and in a nested object, then the same cut off and followed by more text.
+    whole = '{"timestamp":1,"timestamp":2.0,"url":"u","location":{"city":"a","city":"b"},"user_agent":{"mobile":true}}'
+    lines = spark.createDataFrame([("f", whole), ("f", whole[:-1]), ("f", whole + "{}"), ("f", whole + "," + whole)], EVENT_JSON_SCHEMA)
+    assert [(r.timestamp, r.url, r.city, r.mobile) for r in event_source.scan_events_json(lines).collect()] == [(2, "u", "b", True)]
+
+
+def test_a_time_beyond_the_calendar_has_no_day(spark, tmp_path):
+    times = [1709596800, 1709596800000000, -(2**62)]  # the second one is in microseconds
+    rows = [("f", f'{{"timestamp":{t},"user_id":"u{i}"}}') for i, t in enumerate(times)]
+    events = event_source.scan_events_json(spark.createDataFrame(rows, EVENT_JSON_SCHEMA))
+    day = dt.date(2024, 3, 5)
+    assert {r.day: r.n_events for r in metrics.daily_metrics(events).collect()} == {day: 1, None: 2}
+    assert {r.day: r.n_events for r in metrics.daily_users_distinct_approx(events).collect()} == {day: 1, None: 2}
+    assert [tuple(r) for r in metrics.user_retention(events).collect()] == [(day, day, 1, 1)]
+    path = str(tmp_path / "by-day")
+    collection.write_events_by_day(events, path)
+    for start, end, n in ((None, None, 3), (0, None, 2), (None, times[0], 2), (times[1], None, 1)):
+        assert collection.read_events_by_day(spark, path, start, end).count() == n

@@ -6,6 +6,7 @@ Paths, names and lines are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import gzip
 import json
 import os
@@ -19,17 +20,16 @@ from pyspark.sql import functions as F
 from logtide import jobs
 from logtide.plans.ingest import (
     IngestInputs,
-    IngestStore,
-    latest_ledger,
     read_published,
-    read_quarantine,
     read_published_table,
-    read_state,
+    read_quarantine,
     record_ledger,
     run_ingest,
     write_events,
 )
+from logtide.plans.ledger import latest_ledger, read_ledger, read_state, replayed_attempts
 from logtide.plans.state import latest_ingest_state
+from logtide.plans.store import IngestStore, published_lines
 from logtide.session import new_work_dir
 from logtide.sources.landing import read_gzip_lines, read_landing_listing
 
@@ -92,7 +92,7 @@ def saved_state(spark, store):
 
 
 def ledger(spark, store):
-    return {r["source_file"]: r for r in latest_ledger(spark, store).collect()}
+    return {r["source_file"]: r for r in latest_ledger(read_ledger(spark, store)).collect()}
 
 
 def test_incremental_run_publishes_valid_files_and_records_all(spark):
@@ -113,8 +113,8 @@ def test_incremental_run_publishes_valid_files_and_records_all(spark):
 
     # The gzip JSON output is one folder per source file.
     day = os.path.join(store.events, "year=2024", "month=03", "day=05", "source_name=edge-1709596800.gz")
-    files = [f for f in os.listdir(day) if f.endswith(".gz")]
-    with gzip.open(os.path.join(day, files[0]), "rt") as fh:
+    (file,) = glob.glob(os.path.join(day, "path_hash=*", "*.gz"))
+    with gzip.open(file, "rt") as fh:
         doc = json.loads(fh.readline())
     assert set(doc) == {"url", "user_id", "timestamp", "location", "user_agent"}
 
@@ -227,11 +227,7 @@ def test_events_of_a_file_that_fails_later_are_withheld(spark):
 
 def test_metrics_of_published_events(spark):
     inputs = landing(spark)
-    folder = tempfile.mkdtemp(prefix="logtide-tables-")
-    tables = {"access_lines": inputs.lines, "landing_files": inputs.listing, "ingest_state": inputs.state,
-              "geo_ranges": inputs.geo, "agent_rules": inputs.rules}
-    for name, table in tables.items():
-        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    folder = _tables(inputs)
     # Only the file without poison lines is published: four users who saw one page each, on one domain.
     assert {(r["metric"], r["label"]): r["value"] for r in jobs.published_event_metrics(spark, folder).collect()} == {
         ("users_distinct", None): 4.0,
@@ -308,3 +304,75 @@ def test_a_run_without_lines_opens_only_new_and_failed_files(spark, tmp_path):
     assert run_ingest(spark, inputs, store).selected == 3
     statuses = {os.path.basename(k): (v["n_lines"], v["final_status"]) for k, v in ledger(spark, store).items()}
     assert statuses == {"new-1.gz": (2, "processed"), "empty-1.gz": (0, "failed"), "failed-1.gz": (1, "processed")}
+
+
+def _tables(inputs):
+    """The job's inputs as a folder of tables."""
+    folder = tempfile.mkdtemp(prefix="logtide-tables-")
+    tables = {"access_lines": inputs.lines, "landing_files": inputs.listing, "ingest_state": inputs.state,
+              "geo_ranges": inputs.geo, "agent_rules": inputs.rules}
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("listed", ["only failing files", "no files", "no gzip files"])
+def test_a_run_that_publishes_nothing_gives_no_rows(spark, listed):
+    inputs = landing(spark)
+    wanted = {"only failing files": F.col("path").isin(B, E), "no files": F.lit(False), "no gzip files": F.col("path") == MARKER}
+    folder = _tables(replace(inputs, listing=inputs.listing.where(wanted[listed])))
+    for job in (jobs.incremental_ingest, jobs.incremental_ingest_strict, jobs.ingest_backfill_all, jobs.sink_events_json_gzip,
+                jobs.ingest_restart_after_stop, jobs.retry_failed_files, jobs.ingest_stream_available_now):
+        assert job(spark, folder).count() == 0, job.__name__
+    counts = {r["metric"]: r["value"] for r in jobs.published_event_metrics(spark, folder).collect()}
+    assert counts == {"users_distinct": 0, "users_seen_once": 0, "domains_distinct": 0, "domains_seen_once": 0, "device_share": None}
+
+
+@pytest.mark.parametrize("runs", [1, 2])
+def test_equal_paths_in_two_buckets_have_an_output_each(spark, runs):
+    other = A.replace("s3a://landing", "s3a://other")
+    inputs = landing(spark, extra_lines=[(other, 1, line(user=h("z")))], extra_files=[(other, ts(6), 10)])
+    store = IngestStore(new_work_dir(spark, "t-buckets"))
+    for k in range(runs):
+        listing = inputs.listing if runs == 1 else inputs.listing.where(F.col("path") == (A, other)[k])
+        run_ingest(spark, replace(inputs, listing=listing), store, mode="backfill")
+    want = {A: 4, other: 1} | ({C: 2} if runs == 1 else {})
+    assert published_counts(spark, store, inputs.listing) == want
+    assert {r["source_file"]: r["count"] for r in read_published_table(spark, store).groupBy("source_file").count().collect()} == want
+    assert published_lines(spark, store).count() == sum(want.values())
+
+
+def test_a_run_saves_only_what_it_changes(spark):
+    inputs = landing(spark)
+    store = IngestStore(new_work_dir(spark, "t-changes"))
+    for _ in range(3):  # the second and third run try the two failed files again, to no avail
+        run_ingest(spark, inputs, store)
+    log = spark.read.parquet(store.state).where("base_name IS NOT NULL").groupBy("run_id").count()
+    assert {r["run_id"]: r["count"] for r in log.collect()} == {1: 2, 2: 4}
+    assert saved_state(spark, store)[2] == ["bad-1709596800.gz", "empty-1709683200.gz", "gone.gz"]
+    assert not glob.glob(os.path.join(store.root, "stage", "*", "*", "*"))
+
+
+def test_replayed_runs_take_each_file_at_the_first_mark_that_covers_it(spark):
+    marks = [(2, 100.0), (3, 50.0), (5, 300000.5), (7, 300000.5), (8, 900000.0)]  # run 3 was saved with an older mark
+    state = spark.createDataFrame([(r, None, m, [], []) for r, m in marks], STATE_SCHEMA)
+    times = {"old": -7.0, "first": 100.0, "second": 100.5, "edge": 300000.5, "later": 300001.0, "new": 900000.1}
+    files = [(f"{n}.gz", dt.datetime.fromtimestamp(t, dt.timezone.utc), 1) for n, t in times.items()]
+    listing = spark.createDataFrame(files, LISTING_SCHEMA)
+    want = {"old": 2, "first": 2, "second": 5, "edge": 5, "later": 8, "new": 9}
+    for status, later in (("processed", []), ("failed", [2, 3, 5, 7, 8, 9])):
+        ledger_rows = spark.createDataFrame(
+            [(f"{n}.gz", 0, 0, 0, 0, status, status) for n in times],
+            "source_file string, modified_at bigint, n_lines bigint, n_valid bigint, n_poison bigint, status string, strict_status string",
+        )
+        got = {}
+        for r in replayed_attempts(ledger_rows, listing, state).collect():
+            got.setdefault(r["source_file"][:-3], []).append(r["run_id"])
+        assert {n: sorted(r) for n, r in got.items()} == {n: [r, *(x for x in later if x > r)] for n, r in want.items()}
+    assert {r["run_id"] for r in replayed_attempts(ledger_rows, listing, state.limit(0)).collect()} == {1}
+
+
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    with gzip.open(tmp_path / "edge-1.gz", "wb") as f:
+        f.write(b"one\rpart\r\ntwo\n")
+    assert sorted(r["value"] for r in read_gzip_lines(spark, str(tmp_path)).collect()) == ["one\rpart", "two"]

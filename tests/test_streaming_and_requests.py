@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from logtide import jobs
 from logtide.operators import metrics, validate
-from logtide.plans.ingest import IngestStore, read_published, read_published_table
+from logtide.plans.ingest import read_published, read_published_table
+from logtide.plans.ledger import latest_ledger, read_ledger
+from logtide.plans.store import IngestStore
 from logtide.plans.requests import answer_range_requests
 from logtide.session import new_work_dir
 from logtide.sources import events as event_source
 from logtide.sources.tables import read_table
 from logtide.streaming import monitors
-from logtide.streaming.ingest_stream import run_ingest_stream, stream_ledger
+from logtide.streaming.ingest_stream import run_ingest_stream
 from logtide.streaming.runner import EVENT_LINE_SCHEMA, LINE_SCHEMA, table_stream
 
 
@@ -76,9 +78,10 @@ def test_a_file_split_over_batches_keeps_all_events(spark):
         stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
         run_ingest_stream(spark, stream, listing, geo_df(spark), rules_df(spark), store)
         assert {r["user_id"] for r in read_published_table(spark, store).collect()} == {h("a"), h("b"), h("c")}
-        found = {r["source_file"]: (r["n_lines"], r["n_valid"], r["status"]) for r in stream_ledger(spark, store, listing).collect()}
+        found = {r["source_file"]: (r["n_lines"], r["n_valid"], r["status"]) for r in latest_ledger(read_ledger(spark, store)).collect()}
         assert found == {path: (5, 3, "processed"), empty: (0, 0, "failed")}
     assert read_published(spark, store, listing).count() == 3
+    assert read_ledger(spark, store).count() == 2  # no news, no new rows
 
 
 def _events(spark):
