@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from logtide.llm import (
     host_trust,
     language,
     main_text,
+    merkle_log,
     near_duplicates,
     packing,
     perplexity,
@@ -111,3 +113,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_batches(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The batch and slot of every piece of every document, with the least padding."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer(tokenizer))
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, proof and check of every document; a third of them are checked with their capital letters made small."""
+    docs = _table(spark, data_dir, "documents")
+    recorded = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*recorded[:-1], F.translate("text", string.ascii_uppercase, string.ascii_lowercase)]
+    is_changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return merkle_log.verify(docs, merkle_log.row_digest(recorded), F.when(is_changed, merkle_log.row_digest(changed)))
