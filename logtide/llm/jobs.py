@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm import (
+    fingerprints,
     host_trust,
     language,
     main_text,
@@ -122,3 +123,8 @@ def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = [*recorded[:-1], F.translate("text", string.ascii_uppercase, string.ascii_lowercase)]
     is_changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     return merkle_log.verify(docs, merkle_log.row_digest(recorded), F.when(is_changed, merkle_log.row_digest(changed)))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the component of similar documents it belongs to."""
+    return fingerprints.fingerprint_components(_table(spark, data_dir, "documents"))
