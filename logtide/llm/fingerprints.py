@@ -41,6 +41,7 @@ DIVISION = 4  # levels that a large unit of work goes down at once
 UNIT_PAIRS = 1 << 25  # pairs of fingerprints that one unit of work may have
 UNIT_VALUES = 1 << 20  # fingerprints that it may have
 FREQUENT = 1000  # a fingerprint of more than one in so many documents is looked up without a shuffle
+FEW = 256  # pairs of values below two nodes that are compared at once
 PIECE = 1 << 16  # shingles counted, or node pairs compared, at a time
 
 
@@ -134,23 +135,31 @@ def linked_pairs(values: np.ndarray, nodes: np.ndarray, level: np.ndarray) -> It
             half = len(nodes) // 2
             stack += [(nodes[part], level[part], differing[part]) for part in (slice(half), slice(half, None))]
             continue
-        leaf = (nodes[:, 1] - nodes[:, 0] == 1) & (nodes[:, 3] - nodes[:, 2] == 1)
-        a, b = nodes[leaf, 0], nodes[leaf, 2]
-        near = (a != b) & (np.bitwise_count(values[a] ^ values[b]) <= BUDGET)
-        yield a[near], b[near]
-        nodes, level, differing = nodes[~leaf], level[~leaf], differing[~leaf]
+        few = (nodes[:, 1] - nodes[:, 0]) * (nodes[:, 3] - nodes[:, 2]) <= FEW
+        yield _near(values, nodes[few])
+        nodes, level, differing = nodes[~few], level[~few], differing[~few]
+        if not len(nodes):
+            continue
         bit = np.uint64(1) << (BITS - 1 - level).astype(np.uint64)
         a, a_end, b, b_end = nodes.T
         a_ones, b_ones = _first_with(values, a, a_end, bit), _first_with(values, b, b_end, bit)
-        for borders, more in (
-            ((a, a_ones, b, b_ones), 0),
-            ((a_ones, a_end, b_ones, b_end), 0),
-            ((a, a_ones, b_ones, b_end), 1),
-            ((a_ones, a_end, b, np.where(a == b, b, b_ones)), 1),  # a node has only one mixed pair with itself
-        ):
-            kept = (borders[0] < borders[1]) & (borders[2] < borders[3]) & (differing + more <= BUDGET)
-            if kept.any():
-                stack.append((np.stack(borders, axis=1)[kept], level[kept] + 1, differing[kept] + more))
+        once = np.where(a == b, b, b_ones)  # a node has only one mixed pair with itself
+        down = [(a, a_ones, b, b_ones), (a_ones, a_end, b_ones, b_end), (a, a_ones, b_ones, b_end), (a_ones, a_end, b, once)]
+        nodes = np.concatenate([np.stack(borders, axis=1) for borders in down])
+        differing = np.concatenate([differing, differing, differing + 1, differing + 1])
+        kept = (nodes[:, 0] < nodes[:, 1]) & (nodes[:, 2] < nodes[:, 3]) & (differing <= BUDGET)
+        stack.append((nodes[kept], np.tile(level + 1, 4)[kept], differing[kept]))
+
+
+def _near(values: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs within the budget below pairs of nodes with few values, found by comparing them all."""
+    wide = nodes[:, 3] - nodes[:, 2]
+    sizes = (nodes[:, 1] - nodes[:, 0]) * wide
+    pair = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    down, across = np.divmod(pair, np.repeat(wide, sizes))
+    a, b = np.repeat(nodes[:, 0], sizes) + down, np.repeat(nodes[:, 2], sizes) + across
+    near = (a < b) & (np.bitwise_count(values[a] ^ values[b]) <= BUDGET)
+    return a[near], b[near]
 
 
 def _first_with(values: np.ndarray, begin: np.ndarray, end: np.ndarray, bit: np.ndarray) -> np.ndarray:
