@@ -20,6 +20,7 @@ from logtide.llm import (
     phrase_index,
     quality,
     token_store,
+    whitening,
 )
 from logtide.llm.sampling import held_out
 from logtide.session import new_work_dir
@@ -128,3 +129,8 @@ def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the component of similar documents it belongs to."""
     return fingerprints.fingerprint_components(_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the strongest components of the whole table, each scaled to variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
