@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-PIECE = 1 << 20  # bytes hashed at a time
-GROUP = 8 << 20  # bytes of text handled together
+PIECE = 1 << 18  # bytes hashed at a time
+GROUP = 2 << 20  # bytes of text handled together
 
 _tables: dict[int, np.ndarray] = {}
 
@@ -53,6 +55,13 @@ def groups(sizes: list[int], limit: int = GROUP) -> Iterator[tuple[int, int]]:
         yield lo, len(sizes)
 
 
+def text_groups(texts: pa.Array, limit: int = GROUP) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Ranges of a column with their texts as bytes (null: empty), one group of ``limit`` bytes at a time."""
+    data = texts.cast(pa.binary())
+    for lo, hi in groups(pc.fill_null(pc.binary_length(data), 0).to_pylist(), limit):
+        yield lo, hi, [t or b"" for t in data.slice(lo, hi - lo).to_pylist()]
+
+
 def _pieces(data: bytes) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE bytes that end at a space (or where a longer word ends)."""
     lo = 0

@@ -76,18 +76,18 @@ def host_scores(pages: DataFrame) -> DataFrame:
     )
     hosts = materialize(hosts, "seeds")
     allowed = hosts.select(F.lit("trust").alias("kind"), "node", F.col("allowed").alias("seed"))
-    # a host without links keeps its trust
-    still = allowed.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_anti")
-    edges = _weighted(links).select(F.lit("trust").alias("kind"), "src", "dst", "weight")
-    edges = materialize(edges.unionAll(still.select("kind", "node", "node", F.lit(1.0))), "host-edges")
+    edges = materialize(_weighted(links).select(F.lit("trust").alias("kind"), "src", "dst", "weight"), "host-edges")
     trust = propagate(edges, allowed, DAMPING, ROUNDS).select("node", F.col("score").alias("trust"))
     outward = materialize(_weighted(links.where("src != dst")), "outward-links")
     distrust = inherit(outward, hosts.select("node", F.col("blocked").alias("seed")), DAMPING, ROUNDS)
-    # what links bring is added to what a host's own pages show, never set against it
+    # Trust adds up over all hosts that link here; like distrust it has to stay below one.
+    bounded = F.greatest(F.col("trust") / (1 + F.col("trust")), "allowed")
+    # What its own pages show of a host stands, whoever links to it.
+    shown = F.col("blocked") - F.col("allowed") >= THRESHOLD
     return (
         hosts.join(trust, "node", "left")
         .join(distrust.withColumnRenamed("score", "distrust"), "node")
-        .select(F.col("node").alias("host"), F.greatest("trust", "allowed").alias("trust"), "distrust")
+        .select(F.col("node").alias("host"), F.when(shown, F.col("allowed")).otherwise(bounded).alias("trust"), "distrust")
     )
 
 

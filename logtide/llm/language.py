@@ -14,6 +14,7 @@ language in alphabetical order; repeated rows are predicted one by one.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,19 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.sampling import bounded_sample, excerpt, held_out
+from logtide.llm.sampling import held_out
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 14  # of each width
 VECTOR = 6  # numbers per byte
-SAMPLE_DOCS = 1500  # documents learned from for each language, about
+SAMPLE_WINDOWS = 1500  # windows learned from for each language, about
 MAX_SAMPLE = 60_000  # and for all languages together
 EPOCHS = 5
 BATCH = 32  # windows computed together
 RATE = 0.004
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # also finds numerals such as ½
 
 
 @dataclass
@@ -65,7 +66,7 @@ class LanguageModel:
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
         """Language and score of each whole text."""
-        known = [bool(self.languages) and bool(t) and bool(LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
+        known = [bool(self.languages) and bool(t) and _has_letter(t.decode("utf-8", "replace")) for t in texts]
         sums = np.zeros((len(texts), max(1, len(self.languages))))
         for rows, windows, weights in _windowed([t if k else b"" for t, k in zip(texts, known, strict=True)]):
             np.add.at(sums, rows, self.probabilities(windows) * weights[:, None])
@@ -75,6 +76,10 @@ class LanguageModel:
         return names, [float(min(1.0, s)) if k else 0.0 for s, k in zip(scores, known, strict=True)]
 
 
+def _has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in MAYBE_LETTER.finditer(text))
+
+
 def _softmax(odds: np.ndarray) -> np.ndarray:
     e = np.exp(odds - odds.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -105,7 +110,7 @@ def _windowed(texts: list[bytes], limit: int = 4096) -> Iterator[tuple[np.ndarra
 
 
 def train(texts: list[bytes], labels: list[str], seed: int = 5) -> LanguageModel:
-    """Fit the network to one window per text by minibatch gradient descent with Adam steps."""
+    """Fit the network to the first window of each text by minibatch gradient descent with Adam steps."""
     random, languages = np.random.default_rng(seed), sorted(set(labels))
     span, n_filters = max(WIDTHS), FILTERS * len(WIDTHS)
     used = np.zeros((span * VECTOR, n_filters), np.float32)  # narrower filters see only their own width
@@ -162,24 +167,32 @@ def train(texts: list[bytes], labels: list[str], seed: int = 5) -> LanguageModel
     return model
 
 
-def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Train on about ``sample_docs`` documents of each language outside the held-out third.
+def fit(docs: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> LanguageModel:
+    """Train on about ``sample_windows`` windows of each language, from whole texts outside the held-out third.
 
-    One window per chosen document reaches the driver; ``MAX_SAMPLE`` bounds
-    their number over all languages.
+    ``MAX_SAMPLE`` bounds the windows of all languages together, which reach the driver.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out()).select("doc_id", "lang")
-    languages = docs.where(F.col("lang").isNotNull()).select("lang").distinct().count()
-    chosen = bounded_sample(usable, "doc_id", min(sample_docs, MAX_SAMPLE // max(1, languages)), by="lang")
-    rows = (
-        docs.select("doc_id", "text", "lang")
-        .join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
-        .where(F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", excerpt("text", WINDOW).alias("text"))
-        .toPandas()
-        .sort_values(["doc_id", "lang", "text"])
-    )
-    return train([t.encode() for t in rows["text"]], rows["lang"].tolist())
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out()).select("doc_id", "lang", "text")
+    sizes = F.ceil(F.octet_length("text") / WINDOW)  # windows of a text
+    totals = known.groupBy("lang").agg(F.sum(sizes).alias("n")).collect()  # one row per language
+    wanted = min(sample_windows, MAX_SAMPLE // max(1, len(totals)))
+    shares = {r["lang"]: min(1.0, wanted / r["n"]) for r in totals}
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, windows = [], []
+            for i, (lang, text) in enumerate(zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()), strict=True)):
+                data = text.as_py()
+                salt = zlib.crc32(data, zlib.crc32(str(batch["doc_id"][i].as_py()).encode()))
+                random = np.random.default_rng(salt)  # the same windows every time
+                n = -(-len(data) // WINDOW)
+                for k in np.flatnonzero(random.random(n) < shares[lang]).tolist():
+                    langs.append(lang)
+                    windows.append(data[k * WINDOW : (k + 1) * WINDOW])
+            yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "window": pa.array(windows, pa.binary())})
+
+    rows = known.mapInArrow(chosen, "lang string, window binary").toPandas().sort_values(["lang", "window"])
+    return train(rows["window"].tolist(), rows["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

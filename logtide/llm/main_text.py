@@ -41,13 +41,19 @@ OUTSIDE_TAGS = frozenset("nav footer aside form menu dialog button select textar
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE_CONTAINERS = frozenset(("button", "select", "textarea", "span"))
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# A class, id or role names such a place if it is one of these words, alone or with some that only say where or what it is.
+OUTSIDE_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+PLAIN_WORDS = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|container|form|global|inner|left|links?|list|main|outer|page|posts?|primary|right|"
+    r"secondary|section|site|slot|thread|top|wrap|wrapper|\d+)"
+)
+OUTSIDE_NAMES = re.compile(rf"(?:^|\s)(?:{PLAIN_WORDS}[_-]+)*{OUTSIDE_WORDS}(?:[_-]+(?:{OUTSIDE_WORDS}|{PLAIN_WORDS}))*(?:$|\s)", re.I)
+COMMENT_NAMES = re.compile(r"comments?|disqus|replies", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 
 LONG_BLOCK = 200  # characters from which a text-like block is surely content
 SHORT_BLOCK = 70  # characters below which a block alone says nothing
@@ -75,7 +81,7 @@ class BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
     def _place_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        if self._place in ("hidden", "outside"):
+        if self._place in ("hidden", "outside") or (self._place == "named" and tag not in ARTICLE_TAGS):
             return self._place
         named = dict(attrs)
         if tag in HIDDEN_TAGS or "hidden" in named or named.get("aria-hidden") == "true":
@@ -84,7 +90,8 @@ class BlockParser(HTMLParser):
             return "outside"
         names = f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}"
         if tag not in ("html", "body") and names != "  " and OUTSIDE_NAMES.search(names):
-            return "outside"
+            # only a container named for comments may hold articles that are none
+            return "outside" if COMMENT_NAMES.search(names) else "named"
         return "article" if tag in ARTICLE_TAGS else self._place
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -137,17 +144,15 @@ def _stop_share(text: str) -> float:
 
 
 def _classify(text: str, link_chars: int, place: str, use_stop_words: bool) -> int:
-    """First pass.  Places: ``article`` (in article or main), ``page`` (elsewhere), ``outside`` (never content)."""
-    if place == "outside":
+    """First pass.  Places: ``article`` (in article or main), ``page`` (elsewhere), ``outside`` and ``named`` (never content)."""
+    if place in ("outside", "named"):
         return BAD
     if link_chars > LINK_DENSITY * len(text):
         return UNSURE if place == "article" and link_chars < len(text) * 0.9 else BAD
     if len(text) < SHORT_BLOCK:
         return UNSURE
-    if place == "article":
-        return GOOD
     if use_stop_words and _stop_share(text) < STOP_DENSITY:
-        return UNSURE if len(text) < LONG_BLOCK else BAD
+        return UNSURE if len(text) < LONG_BLOCK or place == "article" else BAD
     return GOOD
 
 
@@ -177,7 +182,8 @@ def extract_main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = BlockParser()
-    parser.feed(html)
+    last = html.rfind(">") + 1  # behind it a tag can only be cut off, and looking for its end would take long
+    parser.feed(html[:last] + CUT_OFF.split(html[last:], maxsplit=1)[0])
     parser.close()
     blocks = parser.blocks
     loose = " ".join(text for text, _, place in blocks if place == "page")

@@ -5,18 +5,19 @@ occurred before, so that repeated passages count as often as they stand there.
 A sketch takes the ``LENGTH`` shingles with the smallest hashes and keeps them in
 text order; two documents share a sketch only if they agree on these shingles
 and on their order.  Documents that share any of ``SKETCHES`` sketches are
-candidates.  Their similarity is that of the longest common sequence of
-shingles, as a share of all shingles of both; a band around the diagonal holds
-every match that an alignment above the threshold can use.
+candidates.  Aligning their shingles finds the passages of five or more words that
+both have in the same order; these words, as a share of all words of both, are
+their similarity.  A band around the diagonal holds every match that an alignment
+above the threshold can use.
 
 Copies are taken together first.  The texts that share a sketch are not compared
 all with each other: in ``ROUNDS`` rounds every text of such a group is compared
 with one of its members, which takes most classes together.  The texts of groups
 that still hold several classes are then split by their rarest shingles, of which
-two texts above the threshold always share one.  Of each such pair in different
-classes, sizes, places and marks of the shingles show whether it can reach the
-threshold at all; every pair that can is aligned, so no link is left out.  Linked
-documents and those linked to them form one class.
+two texts with a share of common shingles above the threshold always share one.  Of
+each such pair in different classes, sizes, places and marks of the shingles show
+whether it can reach that share at all; every pair that can is aligned, so none of
+these links is left out.  Linked documents and those linked to them form one class.
 
 Defined results: a document without words is alone in its class; a class is
 named by its smallest document id, null only if it has no other; repeated rows
@@ -34,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.arrays import BASE, groups, hash_words, mix, window_hashes
+from logtide.llm.arrays import BASE, hash_words, mix, text_groups, window_hashes
 from logtide.llm.graph import merge_components
 from logtide.llm.phrase_index import TERMS
 from logtide.session import materialize
@@ -42,7 +43,7 @@ from logtide.session import materialize
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 20
-LENGTH = 5  # shingles of a sketch
+LENGTH = 3  # shingles of a sketch
 SHORT = 12  # documents of at most so many shingles also get sketches of one shingle
 ROUNDS = 2  # comparisons with one member before groups are split
 MARKS = 8  # 64-bit numbers that mark which shingles a text has
@@ -117,28 +118,44 @@ def sketches(labelled: np.ndarray, starts: np.ndarray) -> list[list[int]]:
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
-    """Length of the longest common sequence of two shingle lists, as a share of all their shingles.
+    """Words in passages that both texts have in the same order, as a share of all words of both.
 
+    ``a`` and ``b`` are shingle lists; a passage is as long as a shingle or longer.
     Values below ``threshold`` may come out too low, never too high.
     """
-    total = len(a) + len(b)
-    if not total or min(len(a), len(b)) < threshold * max(len(a), len(b)):
+    sizes = len(a) + SHINGLE - 1, len(b) + SHINGLE - 1
+    wanted = threshold / (1 + threshold) * sum(sizes)  # words that have to be aligned
+    if not len(a) or not len(b) or min(sizes) < wanted - 1e-6:
         return 0.0
     common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(common) < threshold * (total - len(common)):
+    if SHINGLE * len(common) < wanted - 1e-6:
         return 0.0
-    band = total * (1 - threshold) / (1 + threshold) + 1  # shingles that may stay unmatched
+    band = (1 - threshold) / (1 + threshold) * sum(sizes) + 1  # words that may stay unmatched
     near = np.abs(at_a - at_b) <= band
-    chain = at_b[near][np.argsort(at_a[near])]
-    if (np.diff(chain) > 0).all():
-        aligned = len(chain)
-    else:
-        ends: list[int] = []
-        for x in chain.tolist():
-            k = bisect_left(ends, x)
-            ends[k : k + 1] = [x]
-        aligned = len(ends)
-    return aligned / (total - aligned)
+    order = np.argsort(at_a[near])
+    at_a, at_b = at_a[near][order], at_b[near][order]
+    if not len(at_a):
+        return 0.0
+    if (np.diff(at_b) <= 0).any():
+        chain = _longest_rise(at_b.tolist())
+        at_a, at_b = at_a[chain], at_b[chain]
+    aligned = SHINGLE + int(np.minimum(np.minimum(np.diff(at_a), np.diff(at_b)), SHINGLE).sum())
+    return aligned / (sum(sizes) - aligned)
+
+
+def _longest_rise(values: list[int]) -> list[int]:
+    """Places of a longest rising subsequence."""
+    ends: list[int] = []
+    places: list[int] = []
+    before = [-1] * len(values)
+    for i, x in enumerate(values):
+        k = bisect_left(ends, x)
+        ends[k : k + 1], places[k : k + 1] = [x], [i]
+        before[i] = places[k - 1] if k else -1
+    found = [places[-1]]
+    while before[found[-1]] >= 0:
+        found.append(before[found[-1]])
+    return found[::-1]
 
 
 def _sketch_table(docs: DataFrame) -> DataFrame:
@@ -146,9 +163,8 @@ def _sketch_table(docs: DataFrame) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
-            for lo, hi in groups([len(t) for t in texts], 1 << 19):
-                labelled, starts, keys = shingles(texts[lo:hi])
+            for lo, hi, texts in text_groups(batch["text"], 1 << 19):
+                labelled, starts, keys = shingles(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(lo, hi - lo),
@@ -169,9 +185,8 @@ def _shingle_table(docs: DataFrame) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t for t in batch["text"].cast(pa.binary()).to_pylist() if t]
-            for lo, hi in groups([len(t) for t in texts], 1 << 19):
-                labelled, starts, keys = shingles(texts[lo:hi])
+            for _, _, texts in text_groups(batch["text"], 1 << 19):
+                labelled, starts, keys = shingles(texts)
                 short = (labelled >> np.uint64(32)).astype(np.uint32)
                 rows = {k: short[a:b].tobytes() for k, a, b in zip(keys.view(np.int64).tolist(), starts, starts[1:]) if b > a}
                 yield pa.RecordBatch.from_arrays(

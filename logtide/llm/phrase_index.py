@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.arrays import groups, hash_words, window_hashes
+from logtide.llm.arrays import hash_words, text_groups, window_hashes
 
 WINDOW = 10  # consecutive words of an item that make a phrase
 BLOCK_CHARS = 32 << 20  # characters of test items that are searched for at once
@@ -47,9 +47,8 @@ def write_index(docs: DataFrame, path: str) -> None:
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = [(t or b"").translate(TERMS) for t in batch["text"].cast(pa.binary()).to_pylist()]
-            for lo, hi in groups([len(t) for t in texts]):
-                words, bounds = hash_words(texts[lo:hi])
+            for lo, hi, texts in text_groups(batch["text"]):
+                words, bounds = hash_words([t.translate(TERMS) for t in texts])
                 places = np.argsort(words, kind="stable")
                 words = words[places]
                 starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])

@@ -12,23 +12,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(text.cast("binary")) % 3 == 1
 
 
-def bounded_sample(df: DataFrame, key: str, size: int, by: str | None = None) -> DataFrame:
-    """About ``size`` rows (all, if there are fewer), chosen by a hash of ``key``.
-
-    With ``by``, about ``size`` rows of each of its values.  Only row counts are
-    gathered, so neither a hot value nor a large table meets in one task, and
-    the same rows are chosen every time.
-    """
+def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows (all, if there are fewer), chosen by a hash of ``key``: the same ones every time."""
     place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30))
-    if by is None:
-        return df.where(place <= F.lit(int(min(1.0, size / max(1, df.count())) * (1 << 30))))
-    counts = df.groupBy(by).count()
-    share = F.least(F.lit(1.0), F.lit(float(size)) / F.col("count")) * (1 << 30)
-    return df.join(counts.select(by, share.alias("_share")), by).where(place <= F.col("_share")).drop("_share")
-
-
-def excerpt(text: str, size: int, salt: str = "excerpt") -> Column:
-    """``size`` consecutive characters of a text, from a place that the text's hash chooses."""
-    room = F.greatest(F.char_length(text) - size, F.lit(0)) + 1
-    start = F.pmod(F.xxhash64(F.lit(salt), text), room.cast("bigint")).cast("int") + 1
-    return F.substring(F.col(text), start, F.lit(size))
+    return df.where(place <= F.lit(int(min(1.0, size / max(1, df.count())) * (1 << 30))))

@@ -51,6 +51,8 @@ BREAK = re.compile(
 )
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+TITLE_END = re.compile("</title", re.I)
+CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 LINK = re.compile(r"""<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CHARSET = re.compile(rb"""charset\s*=\s*["']?\s*([\w.:-]+)""", re.I)
 
@@ -118,10 +120,18 @@ def _decode(body: bytes, content_type: str) -> str:
 
 def plain_text(page: str) -> str:
     """All visible text of a page, one line per block, with white space reduced."""
-    page = TAG.sub("", BREAK.sub("\0", HIDDEN.sub(" ", page)))
+    page = HIDDEN.sub(" ", page)
+    last = page.rfind(">") + 1  # behind it a tag can only be cut off
+    page = TAG.sub("", BREAK.sub("\0", page[:last])) + CUT_OFF.split(page[last:], maxsplit=1)[0]
     return "\n".join(line for x in html.unescape(page).split("\0") if (line := " ".join(x.split())))
 
 
+def links(page: str) -> list[str]:
+    """Where the page's links lead; tags are tried once each, so that broken ones cost no more than others."""
+    found = (LINK.match(page, tag.start()) for tag in TAG.finditer(page, 0, page.rfind(">") + 1))
+    return [html.unescape("".join(x.groups(""))).strip() for x in found if x]
+
+
 def derive(record_id: str | None, message: bytes | None) -> tuple[tuple[str, str], tuple[str, str] | None]:
     """``(record id, block)`` of the metadata record, and of the conversion record if there is text."""
     status, headers, body = split_response(message or b"")
@@ -130,11 +140,11 @@ def derive(record_id: str | None, message: bytes | None) -> tuple[tuple[str, str
     page = _decode(body, content_type) if is_text else ""
     is_html = is_text and not re.match("text/(?!html)", content_type, re.I)
     text = plain_text(page) if is_html else page
-    title = TITLE.search(page) if is_html else None
+    title = TITLE.search(page) if is_html and TITLE_END.search(page) else None
     lines = [("http-status", status)] if status else []
     lines += [(f"http-header-{n.lower()}", v) for n, v in headers]
     lines += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
-    lines += [("outlink", html.unescape("".join(x)).strip()) for x in LINK.findall(page)] if is_html else []
+    lines += [("outlink", x) for x in links(page)] if is_html else []
     block = "".join(f"{n}: {' '.join(v.split())}\r\n" for n, v in lines)
     new_id = f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'metadata {record_id}')}>"
     conversion = (f"<urn:uuid:{uuid.uuid5(NAMESPACE, f'conversion {record_id}')}>", text) if text.strip() else None
