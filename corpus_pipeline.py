@@ -14,8 +14,9 @@ one without an id only if none has any; empty tables pass through.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm import jobs, language, near_duplicates, packing, phrase_index, quality
@@ -28,16 +29,24 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
+def _where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], added: tuple[str, ...], wanted: Column) -> DataFrame:
+    """Documents whose ``added`` columns of ``judge`` are as ``wanted``; columns of their own with these names are set aside."""
+    aside = {c: f"own {c}" for c in docs.columns if c in added}
+    found = judge(docs.withColumnsRenamed(aside)).where(wanted)
+    return found.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier learned from ``labels`` takes for good ones."""
     model = quality.fit(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return quality.score(docs, model).where("quality_score >= 0.5").select(docs.columns)
+    return _where(docs, lambda d: quality.score(d, model), ("quality_score",), F.col("quality_score") >= 0.5)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that read as one of the known languages."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= 0.5)).select(docs.columns)
+    model = language.fit(docs)
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= 0.5)
+    return _where(docs, lambda d: language.identify(d, model), ("lang_pred", "lang_score"), known)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
