@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-MAX_WORDS = 800_000  # words kept per worker; the memory is emptied when it is full
+MAX_WORDS = 300_000  # words kept per worker; the memory is emptied when it is full
 PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 SAMPLES = ("", "a", "Ab", "straße", "Été", "ñandú", "ein-zwei", "it's,", "x1y", "(word)", "&&&", "The. End", "end...")
 SAMPLES += ("»,", "wort»,", "”.", "end”.", "….", "wait….", "5€.", "dogs',", "b>.", "de\u0301.", "कि,")
