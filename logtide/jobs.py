@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import url_domain as domain_of
-from logtide.operators import agents, events, files, geo, metrics, validate
-from logtide.plans import collection
+from logtide.operators import agents, events, files, geo, metrics, sessions, validate
+from logtide.plans import audit, collection
 from logtide.plans import requests as request_plan
 from logtide.plans import state as state_ops
 from logtide.plans.ingest import IngestInputs, read_published, read_published_table, run_ingest, write_events
@@ -211,6 +211,12 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_ops.high_water_mark(read_table(spark, data_dir, "landing_files"), mark)
 
 
+def audit_lost_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gzip log with its events in the log and in the collection, and where they were lost if they were."""
+    listing, state = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "ingest_state")
+    return audit.audit_lost_logs(file_ledger(spark, data_dir), listing, state, _events(spark, data_dir))
+
+
 # ------------------------------------------------------------- ingest
 
 
@@ -413,6 +419,11 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_retention(_events(spark, data_dir))
 
 
+def user_sessions(spark: SparkSession, data_dir: str, gap: int = sessions.GAP) -> DataFrame:
+    """Every user's visits, cut where nothing happened for more than ``gap`` seconds."""
+    return sessions.user_sessions(_events(spark, data_dir), gap)
+
+
 def metrics_on_ingested_events(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """The seven metrics over events freshly enriched from the raw landing lines."""
     built = _enriched(spark, data_dir).select(*events.EVENT_RECORD_COLUMNS)

@@ -88,10 +88,25 @@ UNION ALL
 SELECT 'device_share', 'not_mobile', count(*) FILTER (WHERE NOT mobile) * 100.0 / nullif(count(*), 0) FROM ev
 """
 
+USER_SESSIONS = _WITH_DOMAIN + """,
+placed AS (
+    SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) <= 1800 AS goes_on
+    FROM ev WHERE user_id IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE)
+                  OVER (PARTITION BY user_id ORDER BY timestamp RANGE UNBOUNDED PRECEDING) AS session
+    FROM placed
+)
+SELECT user_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS n_events,
+       count(DISTINCT domain) AS n_domains
+FROM numbered GROUP BY user_id, session
+"""
+
 STREAM_USERS_DISTINCT = _WITH_DOMAIN + "SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_events FROM ev"
 
 REFERENCE_SQL = {
     "user_retention": USER_RETENTION,
+    "user_sessions": USER_SESSIONS,
     "stream_users_distinct": STREAM_USERS_DISTINCT,
     "users_distinct": USERS_DISTINCT,
     "users_seen_once": USERS_SEEN_ONCE,

@@ -6,6 +6,7 @@ selected files that did not fail.
 
 from logtide.operators.enrich_sql import ENRICHED_LINES
 from logtide.operators.validate_sql import PARSED_LINES
+from logtide.sources.events_sql import PARSED_EVENTS
 
 LIST_SOURCE_FILES = "SELECT path, modified_at, length FROM landing_files WHERE ends_with(path, '.gz')"
 
@@ -101,6 +102,24 @@ SELECT (SELECT mark FROM mark) AS old_mark,
        greatest((SELECT mark FROM mark), (SELECT max(epoch(modified_at)) FROM landing_files)) AS new_mark
 """
 
+_NAME = "regexp_replace(string_split({}, '/')[-1], '[.]gz$', '')"
+
+AUDIT_LOST_LOGS = _LEDGER + "," + PARSED_EVENTS.strip().removeprefix("WITH") + "," + _STATE + f""",
+published AS (SELECT {_NAME.format("file_name")} AS name, count(*) AS n FROM events GROUP BY 1),
+failed AS (SELECT {_NAME.format("x")} AS name FROM (SELECT unnest(not_processed_files) AS x FROM current)),
+done AS (SELECT {_NAME.format("x")} AS name FROM (SELECT unnest(processed_files) AS x FROM current)),
+logs AS (
+    SELECT source_file, n_valid, {_NAME.format("source_file")} AS name, epoch(f.modified_at) AS modified
+    FROM ledger JOIN landing_files f ON f.path = source_file
+)
+SELECT source_file, n_valid, coalesce(n, 0) AS n_published,
+       CASE WHEN n_valid = 0 THEN 'no_events' WHEN n > 0 THEN 'published'
+            WHEN modified > (SELECT coalesce(mark, 1000000000) FROM mark) THEN 'waiting'
+            WHEN name IN (SELECT name FROM failed) THEN 'failed'
+            WHEN name IN (SELECT name FROM done) THEN 'lost' ELSE 'skipped' END AS finding
+FROM logs LEFT JOIN published USING (name)
+"""
+
 _PUBLISHED_COLUMNS = """source_file, url, user_id, timestamp, latitude, longitude, city, country,
        user_agent, browser_family, os_family, mobile"""
 
@@ -156,6 +175,7 @@ GROUP BY ALL
 """
 
 REFERENCE_SQL = {
+    "audit_lost_logs": AUDIT_LOST_LOGS,
     "repeated_uploads": REPEATED_UPLOADS,
     "list_source_files": LIST_SOURCE_FILES,
     "scan_gzip_logs": SCAN_GZIP_LOGS,

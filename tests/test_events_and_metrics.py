@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
 from builders import EVENT_JSON_SCHEMA, geo_df, line, lines_df, rules_df
 
-from logtide.operators import agents, events, metrics, validate
+from logtide.operators import agents, events, metrics, sessions, validate
 from logtide.plans import collection
 from logtide.sources import events as event_source
 
@@ -189,3 +190,25 @@ def test_a_time_beyond_the_calendar_has_no_day(spark, tmp_path):
     collection.write_events_by_day(events, path)
     for start, end, n in ((None, None, 3), (0, None, 2), (None, times[0], 2), (times[1], None, 1)):
         assert collection.read_events_by_day(spark, path, start, end).count() == n
+
+
+@pytest.mark.parametrize("gap", [1, 1800, 100_000])
+def test_sessions_equal_a_plain_walk_over_each_user(spark, gap):
+    pick = random.Random(gap)  # made-up events of a few users, some at equal times and some days apart
+    rows = []
+    for user in ("a", "A", "", None):
+        t = -5000
+        for _ in range(150):
+            t += pick.choice((0, 1, 2, gap, gap + 1, 3599, 90_000))
+            rows += [(user, t, pick.choice((None, "https://h1/p", "https://h2/p", "x")))] * pick.choice((1, 1, 2))
+    want = []
+    for user in ("a", "A", ""):
+        last = None
+        for _, t, url in sorted((r for r in rows if r[0] == user), key=lambda r: r[1]):
+            if last is None or t - last > gap:
+                want.append([user, t, t, 0, set()])
+            last = want[-1][2] = t
+            want[-1][3] += 1
+            want[-1][4] |= {url[-4:-2]} if url and "/" in url else set()
+    found = sessions.user_sessions(spark.createDataFrame(rows, "user_id string, timestamp long, url string"), gap)
+    assert sorted(map(tuple, found.collect())) == sorted((*w[:4], len(w[4])) for w in want)
