@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import url_domain as domain_of
-from logtide.operators import agents, events, files, geo, metrics, sessions, validate
-from logtide.plans import audit, collection
+from logtide.operators import agents, audience, events, files, geo, metrics, sessions, validate
+from logtide.plans import audit, collection, daily_store, erasure
 from logtide.plans import requests as request_plan
 from logtide.plans import state as state_ops
 from logtide.plans.ingest import IngestInputs, read_published, read_published_table, run_ingest, write_events
-from logtide.plans.ledger import ledger_history, read_ledger, replayed_attempts
+from logtide.plans.ledger import first_runs, ledger_history, read_ledger, replayed_attempts
 from logtide.plans.store import IngestStore, published_lines, save_runs
 from logtide.session import materialize, new_work_dir
 from logtide.sources import events as event_source
@@ -424,6 +424,33 @@ def user_sessions(spark: SparkSession, data_dir: str, gap: int = sessions.GAP) -
     return sessions.user_sessions(_events(spark, data_dir), gap)
 
 
+def domain_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that share visitors, and how much of their joint audience visits both."""
+    return audience.domain_audience_overlap(_events(spark, data_dir))
+
+
+def update_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics as every saved ingest run, and one more, brings them up to date from its own files."""
+    listing = read_table(spark, data_dir, "landing_files")
+    runs = materialize(first_runs(listing, read_table(spark, data_dir, "ingest_state")), "first-runs")
+    valid = validate.filter_valid_rows(_lines(spark, data_dir))
+    found = agents.with_agent_details(valid, _rules(spark, data_dir))
+    found = found.join(F.broadcast(runs) if files.listing_is_small(listing) else runs, "source_file")
+    run_ids = [r[0] for r in runs.select("run_id").distinct().collect()]  # one number per run
+    return daily_store.update_daily_metrics(found, run_ids, new_work_dir(spark, "daily-metrics"))
+
+
+def erase_users(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
+    """Erase ``users(user_id)`` from the raw logs and the event collection; one row per file of either."""
+    logs = _lines(spark, data_dir).select(F.col("source_file").alias("file"), "line_no", "value")
+    stored = read_table(spark, data_dir, "event_json").select(F.col("file_name").alias("file"), F.lit(0).alias("line_no"), "value")
+    reports = [
+        erasure.erase_users(lines, users, new_work_dir(spark, f"erased-{name}")).select(F.lit(name).alias("collection"), "*")
+        for name, lines in (("log", logs), ("event", stored))
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def metrics_on_ingested_events(spark: SparkSession, data_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
     """The seven metrics over events freshly enriched from the raw landing lines."""
     built = _enriched(spark, data_dir).select(*events.EVENT_RECORD_COLUMNS)

@@ -134,28 +134,33 @@ def daily_users_distinct_approx(events: DataFrame) -> DataFrame:
     return per_day.select("day", "n_events", F.least("_est", "n_events").alias("n_users_est"))
 
 
-def daily_metrics(events: DataFrame) -> DataFrame:
-    """Counts and device shares for every UTC day, in one scan and one shuffle.
-
-    Grouping sets compute per (day, user), per (day, domain) and per day in
-    the same aggregation; a second aggregation over those small results
-    turns the per-key counts into distinct and seen-once counts.  Events
-    outside the years 1 to 9999 are counted in one row without a day.
-    """
+def day_counts(events: DataFrame, *by: str) -> DataFrame:
+    """Events per day and user (``gid`` 1), per day and domain (2) and per day (3), each within the columns ``by``."""
     base = events.select(
+        *by,
         utc_day(F.col("timestamp")).alias("day"),
         F.col("user_id"),
         url_domain(F.col("url")).alias("domain"),
         F.col("mobile"),
     )
-    day, user, domain = F.col("day"), F.col("user_id"), F.col("domain")
-    grouped = base.groupingSets([[day, user], [day, domain], [day]], day, user, domain).agg(
-        F.grouping_id(day, user, domain).alias("gid"),
+    within, user, domain = [*map(F.col, by), F.col("day")], F.col("user_id"), F.col("domain")
+    return base.groupingSets([[*within, user], [*within, domain], within], *within, user, domain).agg(
+        F.grouping_id(*within, user, domain).alias("gid"),
         F.count("*").alias("n"),
         F.count_if(F.col("mobile")).alias("n_mobile"),
         F.count_if(~F.col("mobile")).alias("n_not_mobile"),
     )
-    # grouping_id(day, user_id, domain): 1 = per user, 2 = per domain, 3 = per day.
+
+
+def daily_metrics(events: DataFrame) -> DataFrame:
+    """Counts and device shares for every UTC day, in one scan and one shuffle.
+
+    Grouping sets compute per (day, user), per (day, domain) and per day in
+    the same aggregation; a second aggregation over those small results
+    turns the per-key counts into distinct and seen-once counts.  Events
+    outside the years 1 to 9999 are counted in one row without a day.
+    """
+    grouped = day_counts(events)
     per_user = (F.col("gid") == 1) & F.col("user_id").isNotNull()
     per_domain = (F.col("gid") == 2) & F.col("domain").isNotNull()
     per_day = F.col("gid") == 3

@@ -102,11 +102,23 @@ SELECT user_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(
 FROM numbered GROUP BY user_id, session
 """
 
+DOMAIN_AUDIENCE_OVERLAP = _WITH_DOMAIN + """,
+visits AS (SELECT DISTINCT user_id, domain FROM ev WHERE user_id IS NOT NULL AND domain IS NOT NULL),
+sizes AS (SELECT domain, count(*) AS n FROM visits GROUP BY domain),
+pairs AS (
+    SELECT a.domain AS domain_a, b.domain AS domain_b, count(*) AS n_shared
+    FROM visits a JOIN visits b ON a.user_id = b.user_id AND a.domain < b.domain GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT domain_a, domain_b, n_shared, a.n AS n_users_a, b.n AS n_users_b, n_shared / (a.n + b.n - n_shared) AS overlap
+FROM pairs JOIN sizes a ON a.domain = domain_a JOIN sizes b ON b.domain = domain_b
+"""
+
 STREAM_USERS_DISTINCT = _WITH_DOMAIN + "SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_events FROM ev"
 
 REFERENCE_SQL = {
     "user_retention": USER_RETENTION,
     "user_sessions": USER_SESSIONS,
+    "domain_audience_overlap": DOMAIN_AUDIENCE_OVERLAP,
     "stream_users_distinct": STREAM_USERS_DISTINCT,
     "users_distinct": USERS_DISTINCT,
     "users_seen_once": USERS_SEEN_ONCE,

@@ -60,14 +60,17 @@ stats AS (
 
 FILE_LEDGER = _LEDGER + "SELECT * FROM ledger"
 
-INGEST_LEDGER_HISTORY = _LEDGER + """,
+FIRST_RUNS = """
 runs AS (SELECT run_id, max(final_date) AS mark FROM ingest_state GROUP BY run_id),
 every_run AS (SELECT run_id FROM runs UNION ALL SELECT coalesce(max(run_id), 0) + 1 FROM runs),
 first_run AS (
     SELECT path, coalesce((SELECT min(run_id) FROM runs WHERE mark >= epoch(modified_at)),
                           (SELECT max(run_id) FROM every_run)) AS run_id
-    FROM landing_files
+    FROM landing_files WHERE ends_with(path, '.gz')
 )
+"""
+
+INGEST_LEDGER_HISTORY = _LEDGER + "," + FIRST_RUNS + """
 SELECT r.run_id, l.source_file, (row_number() OVER by_file)::int AS attempt, l.modified_at, l.n_lines, l.n_valid,
        l.n_poison, l.status, r.run_id = max(r.run_id) OVER (PARTITION BY l.source_file) AS is_latest
 FROM ledger l
@@ -76,6 +79,30 @@ JOIN every_run r ON r.run_id = f.run_id OR (l.status = 'failed' AND r.run_id > f
 WINDOW by_file AS (PARTITION BY l.source_file ORDER BY r.run_id)
 """
 
+# A day's metrics after each run that has events of the day, from the events of this and all earlier runs.
+UPDATE_DAILY_METRICS = ENRICHED_LINES + "," + FIRST_RUNS + """,
+ev AS (
+    SELECT f.run_id, CAST(to_timestamp(timestamp) AT TIME ZONE 'UTC' AS DATE) AS day, user_id,
+           string_split(url, '/')[-2] AS domain, mobile
+    FROM enriched JOIN first_run f ON f.path = source_file
+), known AS (
+    SELECT t.run_id, t.day, user_id, domain, mobile
+    FROM (SELECT DISTINCT run_id, day FROM ev) t JOIN ev ON ev.day = t.day AND ev.run_id <= t.run_id
+), u AS (
+    SELECT run_id, day, count(*) AS users_distinct, count(*) FILTER (WHERE n = 1) AS users_seen_once
+    FROM (SELECT run_id, day, user_id, count(*) AS n FROM known GROUP BY ALL) GROUP BY ALL
+), m AS (
+    SELECT run_id, day, count(*) AS domains_distinct, count(*) FILTER (WHERE n = 1) AS domains_seen_once
+    FROM (SELECT run_id, day, domain, count(*) AS n FROM known GROUP BY ALL) GROUP BY ALL
+), t AS (
+    SELECT run_id, day, count(*) AS n_events, count(*) FILTER (WHERE mobile) * 100.0 / count(*) AS mobile_pct,
+           count(*) FILTER (WHERE NOT mobile) * 100.0 / count(*) AS not_mobile_pct
+    FROM known GROUP BY ALL
+)
+SELECT run_id, day, n_events, users_distinct, users_seen_once, domains_distinct, domains_seen_once, mobile_pct, not_mobile_pct
+FROM t JOIN u USING (run_id, day) JOIN m USING (run_id, day)
+"""
+
 _STATE = """
 current AS (SELECT * FROM ingest_state WHERE run_id = (SELECT max(run_id) FROM ingest_state)),
 mark AS (SELECT max(final_date) AS mark FROM current),
@@ -183,6 +210,7 @@ REFERENCE_SQL = {
     "duplicate_base_names": DUPLICATE_BASE_NAMES,
     "file_ledger": FILE_LEDGER,
     "ingest_ledger_history": INGEST_LEDGER_HISTORY,
+    "update_daily_metrics": UPDATE_DAILY_METRICS,
     "latest_ingest_state": LATEST_INGEST_STATE,
     "files_since_mark": FILES_SINCE_MARK,
     "high_water_mark": HIGH_WATER_MARK,

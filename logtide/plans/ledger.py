@@ -56,12 +56,12 @@ def ledger_history(ledger: DataFrame) -> DataFrame:
     )
 
 
-def replayed_attempts(files: DataFrame, listing: DataFrame, state: DataFrame) -> DataFrame:
-    """The ledger rows that the runs of ``state`` and one more run leave for ``files``, rows of ``file_ledger``.
+def _first_attempts(listing: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The number of the run that takes each gzip file first (``source_file, first_n``), the ids of all runs by
+    number (``n, run_id``), and the number of the last.
 
-    A file is first attempted by the first run whose mark covers its modification,
-    or by the further run if none does.  A file that fails is attempted again by
-    every later run.  Runs that raise the highest mark so far cut time into
+    That is the first run of ``state`` whose mark covers the file's modification, or one
+    further run if none does.  Runs that raise the highest mark so far cut time into
     intervals, which are split by day, so that files find theirs by an equi-join.
     """
     so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -84,12 +84,28 @@ def replayed_attempts(files: DataFrame, listing: DataFrame, state: DataFrame) ->
         F.col("path").alias("source_file"), moment.alias("moment"), F.greatest(day(moment), first_day).alias("day")
     )
     covered = (F.col("moment") <= F.col("mark")) & (F.col("after").isNull() | (F.col("moment") > F.col("after")))
-    first = placed.join(intervals, "day").where(covered).select("source_file", "first_n")
-    started = files.join(first, "source_file", "left").withColumn("first_n", F.coalesce("first_n", F.lit(n_runs)))
-    until = F.when(F.col("status") == "failed", F.lit(n_runs)).otherwise(F.col("first_n"))
+    covering = placed.join(intervals, "day").where(covered).select("source_file", "first_n")
+    first = placed.select("source_file").join(covering, "source_file", "left").fillna(n_runs, "first_n")
     numbers = runs.select("n", "run_id").unionByName(
-        files.sparkSession.range(1).select(F.lit(n_runs).alias("n"), F.lit(further).cast("bigint").alias("run_id"))
+        listing.sparkSession.range(1).select(F.lit(n_runs).alias("n"), F.lit(further).cast("bigint").alias("run_id"))
     )
+    return first, numbers, n_runs
+
+
+def first_runs(listing: DataFrame, state: DataFrame) -> DataFrame:
+    """``source_file, run_id``: the run of ``state``, or the one after it, that ingests each gzip file first."""
+    first, numbers, _ = _first_attempts(listing, state)
+    return first.join(numbers, F.col("first_n") == F.col("n")).select("source_file", "run_id")
+
+
+def replayed_attempts(files: DataFrame, listing: DataFrame, state: DataFrame) -> DataFrame:
+    """The ledger rows that the runs of ``state`` and one more run leave for ``files``, rows of ``file_ledger``.
+
+    A file that fails is attempted again by every run after its first.
+    """
+    first, numbers, n_runs = _first_attempts(listing, state)
+    started = files.join(first, "source_file")
+    until = F.when(F.col("status") == "failed", F.lit(n_runs)).otherwise(F.col("first_n"))
     attempts = started.withColumn("n", F.explode(F.sequence("first_n", until))).join(numbers, "n")
     return attempts.withColumn("final_status", F.col("status")).select(*LEDGER_COLUMNS)
 

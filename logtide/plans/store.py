@@ -65,10 +65,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _has_outputs(spark: SparkSession, path: str) -> bool:
-    """Whether a folder of published events has any output; a run whose files all fail leaves it empty."""
+def has_outputs(spark: SparkSession, path: str, column: str = FOLDER_COLUMNS[0]) -> bool:
+    """Whether a folder written by partitions of ``column`` has any; a run whose files all fail leaves none."""
     fs, p = _file_system(spark, path)
-    return fs.exists(p) and any(s.getPath().getName().startswith(f"{FOLDER_COLUMNS[0]}=") for s in fs.listStatus(p))
+    return fs.exists(p) and any(s.getPath().getName().startswith(f"{column}=") for s in fs.listStatus(p))
 
 
 def remove_stage(spark: SparkSession, stage_dir: str) -> None:
@@ -145,13 +145,13 @@ def rejected_lines(spark: SparkSession, store: IngestStore) -> DataFrame:
 def published_lines(spark: SparkSession, store: IngestStore) -> DataFrame:
     """The published JSON lines with the names of their folder, as text; none if nothing was published."""
     schema = ", ".join(f"{c} string" for c in ("value", *FOLDER_COLUMNS))
-    if not _has_outputs(spark, store.events):
+    if not has_outputs(spark, store.events):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("lineSep", "\n").text(store.events).select("value", *FOLDER_COLUMNS)
 
 
 def published_table(spark: SparkSession, store: IngestStore) -> DataFrame:
     """All rows of the Parquet copy in the event-record columns; none if nothing was published."""
-    if not _has_outputs(spark, store.event_table):
+    if not has_outputs(spark, store.event_table):
         return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.schema(EVENT_SCHEMA).parquet(store.event_table).select(*PUBLISHED_COLUMNS)
