@@ -1,7 +1,7 @@
 """Encoding texts with a ``tokenizers`` file, word by word where that is exact.
 
 Many tokenizers drop white space and never look across it.  For those, each
-distinct word is encoded once per Python worker and a text is the joined ids of
+distinct word is encoded once per task and a text is the joined ids of
 its words; for all others every text is encoded whole.
 """
 
@@ -96,6 +96,11 @@ class Encoder:
             text = text.lower()
         return b"".join(map(self._words.__getitem__, text.split()))
 
+    def forget(self) -> None:
+        """Drop the remembered words; called at the end of a task, so that workers kept for later jobs stay small."""
+        self._words.clear()
+        self._cores.clear()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

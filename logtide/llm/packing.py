@@ -32,10 +32,11 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id, n_tokens`` of every whole text, its end token included."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer)
         for batch in batches:
-            sizes = [len(encode(t.as_py())) // 4 + 1 for t in batch["text"].cast(pa.binary())]
+            sizes = [len(encode.encode(t.as_py())) // 4 + 1 for t in batch["text"].cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+        encode.forget()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(counted, f"doc_id {id_type}, n_tokens bigint")

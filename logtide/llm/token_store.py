@@ -89,6 +89,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
                     held, ids, sizes, parts = 0, [], [], []
         if ids:
             yield done()
+        encode.forget()
 
     (
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
