@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.arrays import hash_words, text_groups, window_hashes
+from logtide.session import materialize
 
 WINDOW = 10  # consecutive words of an item that make a phrase
-BLOCK_CHARS = 32 << 20  # characters of test items that are searched for at once
+BLOCK_CHARS = 4 << 20  # characters of test items that are searched for at once
 INDEX_SCHEMA = (
     "part int, segment int, doc_ids array<bigint>, doc_words array<bigint>, "
     "terms binary, term_starts binary, places binary"
@@ -193,8 +194,9 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, slack:
     """``doc_id, n_words, n_hit, items`` for every indexed document.
 
     ``n_hit`` counts the words inside any match.  ``items(item_id, text)`` are
-    searched for in blocks of about ``BLOCK_CHARS`` characters, so a task holds
-    one block at a time however many items there are.
+    searched for in blocks of about ``BLOCK_CHARS`` characters.  A block's matches
+    are written before the next block is read, so the driver and every task
+    hold one block at a time however many items there are.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
     total = items.agg(F.coalesce(F.sum(F.char_length("text")), F.lit(0))).first()[0]
@@ -203,6 +205,7 @@ def find_items(index: DataFrame, items: DataFrame, window: int = WINDOW, slack:
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).collect()
         part = search(index, to_phrases([r[0] for r in block], [r[1] for r in block], window), slack)
+        part = materialize(part, "matches")
         found = part if found is None else found.unionAll(part)
     # spans of different blocks may overlap: count each word once, walking the sorted spans
     new_words = F.aggregate(

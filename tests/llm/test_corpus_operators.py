@@ -155,6 +155,30 @@ def test_phrases_and_near_matches(spark):
     assert near[2] == ["10", "2"]
 
 
+@pytest.mark.parametrize("block_chars", [40, 1 << 20])
+def test_items_are_found_as_by_comparing_every_window(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(phrase_index, "BLOCK_CHARS", block_chars)
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(60)]
+    wanted = {f"i{k}": rng.choices("ab", k=rng.choice([0, 1, 3, 6, 7, 9])) for k in range(12)}
+    want = []
+    for doc, text in enumerate(texts):
+        words, hit, found = text.split(), set(), set()
+        for item, own in wanted.items():
+            windows = [own[k : k + 6] for k in range(max(1, len(own) - 5))] if own else []
+            for window in windows:
+                for at in range(len(words) - len(window) + 1):
+                    if words[at : at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(item)
+        want.append((doc, len(words), len(hit), sorted(found)))
+    path = new_work_dir(spark, "index")
+    phrase_index.write_index(documents(spark, [(i, t, "en") for i, t in enumerate(texts)]), path)
+    items = spark.createDataFrame([(k, " ".join(v)) for k, v in wanted.items()], "item_id string, text string")
+    rows = phrase_index.find_items(phrase_index.read_index(spark, path), items, window=6).collect()
+    assert sorted(map(tuple, rows)) == want
+
+
 def test_near_duplicates_form_classes(spark):
     base = prose(11, 300)
     words = base.split()
