@@ -1,65 +1,51 @@
-"""Reject reasons of generated lines against a plain-Python statement of the same rules.
+"""Reject reasons of generated lines whose every field is known to be right or wrong.
 
 The lines are made up for the test: valid fields mixed with damaged ones.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
 from builders import HOST, PATH, USER, lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from logtide.operators import validate
 
-DATES = ["2024-03-05", "2024-02-29", "2024-02-30", "2023-02-29", "0000-01-01", "2024/03/05", "2024-3-05",
-         "2024-03-05x", "", "9999-12-31"]
-TIMES = ["10:00:00", "23:59:59", "24:00:00", "23:60:00", "23:59:60", "100000", "1:00:00", "10:00:00Z",
-         "10:00:00 ", "00:00:00"]
-USERS = [USER, USER + "Z", USER[:39], "é" + USER[1:], USER.upper(), "-" * 40]
-URLS = [f"http://{HOST}/{PATH}", f"https://{HOST}/{PATH}/x?q=1", f"ftp://{HOST}/{PATH}", f"http://{HOST[:39]}/{PATH}",
-        f"HTTP://{HOST}/{PATH}", f"http://{HOST}//{PATH}", f"https://{HOST.upper()}/{PATH}"]
-IPS = ["1.2.3.4", "-", " - ", "", "1.2.3.4,", "1. 2.3.4", "9.9.9.9, 1.2.3.4", "999.1.1.1", "::1", "unknown",
-       "1.2.3", "1.2.3.4.5", "1,2"]
+# Every value with its verdict: "ok", "bad", or "unreal" for the right shape without being a real date or time.
+DATES = {
+    "2024-03-05": "ok", "2024-02-29": "ok", "9999-12-31": "ok", "2024-02-30": "unreal", "2023-02-29": "unreal", "0000-01-01": "unreal",
+    "2024-03-05x": "unreal", "2024/03/05": "bad", "2024-3-05": "bad", "": "bad",
+}
+TIMES = {
+    "10:00:00": "ok", "23:59:59": "ok", "00:00:00": "ok", "24:00:00": "unreal", "23:60:00": "unreal", "23:59:60": "unreal",
+    "10:00:00Z": "unreal", "10:00:00 ": "unreal", "100000": "bad", "1:00:00": "bad",
+}
+USERS = {USER: "ok", USER + "Z": "ok", USER.upper(): "ok", USER[:39]: "bad", "é" + USER[1:]: "bad", "-" * 40: "bad"}
+URLS = {
+    f"http://{HOST}/{PATH}": "ok", f"https://{HOST}/{PATH}/x?q=1": "ok", f"https://{HOST.upper()}/{PATH}": "ok",
+    f"ftp://{HOST}/{PATH}": "bad", f"http://{HOST[:39]}/{PATH}": "bad", f"HTTP://{HOST}/{PATH}": "bad", f"http://{HOST}//{PATH}": "bad",
+}
+IPS = {
+    "1.2.3.4": "ok", "-": "ok", "1. 2.3.4": "ok", "9.9.9.9, 1.2.3.4": "ok", "999.1.1.1": "ok", " - ": "bad", "": "bad",
+    "1.2.3.4,": "bad", "::1": "bad", "unknown": "bad", "1.2.3": "bad", "1.2.3.4.5": "bad", "1,2": "bad",
+}
 AGENTS = ["Mozilla/5.0", "", 'a "quoted" agent', None]
 
 
-def python_reason(value: str) -> str | None:
-    """The validation rules, stated directly in Python."""
-    if value.endswith("\r"):
-        value = value[:-1]
-    f = value.split("\t")
-    if len(f) < 5:
-        return "too_few_fields"
-    if not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", f[0]):
-        return "bad_date"
-    if not re.match(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", f[1]):
-        return "bad_time"
-    if not re.match(r"[A-Za-z0-9]{40}", f[2]):
-        return "bad_user_id"
-    if not re.match(r"https?://[A-Za-z0-9]{40}/[A-Za-z0-9]{40}", f[3]):
-        return "bad_url"
-    items = f[4].replace(" ", "").split(",")
-    if not (f[4] == "-" or all(re.fullmatch(r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}", x) for x in items)):
-        return "bad_ip"
-    text = f"{f[0]} {f[1]}"
-    try:
-        ok = bool(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text))
-        ok = ok and dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S") is not None
-    except ValueError:
-        ok = False
-    if not ok:
+def expected_reason(parts) -> str | None:
+    """The first wrong field of a line; an unreal time counts after all fields, a missing agent last."""
+    date, time, user, url, ip, agent, extra, _ = parts
+    fields = {"date": DATES[date], "time": TIMES[time], "user_id": USERS[user], "url": URLS[url], "ip": IPS[ip]}
+    for name, verdict in fields.items():
+        if verdict == "bad":
+            return f"bad_{name}"
+    if "unreal" in fields.values():
         return "bad_timestamp"
-    if len(f) == 5:
-        return "missing_user_agent"
-    return None
+    return "missing_user_agent" if agent is None and not extra else None
 
 
 line_parts = st.tuples(
-    st.sampled_from(DATES), st.sampled_from(TIMES), st.sampled_from(USERS), st.sampled_from(URLS),
-    st.sampled_from(IPS), st.sampled_from(AGENTS), st.booleans(), st.booleans(),
+    *(st.sampled_from(list(values)) for values in (DATES, TIMES, USERS, URLS, IPS, AGENTS)), st.booleans(), st.booleans()
 )
 
 
@@ -75,4 +61,4 @@ def test_reasons_match_the_rules(spark, parts):
     values = [render(p) for p in parts]
     parsed = validate.parse_lines(lines_df(spark, values)).select("line_no", "reason").collect()
     got = [r["reason"] for r in sorted(parsed, key=lambda r: r["line_no"])]
-    assert got == [python_reason(v) for v in values]
+    assert got == [expected_reason(p) for p in parts]
