@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import url_domain
+from logtide.session import materialize
 
 GAP = 1800  # seconds without activity that end a visit
 SLICE = 3600  # seconds of a user's events that are ordered in one task, at least
@@ -31,12 +32,14 @@ def user_sessions(events: DataFrame, gap: int = GAP) -> DataFrame:
     key = ["user_id", "slice", "piece"]
     rows = sliced.withColumn("begins", begins).withColumn("piece", F.sum("begins").over(in_slice))
     rows = rows.groupBy(*key, "domain").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.sum("n").alias("n"))
+    rows = materialize(rows, "visit-pieces")
 
     pieces = rows.groupBy(*key).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_user = Window.partitionBy("user_id").orderBy("first")
     starts = F.when(_apart(F.col("first"), F.lag("last").over(by_user), gap), F.col("first"))
     pieces = pieces.withColumn("starts", starts).withColumn("started_at", F.max("starts").over(by_user)).select(*key, "started_at")
-    visited = rows.join(pieces, key).groupBy("user_id", "started_at", "domain")
+    # there are about as many pieces as events, too many to be sent to every executor, however small Spark takes them to be
+    visited = rows.join(pieces.hint("merge"), key).groupBy("user_id", "started_at", "domain")
     return (
         visited.agg(F.max("last").alias("last"), F.sum("n").alias("n"))
         .groupBy("user_id", "started_at")

@@ -212,3 +212,10 @@ def test_sessions_equal_a_plain_walk_over_each_user(spark, gap):
             want[-1][4] |= {url[-4:-2]} if url and "/" in url else set()
     found = sessions.user_sessions(spark.createDataFrame(rows, "user_id string, timestamp long, url string"), gap)
     assert sorted(map(tuple, found.collect())) == sorted((*w[:4], len(w[4])) for w in want)
+
+
+def test_pieces_of_visits_are_not_sent_to_every_executor(spark):
+    rows = [("a", 0, "https://h1/p"), ("a", 9000, None), ("b", 5, "https://h1/p")]
+    found = sessions.user_sessions(spark.createDataFrame(rows, "user_id string, timestamp long, url string"))
+    assert len(found.collect()) == 3
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
