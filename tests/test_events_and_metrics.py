@@ -9,7 +9,7 @@ import random
 import pytest
 from builders import EVENT_JSON_SCHEMA, geo_df, line, lines_df, rules_df
 
-from logtide.operators import agents, events, metrics, sessions, validate
+from logtide.operators import agents, audience, events, metrics, sessions, validate
 from logtide.plans import collection
 from logtide.sources import events as event_source
 
@@ -219,3 +219,12 @@ def test_pieces_of_visits_are_not_sent_to_every_executor(spark):
     found = sessions.user_sessions(spark.createDataFrame(rows, "user_id string, timestamp long, url string"))
     assert len(found.collect()) == 3
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_user_of_nearly_every_domain_is_not_paired_in_vain(spark, monkeypatch):
+    monkeypatch.setattr(audience, "SLICE", 10)
+    # user 9 is the last one of all 1,000 domains, user 1 visits two of them
+    rows = [(9, n, 9) for n in range(1000)] + [(1, 3, 9), (1, 4, 9)]
+    one, other = audience._sides(spark.createDataFrame(rows, "user long, number long, last_user long"))
+    assert sorted(r.one for r in one.collect()) == [3, 4]
+    assert sorted((r.user, r.other) for r in other.collect()) == [(1, 3), (1, 4)]
