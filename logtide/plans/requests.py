@@ -13,8 +13,9 @@ a sum of a few running totals over those counts:
   counts pairs ``(segment, prev)`` with ``segment`` in the range and
   ``prev < lo``, and keys are no longer needed.  Keys seen once follow from
   the same kind of pairs with other weights (``_pair_weights``).
-* The pairs are summed into blocks of 1, 2, 4, ... segments.  A range reads at
-  most two blocks a size, and in each the running total over ``prev`` up to ``lo``.
+* The pairs are summed into blocks of 1, 32, 1024, ... segments.  A range reads at
+  most 31 blocks a size, and in each the running total over ``prev`` up to ``lo``.
+  There are far fewer requests than pairs, so pairs should be in few blocks.
 
 No step has a row per request and user or domain, and equal ranges are
 answered once.
@@ -51,6 +52,7 @@ RANGE = ("metric", "lo", "hi")
 # Where a running total is read: a label's series, a block of segments in it, and a position in the block.
 POINT = ("metric", "label", "level", "node", "pos")
 BLOCK_START = -1
+BLOCK_BITS = 5  # a block holds 2**BLOCK_BITS blocks of the next smaller size
 
 
 def parse_bound(text: Column) -> tuple[Column, Column]:
@@ -180,31 +182,32 @@ def _pair_weights(per_seg: DataFrame) -> DataFrame:
 
 
 def _count_points(pairs: DataFrame, levels: int) -> DataFrame:
-    """The pairs summed into blocks: block ``(level, node)`` holds segments ``node * 2**level + 1`` and following."""
-    return pairs.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1)))).select(
-        "metric", F.lit("").alias("label"), "level", F.expr("shiftright(seg_id - 1, level)").alias("node"),
-        F.col("prev").alias("pos"), "weight",
+    """The pairs summed into blocks, by ``prev``, and on a last level of its own all of them by segment.
+
+    Block ``(level, node)`` holds segments ``node * 2**(BLOCK_BITS * level) + 1`` and following.
+    """
+    return pairs.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels)))).select(
+        "metric", F.lit("").alias("label"), "level", F.expr(f"shiftright(seg_id - 1, {BLOCK_BITS} * level)").alias("node"),
+        F.when(F.col("level") == levels, F.col("seg_id")).otherwise(F.col("prev")).alias("pos"), "weight",
     )
 
 
 def _count_reads(ranges: DataFrame, levels: int) -> DataFrame:
     """Signed reads of running totals that sum to each range's count.
 
-    The blocks up to ``hi`` are the set bits of ``hi``; those up to ``lo - 1``
-    are taken off again.
+    The digits of ``hi`` tell how many blocks of each size make up the segments up to ``hi``.
+    Pairs of segments before ``lo`` are taken off again; their ``prev`` always lies before ``lo``.
     """
-    ends = F.array(
-        F.struct(F.col("hi").alias("upto"), F.lit(1).alias("sign")),
-        F.struct((F.col("lo") - 1).alias("upto"), F.lit(-1).alias("sign")),
-    )
-    rows = ranges.select(*RANGE, F.explode(ends).alias("e"))
-    rows = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-    rows = rows.withColumn("n_blocks", F.expr("shiftright(e.upto, level)")).where("n_blocks % 2 = 1")
+    rows = ranges.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    rows = rows.withColumn("n_blocks", F.expr(f"shiftright(hi, {BLOCK_BITS} * level)"))
+    rows = rows.withColumn("n_read", F.col("n_blocks") % (1 << BLOCK_BITS)).where("n_read > 0")
+    blocks = rows.select(*RANGE, "level", F.expr("explode(sequence(n_blocks - n_read, n_blocks - 1)) AS node"), F.lit(1).alias("sign"))
+    before = ranges.select(*RANGE, F.lit(levels).alias("level"), F.lit(0).cast("bigint").alias("node"), F.lit(-1).alias("sign"))
     reads = F.array(
-        F.struct(F.col("lo").alias("pos"), F.col("e.sign").alias("sign")),
-        F.struct(F.lit(BLOCK_START).cast("bigint").alias("pos"), (-F.col("e.sign")).alias("sign")),
+        F.struct(F.col("lo").alias("pos"), F.col("sign").alias("sign")),
+        F.struct(F.lit(BLOCK_START).cast("bigint").alias("pos"), (-F.col("sign")).alias("sign")),
     )
-    rows = rows.select(*RANGE, "level", (F.col("n_blocks") - 1).alias("node"), F.explode(reads).alias("r"))
+    rows = blocks.unionByName(before).select(*RANGE, "level", "node", F.explode(reads).alias("r"))
     return rows.select(*RANGE, F.lit("").alias("label"), "level", "node", "r.pos", "r.sign")
 
 
@@ -288,7 +291,7 @@ def answer_range_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     asked = materialize(_request_ranges(ok, segments, n_seg), "request-ranges")
     per_seg = materialize(_count_per_segment(narrow, segments), "request-counts")
 
-    values = _range_values(asked.select(*RANGE).distinct(), per_seg, n_seg.bit_length())
+    values = _range_values(asked.select(*RANGE).distinct(), per_seg, -(-n_seg.bit_length() // BLOCK_BITS))
     answers = asked.join(values, list(RANGE), "left").select("request_id", F.lit("ok").alias("status"), "label", "value")
     bad = parsed.where(F.col("status") != "ok").select(
         "request_id", "status", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("value")
