@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import gzip
+import hashlib
 import itertools
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 
 from logtide.operators import audience, metrics
 from logtide.plans.daily_store import update_daily_metrics
-from logtide.plans.erasure import erase_users
+from logtide.plans.erasure import erase_users, lines_naming
 
 DAY = 86400
 
@@ -82,3 +83,11 @@ def test_erased_users_leave_every_line_that_names_them(spark, tmp_path):
     assert len(nobody) == 4 and not any(r["n_removed"] for r in nobody)
     with pytest.raises(ValueError, match="letters and digits"):
         erase_users(table, spark.createDataFrame([("u-1",)], "user_id string"), str(tmp_path / "bad"))
+
+
+def test_lines_to_erase_are_known_by_short_digests(spark):
+    lines = [("f", "x\tann7\ty"), ("f", "x\tann7\ty"), ("g", "ann7"), ("g", "ann77 Ann7"), ("g", None)]
+    users = spark.createDataFrame([("ann7",), ("bob",)], "user_id string")
+    found = lines_naming(spark.createDataFrame(lines, "file string, value string"), users).collect()
+    want = {("f", b"x\tann7\ty"), ("g", b"ann7")}
+    assert sorted((r.file, bytes(r.digest)) for r in found) == sorted((f, hashlib.sha256(v).digest()[:16]) for f, v in want)
