@@ -42,6 +42,17 @@ TERMS = bytes(
 )
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """The steps from each number to the next, all lowest bytes first: steps are small, so that most bytes compress well."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type[np.integer]) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
 def write_index(docs: DataFrame, path: str) -> None:
     """Store the positional index of all words of ``docs(doc_id, text)``."""
 
@@ -59,7 +70,7 @@ def write_index(docs: DataFrame, path: str) -> None:
                     pa.array([batch["doc_id"].slice(lo, hi - lo).to_pylist()], pa.list_(pa.int64())),
                     pa.array([np.diff(bounds)], pa.list_(pa.int64())),
                     *(
-                        pa.array([x.tobytes()], pa.binary())
+                        pa.array([_packed(x)], pa.binary())
                         for x in (words[starts], np.append(starts, len(words)).astype(np.int32), places.astype(np.int32))
                     ),
                 )
@@ -67,7 +78,7 @@ def write_index(docs: DataFrame, path: str) -> None:
                 segment += 1
 
     docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(segments, INDEX_SCHEMA).write.parquet(
-        path
+        path, compression="zstd"
     )
 
 
@@ -105,9 +116,9 @@ class Segment:
     """One stored segment, ready to be searched."""
 
     def __init__(self, terms: bytes, term_starts: bytes, places: bytes, doc_words: np.ndarray) -> None:
-        self.terms = np.frombuffer(terms, np.uint64)
-        self.starts = np.frombuffer(term_starts, np.int32)
-        self.places = np.frombuffer(places, np.int32)
+        self.terms = _unpacked(terms, np.uint64)
+        self.starts = _unpacked(term_starts, np.int32)
+        self.places = _unpacked(places, np.int32)
         self.bounds = np.append(0, np.cumsum(doc_words))
 
     def search(self, phrases: Phrases, slack: int = 0) -> Iterator[tuple[int, np.ndarray]]:

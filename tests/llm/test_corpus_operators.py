@@ -155,6 +155,12 @@ def test_phrases_and_near_matches(spark):
     assert near[2] == ["10", "2"]
 
 
+def test_phrase_index_takes_few_bytes_a_word(spark):
+    path = new_work_dir(spark, "index")
+    phrase_index.write_index(documents(spark, [(i, prose(i, 50_000), "en") for i in range(4)]).coalesce(1), path)
+    assert sum(e.stat().st_size for e in os.scandir(path)) < 3 * 200_000
+
+
 @pytest.mark.parametrize("block_chars", [40, 1 << 20])
 def test_items_are_found_as_by_comparing_every_window(spark, monkeypatch, block_chars):
     monkeypatch.setattr(phrase_index, "BLOCK_CHARS", block_chars)
