@@ -32,11 +32,11 @@ def read_events_by_day(spark: SparkSession, path: str, start: int | None = None,
     """Stored events with ``start <= timestamp <= end``; only the folders of the days in the range are read."""
     events = filter_time_range(spark.read.schema(DAY_TABLE_SCHEMA).parquet(path), start, end)
     always = F.lit(True)  # events and bounds outside the calendar have no day to compare
-    if start is not None:
-        events = events.where(F.coalesce(F.col("day") >= utc_day(F.lit(start)), always))
-    if end is not None:
-        events = events.where(F.coalesce(F.col("day") <= utc_day(F.lit(end)), always))
-    return events
+    first, last = (F.lit(None).cast("date") if t is None else utc_day(F.lit(t)) for t in (start, end))
+    day = F.col("day")
+    open_ended = F.coalesce(day >= first, always) & F.coalesce(day <= last, always)
+    # between two days of the calendar lie no events without a day, so that their folder is not read either
+    return events.where(F.when(first.isNotNull() & last.isNotNull(), (day >= first) & (day <= last)).otherwise(open_ended))
 
 
 def day_summary(events: DataFrame) -> DataFrame:
