@@ -1,13 +1,18 @@
-"""Quality rules from word counts and n-gram perplexity.
+"""Quality rules from word counts and two perplexities, of spelling and of wording.
 
-A modified Kneser-Ney model over symbol n-grams is counted by Spark from the
-whole corpus.  Text is read as UTF-8 bytes folded to 32 symbols (letters without
-case, digits, sentence marks, other marks, white space, and the two kinds of
-non-ASCII bytes), so that the model has at most ``32**ORDER`` n-grams however
-large the corpus is, and every task can hold it.  A document is rejected when
-its perplexity lies outside the band of its language, which is set from the
-quartiles of that language's documents; short texts get wider bands, since
-their perplexity varies more.
+Spelling: a modified Kneser-Ney model over symbol n-grams is counted by Spark
+from the whole corpus.  Text is read as UTF-8 bytes folded to 32 symbols
+(letters without case, digits, sentence marks, other marks, white space, and the
+two kinds of non-ASCII bytes), so that every task can hold the model.
+
+Wording: every pair of neighbouring words, unfolded, is counted over the whole
+corpus (see ``word_pairs``).  Spelling, with the share of each byte in its symbol,
+only stands in for pairs that the rest of the corpus does not have.
+
+A document is rejected when its spelling lies outside the band of its language,
+or when its words gain less from their neighbours than is usual in that
+language, as in shuffled text.  Both limits are set from the quartiles of the
+language's documents; short texts get wider ones, since they vary more.
 
 Defined results: a null, empty or blank text has no words and fails the base
 rules; a null language has a band of its own; repeated rows are judged one by
@@ -26,13 +31,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.arrays import hash_words, mix, text_groups
+from logtide.llm.word_pairs import BUCKET_BYTES, PairBlocks, add_gains, pair_schema
 from logtide.session import materialize
 
 ORDER = 4
 SYMBOL_BITS = 5
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of words inside repeated three-word windows
-BAND = 3.5  # half width of a band in interquartile ranges
+BAND = 3.5  # half width of a band in interquartile ranges; for gains, in distances from the first quartile to the median
 SHORT_TEXT = 1500  # bytes; below this length the band widens with the square root of the shortage
 SYMBOLS = b"#*$%&|<>"
 WHITE = b" \t\n\r\x0b\x0c"
@@ -70,6 +76,9 @@ class NgramModel:
 
     grams: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    byte_shares: np.ndarray = field(default_factory=lambda: np.zeros(256))  # log of each byte's share in its symbol
+    n_bytes: int = 0
+    n_words: int = 0
 
     def log_probs(self, codes: np.ndarray) -> np.ndarray:
         """Natural log of P(last symbol | the symbols before it) for n-grams of length ORDER."""
@@ -137,25 +146,53 @@ def build_model(codes: np.ndarray, counts: np.ndarray) -> NgramModel:
 
 
 def count_ngrams(docs: DataFrame) -> NgramModel:
-    """Count the n-grams of every whole text; at most ``32**ORDER`` totals reach the driver."""
+    """Count the n-grams and bytes of every whole text; at most ``32**ORDER + 256`` totals reach the driver."""
+    n_grams = 1 << SYMBOL_BITS * ORDER
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << SYMBOL_BITS * ORDER, np.int64)
+        totals = np.zeros(n_grams + 256, np.int64)
         for batch in batches:
             for _, _, texts in text_groups(batch["text"], 1 << 20):
-                totals += np.bincount(_grams([t for t in texts if t])[0], minlength=len(totals))
+                totals[:n_grams] += np.bincount(_grams([t for t in texts if t])[0], minlength=n_grams)
+                totals[n_grams:] += np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["gram", "n"])
 
     sums = docs.select("text").mapInArrow(counted, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     rows = sums.toPandas()
-    return build_model(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+    codes, counts = rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    is_gram = codes < n_grams
+    times = np.ones(256)
+    times[codes[~is_gram] - n_grams] += counts[~is_gram]
+    codes, counts = codes[is_gram], counts[is_gram]
+    model = build_model(codes, counts)
+    symbols = np.frombuffer(TO_SYMBOLS, np.uint8)
+    model.byte_shares = np.log(times / np.bincount(symbols, times)[symbols])
+    last, before = codes & (1 << SYMBOL_BITS) - 1, codes >> SYMBOL_BITS & (1 << SYMBOL_BITS) - 1
+    model.n_bytes, model.n_words = int(counts.sum()), int(counts[(last != 0) & (before == 0)].sum())
+    return model
+
 
+def _spelled_words(texts: list[bytes], grams: np.ndarray, model: NgramModel) -> np.ndarray:
+    """Log probability of spelling each word and the blank behind it, whatever stands before the word.
 
-def _repeated_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words of each text, and of those inside three-word windows that its text has twice or more."""
-    words, bounds = hash_words(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    ``grams`` are those of ``texts``, of which the last is empty, so that a blank follows every word.
+    """
+    data = np.frombuffer((b" " * (ORDER - 1)).join(texts), np.uint8)
+    inside = np.append(False, grams & (1 << SYMBOL_BITS) - 1 != 0).astype(np.int8)
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    alone = grams.copy()
+    for k in range(ORDER - 1):
+        at = starts + k
+        alone[at[at < len(alone)]] &= (1 << SYMBOL_BITS * (k + 1)) - 1
+    running = np.append(0, np.cumsum(model.table[alone] + model.byte_shares[data] * inside[1:], dtype=np.float64))
+    return running[ends + 1] - running[starts]
+
+
+def _repeated_words(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Number of words of each text inside three-word windows that the text has twice or more."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     inside = np.zeros(len(words) + 1, bool)
     if len(words) > 2:
         whole = owner[2:] == owner[:-2]
@@ -165,65 +202,90 @@ def _repeated_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         for k in range(3):
             inside[at + k] = True
     running = np.append(0, np.cumsum(inside[:-1]))
-    return np.diff(bounds), running[bounds[1:]] - running[bounds[:-1]]
+    return running[bounds[1:]] - running[bounds[:-1]]
 
 
 def text_statistics(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """``doc_id, lang`` with word, line and symbol counts, bytes and mean log probability of every whole text."""
+    """``doc_id, lang`` with word, line and symbol counts, bytes and log probabilities of every whole text.
+
+    ``log_prob`` is the mean over the text's bytes of their spelling, ``word_log_prob`` that of its wording, and
+    ``pair_gain`` the mean over its words of what their pairs gain.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes")
+    buckets = model.n_bytes // BUCKET_BYTES + 1
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = PairBlocks(buckets)
         for batch in batches:
             for lo, hi, part in text_groups(batch["text"], 1 << 21):
-                n_words, repeated = _repeated_words([t.translate(TO_SPACES) for t in part])
+                words, bounds = hash_words([t.translate(TO_SPACES) for t in part])
                 lines = [[x for x in t.split(b"\n") if x.strip()] for t in part]
-                grams, (starts, ends) = _grams(part)
+                grams, (starts, ends) = _grams([*part, b""])
                 running = np.append(0, np.cumsum(shared.value.table[grams], dtype=np.float64))
+                spelled = _spelled_words([*part, b""], grams, shared.value)
+                by_word = np.append(0, np.cumsum(spelled))
                 sizes = np.fromiter(map(len, part), np.int64, len(part))
                 columns = (
-                    n_words,
+                    np.diff(bounds),
                     [len(t.translate(None, WHITE + CONTINUATION)) for t in part],
                     [len(t) - len(t.translate(None, SYMBOLS)) for t in part],
                     [len(x) - len(set(x)) for x in lines],
-                    repeated,
+                    _repeated_words(words, bounds),
                     sizes,
                 )
-                yield pa.RecordBatch.from_arrays(
+                rows = pa.RecordBatch.from_arrays(
                     [
                         *(batch[c].slice(lo, hi - lo) for c in ("doc_id", "lang")),
                         *(pa.array(c, pa.int64()) for c in columns),
-                        pa.array((running[ends] - running[starts]) / np.maximum(sizes, 1), pa.float64()),
+                        pa.array((running[ends] - running[starts])[:-1] / np.maximum(sizes, 1), pa.float64()),
+                        pa.array(by_word[bounds[1:]] - by_word[bounds[:-1]], pa.float64()),
                     ],
-                    ["doc_id", "lang", *names, "log_prob"],
+                    ["doc_id", "lang", *names, "log_prob", "spelled"],
                 )
+                blocks.add(part, rows, words, bounds, spelled)
+                if blocks.full():
+                    yield blocks.take()
+        if blocks.parts:
+            yield blocks.take()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, lang string, {', '.join(f'{n} bigint' for n in names)}, log_prob double"
-    return docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").mapInArrow(measured, schema)
+    counts = ", ".join(f"{n}: bigint" for n in names)
+    schema = pair_schema(f"struct<doc_id: {id_type}, lang: string, {counts}, log_prob: double, spelled: double>")
+    texts = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), "text")
+    found = add_gains(texts.mapInArrow(measured, schema), buckets, max(model.n_words, 1))
+    # a word stands in two pairs, so that half of what its pairs gain is its own
+    wording = (F.col("spelled") + F.col("gain") / 2) / F.greatest(F.col("n_bytes"), F.lit(1))
+    gain = F.col("gain") / F.greatest(F.col("n_words"), F.lit(1))
+    return found.withColumns({"word_log_prob": wording, "pair_gain": gain}).drop("spelled", "gain")
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, ``perplexity``, its band and ``kept``."""
+    """One row per document: its counts, ``base_failed``, both perplexities with their bands, and ``kept``."""
     measured = materialize(text_statistics(docs, count_ngrams(docs)), "perplexity")
     measured = measured.withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
     )
     quartiles = F.percentile_approx("log_prob", [0.25, 0.5, 0.75], 10_000)
-    bands = measured.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+    gains = F.percentile_approx(F.log(F.col("pair_gain") + 0.01), [0.25, 0.5], 10_000)
+    bands = measured.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"), gains.alias("g"))
     bands = bands.withColumnRenamed("lang", "band_lang")
     widening = F.sqrt(F.greatest(F.lit(1.0), SHORT_TEXT / F.greatest(F.col("n_bytes"), F.lit(1))))
     reach = BAND * widening * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.005))
+    gain_reach = BAND * widening * F.greatest(F.col("g")[1] - F.col("g")[0], F.lit(0.05))
     return (
         measured.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
         .withColumn("perplexity", F.exp(-F.col("log_prob")))
         .withColumn("perplexity_low", F.exp(-F.col("q")[1] - reach))
         .withColumn("perplexity_high", F.exp(-F.col("q")[1] + reach))
+        .withColumn("word_perplexity", F.exp(-F.col("word_log_prob")))
+        .withColumn("pair_gain_low", F.exp(F.col("g")[1] - gain_reach) - 0.01)
         .withColumn(
             "kept",
             ~F.col("base_failed")
-            & F.coalesce(F.col("perplexity").between(F.col("perplexity_low"), F.col("perplexity_high")), F.lit(False)),
+            & F.coalesce(F.col("perplexity").between(F.col("perplexity_low"), F.col("perplexity_high")), F.lit(False))
+            & F.coalesce(F.col("pair_gain") >= F.col("pair_gain_low"), F.lit(False)),
         )
-        .drop("band_lang", "q", "log_prob")
+        .drop("band_lang", "q", "g", "log_prob", "word_log_prob")
     )
